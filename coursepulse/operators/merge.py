@@ -34,17 +34,17 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
-def append_new_keys(spark: SparkSession, batch: DataFrame, target: str, keys: list[str]) -> DataFrame:
+def append_new_keys(spark: SparkSession, batch: DataFrame, target: str, keys: list[str]) -> None:
     """Append the rows of ``batch`` whose key is not yet in the Parquet table at ``target``.
 
-    Returns the rows that were appended (as a lazy DataFrame over the batch).
+    Idempotent: running it again with the same batch (a retry, a replay or a
+    re-delivered file) appends nothing.
     """
     fresh = batch.dropDuplicates(keys)
     if _exists(spark, target) and _list_files(spark, target):
         stored = spark.read.schema(batch.schema).parquet(target).select(*keys)
         fresh = fresh.join(stored, keys, "left_anti")
     fresh.write.mode("append").parquet(target)
-    return fresh
 
 
 def _list_files(spark: SparkSession, path: str) -> bool:

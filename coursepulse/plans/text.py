@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.text import words
+from coursepulse.functions.text import word_ngrams, words
+from coursepulse.operators.minhash import similar_pairs
 from coursepulse.operators.topk import top_k_per_group
 from coursepulse.sources.files import read_word_list, write_lines
 from coursepulse.sources.tables import Tables
@@ -227,3 +228,39 @@ WITH w AS (
   FROM (SELECT DISTINCT * FROM subtitle_lines))
 SELECT word, course_id, chapter_id, line_no, count(*)::INTEGER AS hits FROM w GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Near-duplicate chapters
+# ---------------------------------------------------------------------------
+
+
+def chapter_trigrams(lines: DataFrame) -> DataFrame:
+    """Distinct (chapter_id, gram): word 3-grams within each distinct subtitle line."""
+    distinct_lines = lines.dropDuplicates(["chapter_id", "line_no"])
+    grams = distinct_lines.select("chapter_id", F.explode(word_ngrams(words("text"), 3)).alias("gram"))
+    return grams.distinct()
+
+
+def near_duplicates(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+    pairs = similar_pairs(chapter_trigrams(lines), "chapter_id", "gram", threshold)
+    return pairs.select(F.col("a").alias("chapter_a"), F.col("b").alias("chapter_b"), "jaccard")
+
+
+def near_duplicate_chapters(spark: SparkSession, tables: str) -> DataFrame:
+    return near_duplicates(Tables(spark, tables).subtitle_lines)
+
+
+NEAR_DUPLICATE_CHAPTERS_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (chapter_id, line_no) chapter_id, regexp_extract_all(lower(text), '\pL+') AS w
+           FROM subtitle_lines),
+g AS (
+  SELECT DISTINCT chapter_id, w[i] || ' ' || w[i + 1] || ' ' || w[i + 2] AS gram
+  FROM (SELECT chapter_id, w, unnest(range(1, len(w) - 1)) AS i FROM l WHERE len(w) >= 3)),
+s AS (SELECT chapter_id, count(*) AS size FROM g GROUP BY chapter_id),
+i AS (SELECT a.chapter_id AS chapter_a, b.chapter_id AS chapter_b, count(*) AS inter
+      FROM g a JOIN g b ON a.gram = b.gram AND a.chapter_id < b.chapter_id GROUP BY ALL)
+SELECT chapter_a, chapter_b, inter / (sa.size + sb.size - inter) AS jaccard
+FROM i JOIN s sa ON sa.chapter_id = chapter_a JOIN s sb ON sb.chapter_id = chapter_b
+WHERE inter / (sa.size + sb.size - inter) >= 0.8
+"""
