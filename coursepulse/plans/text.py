@@ -1,12 +1,10 @@
 """Subtitle corpus: word counts, the boring-word list, keywords, tf-idf and a search index.
 
-Tokenizing is the expensive step (a regular expression over every line), so the
-per-course word counts are computed once and every exclusion and ranking is
-derived from them.  Exclusions are written as left joins with a null test
-rather than anti joins: the optimizer would push an anti join below the word
-count aggregation, which would make the two uses of the counts different plans
-and tokenize the corpus twice.  With identical sub-plans Spark reuses the
-shuffle output of the single word count.
+Tokenizing is the expensive step (a regular expression over every line), so
+jobs that need the per-course word counts more than once (keywords, tf-idf)
+compute them once into a checkpoint and derive every exclusion and ranking from
+it; left to the optimizer, each use would be pruned differently and tokenize
+the corpus again.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from coursepulse.functions.text import word_ngrams, words
 from coursepulse.operators.minhash import similar_pairs
 from coursepulse.operators.topk import top_k_per_group
 from coursepulse.sources.files import read_word_list, write_lines
+from coursepulse.session import materialize
 from coursepulse.sources.tables import Tables
 
 
@@ -66,7 +65,7 @@ def split_by_list(counts: DataFrame, boring: DataFrame) -> tuple[DataFrame, Data
 
 def keywords(lines: DataFrame, boring: DataFrame, k: int = 10) -> DataFrame:
     """Each course's k most frequent words, excluding listed words and words in every course."""
-    counts = course_word_counts(lines)
+    counts = materialize(course_word_counts(lines))
     flagged = _flag(_flag(counts, words_in_every_course(counts), "common"), distinct_entries(boring), "listed")
     kept = flagged.where(F.col("common").isNull() & F.col("listed").isNull())
     top = top_k_per_group(kept, ["course_id"], [F.desc("n"), "word"], k)
@@ -75,7 +74,7 @@ def keywords(lines: DataFrame, boring: DataFrame, k: int = 10) -> DataFrame:
 
 def tfidf_top(lines: DataFrame, k: int = 20) -> DataFrame:
     """Per course, the k words of highest tf * ln(N / df)."""
-    counts = course_word_counts(lines)
+    counts = materialize(course_word_counts(lines))
     n_courses = counts.agg(F.countDistinct("course_id")).scalar()
     totals = counts.groupBy("course_id").agg(F.sum("n").alias("course_total"))
     df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry.  The library never sets them on a
 # session it did not create; ``build_session`` applies them for the command line
@@ -57,3 +57,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint in the shared work folder.
+
+    Used where several branches of a job read the same expensive intermediate
+    result; the branches then scan the checkpoint instead of recomputing it, and
+    a lost executor re-reads the checkpoint instead of replaying the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
