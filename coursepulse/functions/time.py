@@ -66,27 +66,44 @@ def months_apart(earlier: Column, later: Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark has no let-expression; without this, every use of an intermediate value
+    inside a larger expression re-evaluates it (here: a regular-expression
+    replace and a split).
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def parse_log_time(text: Column | str) -> Column:
     """Parse a log time string as a UTC instant; null when it is not a real date and time.
 
     White space around the value is ignored.  Dates such as 2017-02-30, hours above
     23 and minutes or seconds above 59 are invalid.  Fractions beyond microseconds
-    are truncated.
+    are truncated.  One regular-expression test checks the shape; the fields are
+    then cut apart with a single split and checked with integer casts.
     """
-    s = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, LOG_TIME_PATTERN, i)
-
-    matched = s.rlike(LOG_TIME_PATTERN)
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    fraction = F.when(part(7) != "", F.substring(F.concat(part(7), F.lit("000000")), 1, 7)).otherwise(F.lit(".0"))
-    seconds = F.concat(second.cast("string"), fraction).cast("decimal(8,6)")
-    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds, F.lit("UTC")
-    )
-    return F.when(matched & valid_clock, ts)
+
+    def from_parts(parts: Column) -> Column:
+        has_time = F.size(parts) == 6
+
+        def field(i: int) -> Column:
+            return F.element_at(parts, i).cast("int")
+
+        hour = F.when(has_time, field(4)).otherwise(F.lit(0))
+        minute = F.when(has_time, field(5)).otherwise(F.lit(0))
+        sec_text = F.when(has_time, F.element_at(parts, 6)).otherwise(F.lit("0"))
+        whole = F.substring_index(sec_text, ".", 1)
+        fraction = F.when(
+            F.instr(sec_text, ".") > 0, F.substring(F.substring_index(sec_text, ".", -1), 1, 6)
+        ).otherwise(F.lit("0"))
+        seconds = F.concat(whole, F.lit("."), fraction).cast("decimal(8,6)")
+        valid_clock = (hour <= 23) & (minute <= 59) & (whole.cast("int") <= 59)
+        ts = F.try_make_timestamp(field(1), field(2), field(3), hour, minute, seconds, F.lit("UTC"))
+        return F.when(valid_clock, ts)
+
+    def from_trimmed(s: Column) -> Column:
+        return F.when(s.rlike(LOG_TIME_PATTERN), _bind(F.split(s, "[-: ]"), from_parts))
+
+    return _bind(F.regexp_replace(_col(text), r"^\s+|\s+$", ""), from_trimmed)

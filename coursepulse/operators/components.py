@@ -1,9 +1,9 @@
 """Connected components by iterated minimum-label propagation.
 
 Every node starts with its own id as label; each round a node takes the
-smallest label among itself and its neighbours.  The labels are written to a
-reliable checkpoint in the shared work folder each round, which cuts the
-lineage (a lost executor recomputes one round, not all of them).  The loop
+smallest label among itself and its neighbours.  The labels are written as a
+table in the shared work folder each round, which cuts the lineage (a lost
+executor recomputes one round, not all of them).  The loop
 stops when a round changes no label; the number of rounds is bounded by the
 graph's diameter.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.session import work_dir
+from coursepulse.session import materialize
 
 
 def connected_components(
@@ -23,13 +23,12 @@ def connected_components(
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``src`` and ``dst``.
     """
-    work_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct().checkpoint()
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "component-edges")
+    labels = materialize(nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct(), "component-labels")
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        updated = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        updated = materialize(labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")), "component-labels")
         changed = updated.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
         labels = updated
         if changed.isEmpty():

@@ -16,21 +16,24 @@ from pyspark.sql import functions as F
 
 
 def minhash_signatures(members: DataFrame, set_col: str, elem_col: str, n_hashes: int) -> DataFrame:
-    """(set, h0..h{n-1}): the minimum of each hash function over the set's elements."""
-    mins = [F.min(F.xxhash64(F.lit(i), F.col(elem_col))).alias(f"h{i}") for i in range(n_hashes)]
-    return members.groupBy(set_col).agg(*mins)
+    """(set, i, m): for each hash function i, the minimum hash over the set's elements.
+
+    Each element is hashed once; the i-th function re-hashes that value with seed
+    i.  Rows (set, i, hash) are produced by a generator and reduced by a narrow
+    ``min`` aggregation, which stays in generated code and combines map-side.
+    """
+    base = members.select(set_col, F.xxhash64(F.col(elem_col)).alias("_h"))
+    expanded = base.select(set_col, "_h", F.explode(F.sequence(F.lit(0), F.lit(n_hashes - 1))).alias("i"))
+    return expanded.groupBy(set_col, "i").agg(F.min(F.xxhash64(F.col("_h"), F.col("i"))).alias("m"))
 
 
 def candidate_pairs(signatures: DataFrame, set_col: str, bands: int, rows: int) -> DataFrame:
     """Distinct (a, b), a < b, of sets agreeing on every minimum of some band."""
-    band_keys = F.array(
-        *[
-            F.struct(F.lit(j).alias("band"), F.xxhash64(*[F.col(f"h{j * rows + r}") for r in range(rows)]).alias("key"))
-            for j in range(bands)
-        ]
-    )
-    keyed = signatures.select(set_col, F.explode(band_keys).alias("_b")).select(
-        set_col, F.col("_b.band").alias("band"), F.col("_b.key").alias("key")
+    keyed = (
+        signatures.withColumn("band", F.floor(F.col("i") / F.lit(rows)))
+        .groupBy(set_col, "band")
+        .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "m")))).alias("key"))
+        .where(F.col("band") < bands)
     )
     a = keyed.select(F.col(set_col).alias("a"), "band", "key")
     b = keyed.select(F.col(set_col).alias("b"), "band", "key")

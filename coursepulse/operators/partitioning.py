@@ -1,0 +1,22 @@
+"""Spreading small inputs before CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan has fewer.
+
+    A table stored as one large file (or one row group) is scanned by one task;
+    expensive per-row work after it (parsing, tokenizing) would then use one core.
+    Inputs that already arrive in enough partitions, as large tables do, are
+    returned unchanged, so no shuffle is added where the scan is already parallel;
+    so are streams, whose micro-batches are planned per trigger.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

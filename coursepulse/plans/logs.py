@@ -21,6 +21,7 @@ from coursepulse.functions.time import (
     utc_date,
     utc_hour,
 )
+from coursepulse.operators.partitioning import spread
 from coursepulse.operators.topk import top_k_per_group
 from coursepulse.sources.files import read_csv_with_header
 from coursepulse.sources.tables import SCHEMAS, Tables
@@ -30,8 +31,12 @@ ERROR_LEVELS = ["ERROR", "FATAL"]
 
 
 def with_log_time(logs: DataFrame) -> DataFrame:
-    """Add ``logged_at``: the parsed UTC time, null when the text is not a valid time."""
-    return logs.withColumn("logged_at", parse_log_time("datetime"))
+    """Add ``logged_at``: the parsed UTC time, null when the text is not a valid time.
+
+    Parsing is the costly step of every log report, so an input arriving in too
+    few partitions is spread over the available cores first.
+    """
+    return spread(logs).withColumn("logged_at", parse_log_time("datetime"))
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:

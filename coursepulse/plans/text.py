@@ -237,7 +237,8 @@ SELECT word, course_id, chapter_id, line_no, count(*)::INTEGER AS hits FROM w GR
 def chapter_trigrams(lines: DataFrame) -> DataFrame:
     """Distinct (chapter_id, gram): word 3-grams within each distinct subtitle line."""
     distinct_lines = lines.dropDuplicates(["chapter_id", "line_no"])
-    grams = distinct_lines.select("chapter_id", F.explode(word_ngrams(words("text"), 3)).alias("gram"))
+    tokens = distinct_lines.select("chapter_id", words("text").alias("w"))
+    grams = tokens.select("chapter_id", F.explode(word_ngrams(F.col("w"), 3)).alias("gram"))
     return grams.distinct()
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,19 +51,19 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the shared work folder."""
-    path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unused folder name below the shared work folder (created by its first writer)."""
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint in the shared work folder.
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
 
     Used where several branches of a job read the same expensive intermediate
-    result; the branches then scan the checkpoint instead of recomputing it, and
-    a lost executor re-reads the checkpoint instead of replaying the lineage.
+    result (they then scan the table instead of recomputing it) and to cut the
+    lineage of iterative jobs (a lost executor re-reads the table instead of
+    replaying every round).  Unlike ``checkpoint()``, the write computes its input
+    only once.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
