@@ -9,11 +9,14 @@ dominant level or host only adds map-side work.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import normalize_level, words
 from coursepulse.functions.time import (
+    MONTH_NAMES,
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     month_name,
@@ -64,6 +67,29 @@ def month_report(logs: DataFrame) -> DataFrame:
     )
 
 
+# The same report written in SQL over a named view of the parsed lines; {view}
+# is replaced by the view name and {months} by the English month names.  The
+# index is range-checked because element_at with a computed null index does not
+# reliably return null.
+MONTH_REPORT_VIEW_SQL = """
+SELECT level, CASE WHEN month_num BETWEEN 1 AND 12 THEN element_at(array({months}), month_num) END AS month, total
+FROM (
+  SELECT level, month(date_from_unix_date(CAST(floor(unix_micros(logged_at) / 86400000000) AS INT))) AS month_num,
+         count(1) AS total
+  FROM {view}
+  GROUP BY 1, 2)
+ORDER BY month_num ASC NULLS FIRST, level ASC NULLS FIRST
+"""
+
+
+def month_report_sql(logs: DataFrame) -> DataFrame:
+    """``month_report`` expressed in Spark SQL over a session view of the parsed log lines."""
+    view = f"log_lines_{uuid.uuid4().hex[:12]}"
+    with_log_time(logs).createOrReplaceTempView(view)
+    months = ", ".join(f"'{m}'" for m in MONTH_NAMES)
+    return logs.sparkSession.sql(MONTH_REPORT_VIEW_SQL.format(view=view, months=months))
+
+
 def level_counts(logs: DataFrame) -> DataFrame:
     return logs.groupBy("level").agg(F.count(F.lit(1)).alias("total"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.text import normalize_level, normalize_title, word_ngrams, words
 from coursepulse.functions.time import parse_log_time, utc_date, utc_hour, utc_month
-from coursepulse.plans.logs import month_report
+from coursepulse.plans.logs import month_report, month_report_sql
 
 LOG_TIMES = [
     ("2016-10-01 08:00:00", dt.datetime(2016, 10, 1, 8, 0, 0)),
@@ -77,3 +77,10 @@ def test_title_normal_form_composes_accents(spark):
     df = spark.createDataFrame([(decomposed,), ("Café basics",)], "t STRING")
     got = {r[0] for r in df.select(normalize_title("t")).collect()}
     assert got == {"café basics"}
+
+
+def test_sql_month_report_equals_dataframe_version(spark, tables):
+    from coursepulse.sources.tables import read_table
+
+    logs = read_table(spark, tables, "app_logs")
+    assert [tuple(r) for r in month_report_sql(logs).collect()] == [tuple(r) for r in month_report(logs).collect()]
