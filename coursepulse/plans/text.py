@@ -86,7 +86,7 @@ def tfidf_top(lines: DataFrame, k: int = 20) -> DataFrame:
 
 def chapter_text_stats(lines: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per catalog chapter: distinct subtitle lines, words spoken, duration and speaking rate."""
-    distinct_lines = lines.dropDuplicates(["chapter_id", "line_no"])
+    distinct_lines = lines.distinct()  # rows equal in (chapter_id, line_no) are copies
     per_chapter = distinct_lines.groupBy("chapter_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.size(F.coalesce(words("text"), F.array()))).alias("words")
     )
@@ -236,7 +236,7 @@ SELECT word, course_id, chapter_id, line_no, count(*)::INTEGER AS hits FROM w GR
 
 def chapter_trigrams(lines: DataFrame) -> DataFrame:
     """Distinct (chapter_id, gram): word 3-grams within each distinct subtitle line."""
-    distinct_lines = lines.dropDuplicates(["chapter_id", "line_no"])
+    distinct_lines = lines.distinct()  # rows equal in (chapter_id, line_no) are copies
     tokens = distinct_lines.select("chapter_id", words("text").alias("w"))
     grams = tokens.select("chapter_id", F.explode(word_ngrams(F.col("w"), 3)).alias("gram"))
     return grams.distinct()
