@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.time import utc_month
+from coursepulse.functions.time import utc_date, utc_month
 from coursepulse.sources.tables import Tables
 
 GRID_FIRST_MONTH = dt.date(2015, 1, 1)
@@ -99,6 +99,24 @@ def watch_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
     return out.withColumn("share", F.col("full_views") / F.col("views"))
 
 
+def rewatch_rates(views: DataFrame) -> DataFrame:
+    """Per chapter: learners, learners who viewed it on two or more UTC days, and their share.
+
+    Views are first reduced to distinct (chapter, learner, day), so a hot chapter
+    or learner is spread over days and learners before any per-chapter step.
+    """
+    days = (
+        views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
+        .select("chapter_id", "user_id", utc_date("viewed_at").alias("day"))
+        .distinct()
+    )
+    per_learner = days.groupBy("chapter_id", "user_id").agg(F.count(F.lit(1)).alias("days"))
+    out = per_learner.groupBy("chapter_id").agg(
+        F.count(F.lit(1)).alias("learners"), F.count(F.when(F.col("days") >= 2, 1)).alias("rewatchers")
+    )
+    return out.withColumn("rate", F.col("rewatchers") / F.col("learners"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 # ---------------------------------------------------------------------------
@@ -124,6 +142,10 @@ def course_month_view_grid(spark: SparkSession, tables: str) -> DataFrame:
     return month_grid(t.courses, t.chapters, t.chapter_views)
 
 
+def chapter_rewatch_rate(spark: SparkSession, tables: str) -> DataFrame:
+    return rewatch_rates(Tables(spark, tables).chapter_views)
+
+
 def chapter_watch_completion(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return watch_completion(t.chapter_views, t.chapters)
@@ -183,3 +205,13 @@ SELECT chapter_id, count(*) AS views, count(*) FILTER (WHERE v.seconds_watched >
        full_views / views AS share
 FROM v JOIN len USING (chapter_id) GROUP BY chapter_id
 """
+
+CHAPTER_REWATCH_RATE_SQL = """
+WITH d AS (
+  SELECT DISTINCT chapter_id, user_id, (viewed_at AT TIME ZONE 'UTC')::DATE AS day FROM chapter_views
+  WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL),
+u AS (SELECT chapter_id, user_id, count(*) AS days FROM d GROUP BY ALL)
+SELECT chapter_id, count(*) AS learners, count(*) FILTER (WHERE days >= 2) AS rewatchers,
+       count(*) FILTER (WHERE days >= 2) / count(*) AS rate
+FROM u GROUP BY chapter_id
+"""

@@ -295,6 +295,29 @@ def first_course_per_learner(spark: SparkSession, tables: str) -> DataFrame:
     return firsts.select("user_id", F.col("first.course_id").alias("course_id"), F.col("first.viewed_at").alias("first_viewed_at"))
 
 
+def course_rank_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Each catalog course's competition rank per viewing year and its move since the year before.
+
+    rank = 1 + courses of the year with a higher score; previous_rank is the
+    course's rank in the calendar year before (null if it was not ranked then);
+    change = previous_rank - rank, positive when the course moved up.
+    """
+    t = Tables(spark, tables)
+    views = t.chapter_views.withColumn("year", utc_year("viewed_at"))
+    totals = score_totals(completion(views, t.chapters, ("year",)), ("year",))
+    catalog = t.courses.select("course_id").distinct()
+    ranked = totals.join(catalog, "course_id", "left_semi").select(
+        "year",
+        "course_id",
+        F.col("total").alias("score"),
+        F.rank().over(Window.partitionBy("year").orderBy(F.desc("total"))).cast("int").alias("rank"),
+    )
+    before = ranked.select((F.col("year") + 1).alias("year"), "course_id", F.col("rank").alias("previous_rank"))
+    return ranked.join(before, ["year", "course_id"], "left").select(
+        "year", "course_id", "score", "rank", "previous_rank", (F.col("previous_rank") - F.col("rank")).alias("change")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the queries above, over tables named as in the catalog
 # ---------------------------------------------------------------------------
@@ -462,3 +485,22 @@ WITH rows AS (
 SELECT user_id, arg_min(course_id, (viewed_at, course_id)) AS course_id, min(viewed_at) AS first_viewed_at
 FROM rows GROUP BY user_id
 """
+
+COURSE_RANK_DRIFT_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT year(viewed_at AT TIME ZONE 'UTC')::INTEGER AS year, user_id, chapter_id FROM chapter_views
+  WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL),
+sizes AS (SELECT course_id, count(*) AS chapter_count FROM chapters GROUP BY course_id),
+seen AS (SELECT p.year, p.user_id, c.course_id, count(*) AS seen FROM pairs p JOIN chapters c USING (chapter_id) GROUP BY ALL),
+scored AS (
+  SELECT s.year, s.course_id,
+         CASE WHEN s.seen::DOUBLE / z.chapter_count > 0.9 THEN 10 WHEN s.seen::DOUBLE / z.chapter_count > 0.5 THEN 4
+              WHEN s.seen::DOUBLE / z.chapter_count > 0.25 THEN 2 ELSE 0 END AS score
+  FROM seen s JOIN sizes z USING (course_id)),
+ranked AS (
+  SELECT year, course_id, sum(score)::BIGINT AS score,
+         (rank() OVER (PARTITION BY year ORDER BY sum(score) DESC))::INTEGER AS rank
+  FROM scored WHERE course_id IN (SELECT course_id FROM courses) GROUP BY year, course_id)
+SELECT a.year, a.course_id, a.score, a.rank, b.rank AS previous_rank, b.rank - a.rank AS change
+FROM ranked a LEFT JOIN ranked b ON b.course_id = a.course_id AND b.year = a.year - 1
+"""
