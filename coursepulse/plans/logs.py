@@ -71,7 +71,7 @@ def month_report(logs: DataFrame) -> DataFrame:
 # is replaced by the view name and {months} by the English month names.  The
 # index is range-checked because element_at with a computed null index does not
 # reliably return null.
-MONTH_REPORT_VIEW_SQL = """
+MONTH_REPORT_VIEW_QUERY = """
 SELECT level, CASE WHEN month_num BETWEEN 1 AND 12 THEN element_at(array({months}), month_num) END AS month, total
 FROM (
   SELECT level, month(date_from_unix_date(CAST(floor(unix_micros(logged_at) / 86400000000) AS INT))) AS month_num,
@@ -87,7 +87,7 @@ def month_report_sql(logs: DataFrame) -> DataFrame:
     view = f"log_lines_{uuid.uuid4().hex[:12]}"
     with_log_time(logs).createOrReplaceTempView(view)
     months = ", ".join(f"'{m}'" for m in MONTH_NAMES)
-    return logs.sparkSession.sql(MONTH_REPORT_VIEW_SQL.format(view=view, months=months))
+    return logs.sparkSession.sql(MONTH_REPORT_VIEW_QUERY.format(view=view, months=months))
 
 
 def level_counts(logs: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from coursepulse.operators.merge import KeyedTable
 from coursepulse.operators.progress import PROGRESS_SCHEMA, ProgressTracker
 from coursepulse.session import fresh_dir
 from coursepulse.sources.tables import SCHEMAS, Tables
+from coursepulse.plans.courses import COURSE_RANKING_SQL, USER_COURSE_COMPLETION_SQL
+from coursepulse.plans.exports import INGEST_VIEW_EXPORTS_SQL
 from coursepulse.streaming import jobs
 
 
@@ -68,8 +70,13 @@ def upsert_learner_dimension(spark: SparkSession, tables: str) -> DataFrame:
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
-LEARNER_DIMENSION_SQL = "SELECT DISTINCT user_id, name, email, country, signed_up_at FROM learners"
+UPSERT_LEARNER_DIMENSION_SQL = "SELECT DISTINCT user_id, name, email, country, signed_up_at FROM learners"
 
-DISTINCT_VIEW_ROWS_SQL = (
+STREAMING_VIEW_DEDUP_SQL = (
     "SELECT DISTINCT user_id, chapter_id, viewed_at, received_at, seconds_watched, device FROM chapter_views"
 )
+
+# The incremental and streaming jobs must end where their batch counterparts are.
+STREAMING_COURSE_RANKING_SQL = COURSE_RANKING_SQL
+STREAMING_INGEST_VIEW_EXPORTS_SQL = INGEST_VIEW_EXPORTS_SQL
+INCREMENTAL_USER_COURSE_PROGRESS_SQL = USER_COURSE_COMPLETION_SQL

@@ -2,10 +2,11 @@
 
 import pytest
 
-from coursepulse.plans import activity, catalog, courses, learners, logs, skew, text, visits
+from coursepulse.plans import activity, catalog, courses, exports, graph, learners, logs, skew, text, visits
+from coursepulse.streaming import replay
 from oracle import assert_matches_sql
 
-MODULES = [activity, catalog, courses, learners, logs, skew, text, visits]
+MODULES = [activity, catalog, courses, exports, graph, learners, logs, skew, text, visits, replay]
 
 
 def _pairs():
@@ -13,7 +14,10 @@ def _pairs():
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
-                yield pytest.param(getattr(mod, name), getattr(mod, attr), id=f"{mod.__name__.rsplit('.', 1)[-1]}.{name}")
+                query = getattr(mod, name, None)
+                if query is None or query.__module__ != mod.__name__:
+                    continue  # SQL imported from the module that owns the query
+                yield pytest.param(query, getattr(mod, attr), id=f"{mod.__name__.rsplit('.', 1)[-1]}.{name}")
 
 
 @pytest.mark.parametrize("query, sql", list(_pairs()))
