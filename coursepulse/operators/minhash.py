@@ -41,11 +41,12 @@ def candidate_pairs(signatures: DataFrame, set_col: str, bands: int, rows: int)
 
 
 def similar_pairs(
-    members: DataFrame, set_col: str, elem_col: str, threshold: float, bands: int = 20, rows: int = 5
+    members: DataFrame, set_col: str, elem_col: str, threshold: float, bands: int = 16, rows: int = 4
 ) -> DataFrame:
     """(a, b, jaccard) for set pairs with exact Jaccard similarity >= ``threshold``.
 
-    With the defaults a pair at J = 0.8 is found with probability above 99.9%.
+    With the defaults a pair at J = 0.8 is a candidate with probability above 99.9%
+    (1 - (1 - 0.8^4)^16); dissimilar candidates only cost their exact check.
     """
     members = members.select(set_col, elem_col).distinct()
     sizes = members.groupBy(set_col).agg(F.count(F.lit(1)).alias("size"))
