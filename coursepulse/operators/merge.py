@@ -5,9 +5,10 @@ Two patterns:
 * ``append_new_keys``: insert-only merge.  Rows whose key is already stored are
   dropped by an anti join against the stored keys, so re-delivered input adds
   nothing.  Spark's file commit makes each append all-or-nothing.
-* ``KeyedTable``: insert-or-update merge.  Each merge writes a complete new
-  version folder (stored rows not in the batch, plus the batch), so a failed
-  merge leaves the previous version intact and readers always see a whole one.
+* ``KeyedTable``: insert-or-update merge.  Only new or changed rows are taken
+  from a batch; a merge that has any writes a complete new version folder
+  (untouched stored rows plus the changes), so a failed merge leaves the
+  previous version intact and readers always see a whole one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.session import materialize
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -74,20 +77,22 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={versions[-1]:06d}")
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Insert new keys and replace rows whose key is in the batch; returns the new version.
+        """Insert new keys and replace rows whose values changed; returns the current version.
 
-        The batch is reduced to one row per key first.  Merging the same batch again
-        yields an equal table.
+        The batch is reduced to one row per key first.  A batch that changes
+        nothing (for instance the same batch merged again) writes no new version.
         """
+        columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema]
+        incoming = batch.select(*columns).dropDuplicates(self.keys)
+        stored = self.current()
+        changes = materialize(changed_rows(incoming, stored, self.keys), "keyed-changes")
+        if changes.isEmpty():
+            return stored
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
-        incoming = batch.select(*[f.name for f in self.spark.createDataFrame([], self.schema).schema]).dropDuplicates(
-            self.keys
-        )
-        kept = self.current().join(incoming.select(*self.keys), self.keys, "left_anti")
-        merged = kept.unionByName(incoming)
+        kept = stored.join(changes.select(*self.keys), self.keys, "left_anti")
         out = f"{self.path}/version={nxt:06d}"
-        merged.write.mode("errorifexists").parquet(out)
+        kept.unionByName(changes).write.mode("errorifexists").parquet(out)
         return self.spark.read.schema(self.schema).parquet(out)
 
 

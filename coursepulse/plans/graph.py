@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coursepulse.operators.components import connected_components
 from coursepulse.operators.cooccurrence import pair_counts
 from coursepulse.plans.activity import course_links
+from coursepulse.session import materialize
 from coursepulse.sources.tables import Tables
 
 MIN_SHARED = 20
@@ -40,7 +41,7 @@ def coview_components(
     The single most active account is left out of the links, so a load-test user
     who watches everything does not tie all courses together.
     """
-    watchers = course_viewers(views, chapters)
+    watchers = materialize(course_viewers(views, chapters), "course-watchers")
     nodes = watchers.select("course_id").distinct()
     top = most_active_user(views)
     pairs = pair_counts(watchers.where(F.col("user_id") != top), "user_id", "course_id")
