@@ -2,8 +2,10 @@
 
 State lives in a folder of immutable versions.  A batch with number ``n`` writes
 a new version folder (a fresh name per attempt) holding the (user, chapter)
-pairs first seen in that batch and the full progress table after it, and then
-creates the marker ``_commit_<n>`` naming that folder.  Readers and later
+pairs first seen in that batch and the progress rows of the (user, course)
+pairs it changed, and then creates the marker ``_commit_<n>`` naming that
+folder.  The current progress table is, per (user, course), the row of the
+latest committed batch that changed it.  Readers and later
 batches only see committed versions, so a batch that dies half-way leaves no
 trace, and a batch number that is already committed is skipped, which makes a
 replayed batch (after a restart or a re-delivery) harmless.
@@ -82,10 +84,18 @@ class ProgressTracker:
     def seen_pairs(self) -> DataFrame:
         return self._read([f for _, f in self.store.committed()], "new_pairs", PAIRS_SCHEMA)
 
+    def _latest(self, folders: list[str]) -> DataFrame:
+        """Per (user, course), the changed row of the highest batch among ``folders``."""
+        if not folders:
+            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
+        deltas = self.spark.read.schema(PROGRESS_SCHEMA + ", batch BIGINT").parquet(*[f"{f}/changed" for f in folders])
+        cols = [c.split()[0] for c in PROGRESS_SCHEMA.split(", ")]
+        latest = deltas.groupBy("user_id", "course_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("row"))
+        return latest.select(*[F.col(f"row.{c}").alias(c) for c in cols])
+
     def progress(self) -> DataFrame:
-        """The latest committed progress table (empty before the first batch)."""
-        versions = self.store.committed()
-        return self._read([versions[-1][1]] if versions else [], "progress", PROGRESS_SCHEMA)
+        """The current progress table: per (user, course), its row from the latest batch that changed it."""
+        return self._latest([f for _, f in self.store.committed()])
 
     def published(self, name: str, schema: str) -> DataFrame:
         """A table written beside the latest committed progress (see ``apply``)."""
@@ -114,19 +124,19 @@ class ProgressTracker:
             .agg(F.sum("multiplicity").alias("added"))
         )
         old = before.select("user_id", "course_id", "chapter_count", F.col("seen").alias("old"))
-        merged = old.join(added, ["user_id", "course_id", "chapter_count"], "full").select(
+        changed = old.join(added, ["user_id", "course_id", "chapter_count"], "right").select(
             "user_id",
             "course_id",
-            (F.coalesce("old", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias("seen"),
+            (F.coalesce("old", F.lit(0)) + F.col("added")).cast("bigint").alias("seen"),
             F.col("chapter_count").cast("bigint").alias("chapter_count"),
         )
-        scored = merged.withColumn("ratio", completion_ratio("seen", "chapter_count")).withColumn(
+        scored = changed.withColumn("ratio", completion_ratio("seen", "chapter_count")).withColumn(
             "score", tier_points("seen", "chapter_count")
         )
-        scored.write.parquet(f"{folder}/progress")
+        scored.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(f"{folder}/changed")
         if extras:
-            written = self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{folder}/progress")
-            for name, table in extras(written).items():
+            current = self._latest([f for _, f in self.store.committed()] + [folder])
+            for name, table in extras(current).items():
                 table.write.parquet(f"{folder}/{name}")
         self.store.commit(batch, folder)
         return True
