@@ -10,15 +10,13 @@ graph's diameter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.session import materialize
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, node: str = "id", max_rounds: int = 100
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_rounds: int = 100) -> DataFrame:
     """(node, component): component is the smallest node id reachable from the node.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``src`` and ``dst``.

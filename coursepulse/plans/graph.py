@@ -33,9 +33,7 @@ def most_active_user(views: DataFrame):
     return per_user.agg(F.min_by("user_id", F.struct(-F.col("n"), F.col("user_id")))).scalar()
 
 
-def coview_components(
-    spark: SparkSession, views: DataFrame, chapters: DataFrame, min_shared: int = MIN_SHARED
-) -> DataFrame:
+def coview_components(views: DataFrame, chapters: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """(course_id, component) over courses with a viewer, linked by strong co-viewing.
 
     The single most active account is left out of the links, so a load-test user
@@ -48,7 +46,7 @@ def coview_components(
     edges = pairs.where(F.col("shared") >= min_shared).select(
         F.col("course_id_a").alias("src"), F.col("course_id_b").alias("dst")
     )
-    return connected_components(spark, nodes, edges, node="course_id")
+    return connected_components(nodes, edges, node="course_id")
 
 
 def course_coview_pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,7 +56,7 @@ def course_coview_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def course_coview_components(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
-    return coview_components(spark, t.chapter_views, t.chapters)
+    return coview_components(t.chapter_views, t.chapters)
 
 
 # ---------------------------------------------------------------------------

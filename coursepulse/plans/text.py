@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.text import word_ngrams, words
 from coursepulse.operators.minhash import similar_pairs
 from coursepulse.operators.topk import top_k_per_group
-from coursepulse.sources.files import read_word_list, write_lines
+from coursepulse.sources.files import write_lines
 from coursepulse.session import materialize
 from coursepulse.sources.tables import Tables
 

@@ -124,7 +124,7 @@ def test_connected_components_match_union_find(spark):
     want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
     nd = spark.createDataFrame([(n,) for n in nodes], "id BIGINT")
     ed = spark.createDataFrame(edges, "src BIGINT, dst BIGINT")
-    got = {r.id: r.component for r in connected_components(spark, nd, ed).collect()}
+    got = {r.id: r.component for r in connected_components(nd, ed).collect()}
     assert got == want
 
 
