@@ -21,6 +21,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from coursepulse.plans import activity, approx, catalog, courses, exports, graph, learners, logs, ml, skew, text, visits
 from coursepulse.session import build_session
 from coursepulse.sources.tables import Tables
@@ -38,7 +40,8 @@ def _reports() -> dict:
     return found
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job; a given ``spark`` session is used and left running, otherwise one is built and stopped."""
     parser = argparse.ArgumentParser(prog="coursepulse", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")
     parser.add_argument("--tables", help="folder of <table>.parquet files")
@@ -49,7 +52,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master; omit when launched by spark-submit")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    owned = spark is None
+    if owned:
+        spark = build_session(args.master) if args.master else build_session()
     job = args.job
     if job == "ingest_view_files":
         exports.ingest_view_files(spark, args.pattern, args.output, args.quarantine)
@@ -76,7 +81,8 @@ def main(argv: list[str] | None = None) -> int:
         if job not in reports:
             parser.error(f"unknown job {job!r}; reports: {', '.join(sorted(reports))}")
         reports[job](spark, args.tables).write.mode("overwrite").parquet(args.output)
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 

@@ -43,8 +43,12 @@ def with_log_time(logs: DataFrame) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Log files as CSV with a header, every column text."""
-    return read_csv_with_header(spark, path, LOG_SCHEMA)
+    """Log files as CSV with a header, every column text.
+
+    Messages may hold quoted multi-line stack traces, so each file is parsed
+    whole (files, not lines, are the unit of parallelism).
+    """
+    return read_csv_with_header(spark, path, LOG_SCHEMA, multiline=True)
 
 
 # ---------------------------------------------------------------------------
