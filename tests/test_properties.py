@@ -57,7 +57,7 @@ def test_list_hits_and_rest_partition_the_word_counts(spark, lines, listed):
 @SLOW
 @given(
     visits=st.lists(st.tuples(st.integers(1, 40), st.one_of(st.none(), ids)), max_size=15),
-    users=st.lists(st.tuples(ids, st.one_of(st.none(), st.sampled_from(["Ann", "Bo"]))), max_size=8),
+    users=st.lists(st.tuples(ids, st.one_of(st.none(), st.sampled_from(["Ann", "Bo"]))), max_size=8),  # made-up names
 )
 def test_full_join_is_left_plus_right_minus_inner(spark, visits, users):
     v = spark.createDataFrame(visits, "visit_id BIGINT, user_id BIGINT")
