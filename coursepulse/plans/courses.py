@@ -144,7 +144,7 @@ def top_chapters_by_viewers(spark: SparkSession, tables: str, k: int = 100) -> D
     """The k chapters with most distinct viewers; ranks are assigned after the top-k cut."""
     views = Tables(spark, tables).chapter_views
     viewers = (
-        views.where(F.col("chapter_id").isNotNull() & F.col("user_id").isNotNull())
+        views.where(F.col("chapter_id").isNotNull())
         .groupBy("chapter_id")
         .agg(F.countDistinct("user_id").alias("viewers"))
     )
@@ -368,7 +368,7 @@ SELECT course_id, list_sort(list(chapter_id)) AS chapter_ids, count(*) AS n FROM
 TOP_CHAPTERS_BY_VIEWERS_SQL = """
 SELECT (row_number() OVER (ORDER BY viewers DESC, chapter_id))::INTEGER AS rank, chapter_id, viewers
 FROM (SELECT chapter_id, count(DISTINCT user_id) AS viewers FROM chapter_views
-      WHERE chapter_id IS NOT NULL AND user_id IS NOT NULL GROUP BY chapter_id)
+      WHERE chapter_id IS NOT NULL GROUP BY chapter_id)
 ORDER BY viewers DESC, chapter_id LIMIT 100
 """
 

@@ -29,5 +29,5 @@ def test_keywords_tokenize_once(spark, tables):
 
 def test_filters_and_columns_reach_the_scan(spark, tables):
     plan = _plan(courses.top_chapters_by_viewers(spark, tables))
-    assert "PushedFilters: [IsNotNull(chapter_id), IsNotNull(user_id)]" in plan
+    assert "PushedFilters: [IsNotNull(chapter_id)]" in plan
     assert "ReadSchema: struct<user_id:bigint,chapter_id:bigint>" in plan
