@@ -140,14 +140,24 @@ def latest_month_report(spark: SparkSession, state: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def stream_view_dedup(spark: SparkSession, views: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def stream_view_dedup(
+    spark: SparkSession, views: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+    redelivery_within: str | None = None,
+):
     """Append each distinct view row once to the Parquet table ``out``.
 
     Deduplication state is checkpointed and the file sink commits each batch
-    once, so a restart never writes a row twice.  The state keeps every distinct
-    row; at scale use the RocksDB state store provider.
+    once, so a restart never writes a row twice.  By default the state keeps
+    every distinct row (exact over the whole stream; use the RocksDB state store
+    at scale).  With ``redelivery_within`` (e.g. "2 days") repeated deliveries are
+    assumed to arrive within that time of the first copy's ``received_at``, and
+    state older than the allowance is dropped, which bounds it.
     """
-    distinct = views.select(*VIEW_COLUMNS).dropDuplicates(VIEW_COLUMNS)
+    rows = views.select(*VIEW_COLUMNS)
+    if redelivery_within:
+        distinct = rows.withWatermark("received_at", redelivery_within).dropDuplicatesWithinWatermark(VIEW_COLUMNS)
+    else:
+        distinct = rows.dropDuplicates(VIEW_COLUMNS)
     writer = distinct.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 

@@ -107,3 +107,19 @@ def test_hourly_views_drop_only_late_reports(spark, tmp_folder):
     got = sorted((r.hour_start, r.views) for r in spark.read.parquet(out).collect())
     assert got[0] == (dt.datetime(2017, 5, 1, 10), 2)
     assert (dt.datetime(2017, 5, 1, 15), 1) in got
+
+
+def test_bounded_dedup_drops_copies_within_the_allowance(spark, tmp_folder):
+    import datetime as dt
+
+    t = dt.datetime(2017, 5, 1, 10)
+    schema = SCHEMAS["chapter_views"]
+    first = (1, 7, t, t, 10, "web")
+    batches = [[first, (2, 7, t, t, 5, "tv")], [first], [(3, 7, t, t + dt.timedelta(days=5), 1, None)], [first]]
+    out, ck = f"{tmp_folder}/out", f"{tmp_folder}/ck"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_folder}/in/b{i}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_folder}/in/*")
+        jobs.stream_view_dedup(spark, stream, out, ck, redelivery_within="1 day")
+    users = sorted(r.user_id for r in spark.read.schema(schema).parquet(out).collect())
+    assert users == [1, 2, 3]
