@@ -295,6 +295,38 @@ def first_course_per_learner(spark: SparkSession, tables: str) -> DataFrame:
     return firsts.select("user_id", F.col("first.course_id").alias("course_id"), F.col("first.viewed_at").alias("first_viewed_at"))
 
 
+def completion_times(views: DataFrame, chapters: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """(course_id, completers, median_days, avg_days): how long completing learners took.
+
+    For each learner who completed a course (more than 9/10 of its chapter rows
+    seen), the span in days from their first to their last view of the course's
+    chapters.  The median is a bounded quantile summary (rank error at most
+    completers / ``accuracy``), so a very popular course never gathers its
+    learners' spans in one place; the mean is exact.
+    """
+    links = chapters.select("chapter_id", "course_id").distinct()
+    spans = (
+        views.where(F.col("user_id").isNotNull())
+        .select("user_id", "chapter_id", "viewed_at")
+        .join(links, "chapter_id")
+        .groupBy("user_id", "course_id")
+        .agg(F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"))
+    )
+    done = completion(views, chapters).where(F.col("score") == 10).select("user_id", "course_id")
+    days = (F.unix_micros("last") - F.unix_micros("first")) / F.lit(86_400_000_000.0)
+    timed = spans.join(done, ["user_id", "course_id"]).select("course_id", days.alias("days"))
+    return timed.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("completers"),
+        F.percentile_approx("days", 0.5, accuracy).alias("median_days"),
+        F.avg("days").alias("avg_days"),
+    )
+
+
+def course_completion_time(spark: SparkSession, tables: str) -> DataFrame:
+    t = Tables(spark, tables)
+    return completion_times(t.chapter_views, t.chapters)
+
+
 def course_rank_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Each catalog course's competition rank per viewing year and its move since the year before.
 

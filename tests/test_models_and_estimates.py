@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import words
@@ -79,3 +81,30 @@ def test_estimates_within_bounds(spark, data_dir):
         assert abs(kept.get(c, 0) - 0.01 * m) <= 4 * math.sqrt(m * 0.01 * 0.99) + 1
     again = approx.sample_views_per_course(spark, tables).collect()
     assert sorted(map(repr, sample.collect())) == sorted(map(repr, again))
+
+
+def test_completion_times_against_brute_force(spark, tables):
+    from coursepulse.plans.courses import completion, completion_times
+
+    t = Tables(spark, tables)
+    links = {}
+    for r in t.chapters.select("chapter_id", "course_id").distinct().collect():
+        links.setdefault(r[0], set()).add(r[1])
+    done = {(r.user_id, r.course_id) for r in completion(t.chapter_views, t.chapters).where("score = 10").collect()}
+    spans = {}
+    for r in t.chapter_views.where("user_id IS NOT NULL").select("user_id", "chapter_id", "viewed_at").collect():
+        for c in links.get(r.chapter_id, ()):
+            if (r.user_id, c) in done:
+                lo, hi = spans.get((r.user_id, c), (r.viewed_at, r.viewed_at))
+                spans[(r.user_id, c)] = (min(lo, r.viewed_at), max(hi, r.viewed_at))
+    per_course = {}
+    for (u, c), (lo, hi) in spans.items():
+        per_course.setdefault(c, []).append((hi - lo).total_seconds() / 86400)
+    got = {r.course_id: r for r in completion_times(t.chapter_views, t.chapters).collect()}
+    assert set(got) == set(per_course)
+    for c, values in per_course.items():
+        values.sort()
+        row = got[c]
+        assert row.completers == len(values)
+        assert abs(row.avg_days - sum(values) / len(values)) < 1e-6
+        assert row.median_days == pytest.approx(values[math.ceil(0.5 * len(values)) - 1], abs=1e-6)
