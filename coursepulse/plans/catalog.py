@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import normalize_title
+from coursepulse.sources.files import write_table
 from coursepulse.sources.tables import Tables
 
 VIEW_COLUMNS = ["user_id", "chapter_id", "viewed_at", "received_at", "seconds_watched", "device"]
@@ -71,11 +72,18 @@ def view_check(views: DataFrame, learners: DataFrame, chapters: DataFrame) -> Da
     return rows.select(*VIEW_COLUMNS, reason.alias("reason"))
 
 
-def write_view_check(checked: DataFrame, valid_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write valid rows and quarantined rows (with reason); return counts per reason."""
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(valid_dir)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
-    return checked.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+def write_view_check(checked: DataFrame, valid_dir: str, quarantine_dir: str, replace: bool = False) -> DataFrame:
+    """Write valid rows and quarantined rows (with reason); return counts per reason.
+
+    The counts are taken from the written tables (a column-pruned scan), not by
+    running the check a third time.
+    """
+    write_table(checked.where(F.col("reason").isNull()).drop("reason"), valid_dir, replace=replace)
+    write_table(checked.where(F.col("reason").isNotNull()), quarantine_dir, replace=replace)
+    spark = checked.sparkSession
+    valid = spark.read.parquet(valid_dir).select(F.lit(None).cast("string").alias("reason"))
+    quarantined = spark.read.parquet(quarantine_dir).select("reason")
+    return valid.unionByName(quarantined).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def square_roots(chapters: DataFrame) -> DataFrame:

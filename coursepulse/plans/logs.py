@@ -26,7 +26,7 @@ from coursepulse.functions.time import (
 )
 from coursepulse.operators.partitioning import spread
 from coursepulse.operators.topk import top_k_per_group
-from coursepulse.sources.files import read_csv_with_header
+from coursepulse.sources.files import read_csv_with_header, write_table
 from coursepulse.sources.tables import SCHEMAS, Tables
 
 LOG_SCHEMA = SCHEMAS["app_logs"]
@@ -195,18 +195,12 @@ def log_quarantine(logs: DataFrame) -> DataFrame:
     return with_log_time(logs.distinct()).where(F.col("logged_at").isNull()).drop("logged_at")
 
 
-def write_log_records(logs: DataFrame, out_dir: str, quarantine_dir: str) -> None:
+def write_log_records(logs: DataFrame, out_dir: str, quarantine_dir: str, replace: bool = False) -> None:
     """Write typed records partitioned by year and month, and quarantined lines beside them."""
-    records = log_records(logs)
     day = utc_date("logged_at")
-    (
-        records.withColumn("year", F.year(day))
-        .withColumn("month", F.month(day))
-        .write.mode("overwrite")
-        .partitionBy("year", "month")
-        .parquet(out_dir)
-    )
-    log_quarantine(logs).write.mode("overwrite").parquet(quarantine_dir)
+    records = log_records(logs).withColumn("year", F.year(day)).withColumn("month", F.month(day))
+    write_table(records, out_dir, ["year", "month"], replace)
+    write_table(log_quarantine(logs), quarantine_dir, replace=replace)
 
 
 # ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.text import word_ngrams, words
 from coursepulse.operators.minhash import similar_pairs
 from coursepulse.operators.topk import top_k_per_group
-from coursepulse.sources.files import write_lines
+from coursepulse.sources.files import write_lines, write_table
 from coursepulse.session import materialize
 from coursepulse.sources.tables import Tables
 
@@ -109,15 +109,15 @@ def search_index(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_search_index(lines: DataFrame, path: str) -> None:
+def write_search_index(lines: DataFrame, path: str, replace: bool = False) -> None:
     """Write the index as Parquet partitioned by the first letter of the word."""
     index = search_index(lines).withColumn("initial", F.substring("word", 1, 1))
-    index.write.mode("overwrite").partitionBy("initial").parquet(path)
+    write_table(index, path, ["initial"], replace)
 
 
-def publish_word_list(words_df: DataFrame, path: str) -> None:
+def publish_word_list(words_df: DataFrame, path: str, replace: bool = False) -> None:
     """Write a word list as text, one word per line."""
-    write_lines(words_df, "word", path)
+    write_lines(words_df, "word", path, replace)
 
 
 # ---------------------------------------------------------------------------

@@ -93,7 +93,9 @@ def test_published_ranking_round_trip(spark, tmp_folder):
         [(2, 'Cooking, "fast"', 10), (1, "Plain", 6), (3, None, 0)], "course_id BIGINT, title STRING, score BIGINT"
     ).orderBy(F.desc("score"))
     publish_ranking(ranking, f"{tmp_folder}/out")
-    publish_ranking(ranking, f"{tmp_folder}/out")
+    with pytest.raises(AnalysisException):
+        publish_ranking(ranking, f"{tmp_folder}/out")
+    publish_ranking(ranking, f"{tmp_folder}/out", replace=True)
     lines = [r[0] for r in spark.read.text(f"{tmp_folder}/out").collect()]
     assert lines == ['10,2,Cooking, "fast"', "6,1,Plain", "0,3"]
     back = [tuple(r) for r in read_ranking_lines(spark, f"{tmp_folder}/out").collect()]
