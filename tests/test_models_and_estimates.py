@@ -17,20 +17,32 @@ def test_recommendation_laws(spark, tables):
     recs = ml.course_recommendations(spark, tables).collect()
     viewed = {(r.user_id, r.course_id) for r in ml.implicit_feedback(t.chapter_views, t.chapters).collect()}
     catalog = {r[0] for r in t.courses.select("course_id").distinct().collect()}
-    modelled = {c for _, c in viewed} & catalog
+    by_learner = {}
+    for u, c in viewed:
+        by_learner.setdefault(u, set()).add(c)
+    co_viewed = {}
+    for cs in by_learner.values():
+        for c in cs:
+            co_viewed.setdefault(c, set()).update(cs - {c})
     by_user = {}
     for r in recs:
         by_user.setdefault(r.user_id, []).append(r)
-    assert set(by_user) <= {u for u, _ in viewed}
-    for user in {u for u, _ in viewed}:
+    assert set(by_user) <= set(by_learner)
+    for user, mine in by_learner.items():
         rows = sorted(by_user.get(user, []), key=lambda r: r.rank)
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         courses = [r.course_id for r in rows]
         assert len(set(courses)) == len(courses)
-        assert all(c in catalog and (user, c) not in viewed for c in courses)
+        assert all(c in catalog and c not in mine for c in courses)
         assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
-        unseen = len([c for c in modelled if (user, c) not in viewed])
-        assert len(rows) == min(10, unseen)
+        candidates = {d for c in mine for d in co_viewed.get(c, ())} & catalog - mine
+        assert len(rows) == min(10, len(candidates))
+
+
+def test_recommendations_beat_popularity_on_held_out_courses(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.1")
+    model, popular = ml.holdout_hit_rates(spark, t.chapter_views, t.chapters, t.courses)
+    assert model > popular
 
 
 def test_segments_cover_each_learner_once(spark, tables):
