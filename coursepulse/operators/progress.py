@@ -5,7 +5,10 @@ a new version folder (a fresh name per attempt) holding the (user, chapter)
 pairs first seen in that batch and the progress rows of the (user, course)
 pairs it changed, and then creates the marker ``_commit_<n>`` naming that
 folder.  The current progress table is, per (user, course), the row of the
-latest committed batch that changed it.  Readers and later
+latest committed batch that changed it.  Every ``snapshot_every`` batches the
+version holds all seen pairs and the whole progress table instead of the
+changes, so readers start from the latest snapshot rather than from the first
+batch.  Readers and later
 batches only see committed versions, so a batch that dies half-way leaves no
 trace, and a batch number that is already committed is skipped, which makes a
 replayed batch (after a restart or a re-delivery) harmless.
@@ -57,8 +60,8 @@ class VersionedFolders:
     def has(self, version: int) -> bool:
         return self._fs.exists(self._Path(f"{self.path}/_commit_{version:012d}"))
 
-    def begin(self, version: int) -> str:
-        return f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:12]}"
+    def begin(self, version: int, suffix: str = "") -> str:
+        return f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:12]}{suffix}"
 
     def commit(self, version: int, folder: str) -> None:
         stream = self._fs.create(self._Path(f"{self.path}/_commit_{version:012d}"), False)
@@ -71,10 +74,19 @@ class VersionedFolders:
 class ProgressTracker:
     """Seen-chapter counts per (user, course), merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, path: str, chapters: DataFrame):
+    SNAPSHOT = "-full"
+
+    def __init__(self, spark: SparkSession, path: str, chapters: DataFrame, snapshot_every: int = 20):
         self.spark = spark
         self.store = VersionedFolders(spark, path)
         self.links = chapter_links(chapters)
+        self.snapshot_every = snapshot_every
+
+    def _live(self) -> list[str]:
+        """Committed version folders from the latest snapshot on."""
+        folders = [f for _, f in self.store.committed()]
+        starts = [i for i, f in enumerate(folders) if f.endswith(self.SNAPSHOT)]
+        return folders[starts[-1]:] if starts else folders
 
     def _read(self, folders: list[str], name: str, schema: str) -> DataFrame:
         if not folders:
@@ -82,7 +94,7 @@ class ProgressTracker:
         return self.spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders])
 
     def seen_pairs(self) -> DataFrame:
-        return self._read([f for _, f in self.store.committed()], "new_pairs", PAIRS_SCHEMA)
+        return self._read(self._live(), "new_pairs", PAIRS_SCHEMA)
 
     def _latest(self, folders: list[str]) -> DataFrame:
         """Per (user, course), the changed row of the highest batch among ``folders``."""
@@ -95,31 +107,36 @@ class ProgressTracker:
 
     def progress(self) -> DataFrame:
         """The current progress table: per (user, course), its row from the latest batch that changed it."""
-        return self._latest([f for _, f in self.store.committed()])
+        return self._latest(self._live())
 
     def published(self, name: str, schema: str) -> DataFrame:
         """A table written beside the latest committed progress (see ``apply``)."""
         versions = self.store.committed()
         return self._read([versions[-1][1]] if versions else [], name, schema)
 
-    def apply(self, views: DataFrame, batch: int, extras=None) -> bool:
+    def apply(self, views: DataFrame, batch: int, extras=None, pairs_are_new: bool = False) -> bool:
         """Merge one batch of view rows; returns False when the batch was already committed.
 
         ``extras`` maps the new progress table to further tables, e.g. a ranking,
         that are written into the same version and become visible with it.
+        ``pairs_are_new`` skips the check against earlier pairs when the caller
+        already guarantees it (a deduplicated stream).
         """
         if self.store.has(batch):
             return False
+        live = self._live()
+        snapshot = len(live) >= self.snapshot_every
         before = self.progress()
         pairs = views.select("user_id", "chapter_id").where(
             F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
         ).distinct()
-        fresh = pairs.join(self.seen_pairs(), ["user_id", "chapter_id"], "left_anti")
-        folder = self.store.begin(batch)
-        fresh.write.parquet(f"{folder}/new_pairs")
+        fresh = pairs if pairs_are_new else pairs.join(self.seen_pairs(), ["user_id", "chapter_id"], "left_anti")
+        folder = self.store.begin(batch, self.SNAPSHOT if snapshot else "")
+        fresh.write.parquet(f"{folder}/fresh_pairs")
+        fresh = self.spark.read.schema(PAIRS_SCHEMA).parquet(f"{folder}/fresh_pairs")
+        (self.seen_pairs().unionByName(fresh) if snapshot else fresh).write.parquet(f"{folder}/new_pairs")
         added = (
-            self.spark.read.schema(PAIRS_SCHEMA).parquet(f"{folder}/new_pairs")
-            .join(self.links, "chapter_id")
+            fresh.join(self.links, "chapter_id")
             .groupBy("user_id", "course_id", "chapter_count")
             .agg(F.sum("multiplicity").alias("added"))
         )
@@ -133,9 +150,12 @@ class ProgressTracker:
         scored = changed.withColumn("ratio", completion_ratio("seen", "chapter_count")).withColumn(
             "score", tier_points("seen", "chapter_count")
         )
+        if snapshot:
+            keys = ["user_id", "course_id"]
+            scored = before.join(scored.select(*keys), keys, "left_anti").unionByName(scored)
         scored.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(f"{folder}/changed")
         if extras:
-            current = self._latest([f for _, f in self.store.committed()] + [folder])
+            current = self._latest(([] if snapshot else live) + [folder])
             for name, table in extras(current).items():
                 table.write.parquet(f"{folder}/{name}")
         self.store.commit(batch, folder)

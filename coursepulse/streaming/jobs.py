@@ -83,7 +83,12 @@ def stream_course_ranking(
     ).dropDuplicates(["user_id", "chapter_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tracker.apply(batch, batch_id, extras=lambda progress: {"ranking": ranking_from_progress(progress, courses)})
+        tracker.apply(
+            batch,
+            batch_id,
+            extras=lambda progress: {"ranking": ranking_from_progress(progress, courses)},
+            pairs_are_new=True,
+        )
 
     writer = pairs.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
     return _run(writer, available_now)

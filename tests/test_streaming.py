@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.operators.progress import ProgressTracker
@@ -39,10 +40,11 @@ def test_streaming_ranking_survives_restart(spark, tables, tmp_folder):
     assert got == want
 
 
-def test_progress_batches_and_replays(spark, tables, tmp_folder):
+@pytest.mark.parametrize("snapshot_every", [2, 20])
+def test_progress_batches_and_replays(spark, tables, tmp_folder, snapshot_every):
     views = read_table(spark, tables, "chapter_views")
     chapters = read_table(spark, tables, "chapters")
-    tracker = ProgressTracker(spark, f"{tmp_folder}/progress", chapters)
+    tracker = ProgressTracker(spark, f"{tmp_folder}/progress", chapters, snapshot_every=snapshot_every)
     by_year = F.year(F.to_date("received_at"))
     years = [2015, 2016, 2017, 2018, 2019]
     for batch, year in enumerate(years):
@@ -51,6 +53,8 @@ def test_progress_batches_and_replays(spark, tables, tmp_folder):
     tracker.apply(views.where(by_year.isNull() | (by_year < 2015) | (by_year > 2019)), len(years))
     cols = ["user_id", "course_id", "seen", "chapter_count", "ratio", "score"]
     assert _rows(tracker.progress().select(*cols)) == _rows(completion(views, chapters).select(*cols))
+    assert tracker.seen_pairs().count() == views.where("user_id IS NOT NULL AND chapter_id IS NOT NULL").select(
+        "user_id", "chapter_id").distinct().count()
 
 
 def test_view_dedup_stream_writes_each_row_once(spark, tables, tmp_folder):
