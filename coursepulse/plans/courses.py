@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.scoring import completion_ratio, tier_points
 from coursepulse.functions.time import utc_year
+from coursepulse.operators.topk import top_k_per_group
 from coursepulse.sources.tables import Tables
 
 # ---------------------------------------------------------------------------
@@ -327,6 +328,38 @@ def course_completion_time(spark: SparkSession, tables: str) -> DataFrame:
     return completion_times(t.chapter_views, t.chapters)
 
 
+def next_courses(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(course_id, next_course_id, learners, share): the course learners most often start next.
+
+    Each learner's courses are ordered by their first view (then course id); a
+    step goes from one course to the following one.  Per course, the next course
+    taken by the most learners is kept (smallest id on ties), with its share of
+    all steps out of the course.  Ordering happens per learner over that
+    learner's courses only, which the catalog size bounds.
+    """
+    links = chapters.select("chapter_id", "course_id").distinct()
+    starts = (
+        views.where(F.col("user_id").isNotNull())
+        .select("user_id", "chapter_id", "viewed_at")
+        .join(links, "chapter_id")
+        .groupBy("user_id", "course_id")
+        .agg(F.min("viewed_at").alias("first"))
+    )
+    following = F.lead("course_id").over(Window.partitionBy("user_id").orderBy("first", "course_id"))
+    steps = starts.withColumn("next_course_id", following).where(F.col("next_course_id").isNotNull())
+    counts = steps.groupBy("course_id", "next_course_id").agg(F.count(F.lit(1)).alias("learners"))
+    totals = counts.groupBy("course_id").agg(F.sum("learners").alias("steps"))
+    best = top_k_per_group(counts, ["course_id"], [F.desc("learners"), "next_course_id"], 1)
+    return best.join(totals, "course_id").select(
+        "course_id", "next_course_id", "learners", (F.col("learners") / F.col("steps")).alias("share")
+    )
+
+
+def learner_course_path(spark: SparkSession, tables: str) -> DataFrame:
+    t = Tables(spark, tables)
+    return next_courses(t.chapter_views, t.chapters)
+
+
 def course_rank_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Each catalog course's competition rank per viewing year and its move since the year before.
 
@@ -536,3 +569,18 @@ ranked AS (
 SELECT a.year, a.course_id, a.score, a.rank, b.rank AS previous_rank, b.rank - a.rank AS change
 FROM ranked a LEFT JOIN ranked b ON b.course_id = a.course_id AND b.year = a.year - 1
 """
+
+LEARNER_COURSE_PATH_SQL = """
+WITH starts AS (
+  SELECT v.user_id, l.course_id, min(v.viewed_at) AS first FROM chapter_views v
+  JOIN (SELECT DISTINCT chapter_id, course_id FROM chapters) l USING (chapter_id)
+  WHERE v.user_id IS NOT NULL GROUP BY ALL),
+steps AS (
+  SELECT course_id, lead(course_id) OVER (PARTITION BY user_id ORDER BY first, course_id) AS next_course_id FROM starts),
+counts AS (SELECT course_id, next_course_id, count(*) AS learners FROM steps WHERE next_course_id IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY learners DESC, next_course_id) AS r,
+         sum(learners) OVER (PARTITION BY course_id) AS total
+  FROM counts)
+SELECT course_id, next_course_id, learners, learners / total AS share FROM ranked WHERE r = 1
+"""
