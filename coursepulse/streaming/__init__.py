@@ -1,0 +1 @@
+"""Structured Streaming and incremental versions of the jobs."""
