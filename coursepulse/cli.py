@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     owned = spark is None
     if owned:
-        spark = build_session(args.master) if args.master else build_session()
+        spark = build_session(args.master)
     job = args.job
     mode = output_mode(args.replace)
     if job == "ingest_view_files":

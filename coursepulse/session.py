@@ -21,12 +21,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "coursepulse") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, app: str = "coursepulse"
+) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``master`` and ``shuffle_partitions`` are left to the launcher (spark-submit or
+    cluster defaults) unless given, as in local runs and tests.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
