@@ -245,7 +245,16 @@ def course_rank_within_category(spark: SparkSession, tables: str) -> DataFrame:
     """Competition rank of each course's score within each of its categories."""
     t = Tables(spark, tables)
     totals = score_totals(completion(t.chapter_views, t.chapters)).select("course_id", F.col("total").alias("score"))
-    cats = t.courses.select("course_id", "category").distinct()
+    return rank_in_categories(totals, t.courses)
+
+
+def rank_in_categories(totals: DataFrame, courses: DataFrame) -> DataFrame:
+    """(category, course_id, score, rank) from (course_id, score).
+
+    A course is ranked in each of its named categories; a course with no named
+    category is ranked in the null category.  Ties share a rank.
+    """
+    cats = courses.select("course_id", "category").distinct()
     has_named = cats.groupBy("course_id").agg(F.max(F.col("category").isNotNull()).alias("named"))
     cats = cats.join(has_named, "course_id").where(F.col("category").isNotNull() | ~F.col("named"))
     ranked = totals.join(cats.select("course_id", "category"), "course_id")
