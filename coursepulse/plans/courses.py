@@ -180,9 +180,18 @@ def course_ranking_by_country(spark: SparkSession, tables: str) -> DataFrame:
 def course_completion_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct viewers per (course, position) and their share of the first position's viewers."""
     t = Tables(spark, tables)
-    slots = t.chapters.select("course_id", "position", "chapter_id").distinct()
+    return funnel(t.chapter_views, t.chapters)
+
+
+def funnel(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(course_id, position, viewers, retained) for every position of the catalog.
+
+    Chapters sharing a position pool their viewers; retained is null when the
+    course's first position has no viewer.
+    """
+    slots = chapters.select("course_id", "position", "chapter_id").distinct()
     viewers = (
-        t.chapter_views.where(F.col("user_id").isNotNull())
+        views.where(F.col("user_id").isNotNull())
         .select("user_id", "chapter_id")
         .distinct()
         .join(slots, "chapter_id")
@@ -204,8 +213,13 @@ def course_completion_funnel(spark: SparkSession, tables: str) -> DataFrame:
 def chapter_dropoff(spark: SparkSession, tables: str) -> DataFrame:
     """Share of a chapter's learners who also watched the next chapter of the course."""
     t = Tables(spark, tables)
+    return dropoff(t.chapter_views, t.chapters)
+
+
+def dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(course_id, position, from_viewers, both, kept) for consecutive single-chapter positions."""
     slots = (
-        t.chapters.select("course_id", "position", "chapter_id")
+        chapters.select("course_id", "position", "chapter_id")
         .distinct()
         .groupBy("course_id", "position")
         .agg(F.count(F.lit(1)).alias("n"), F.min("chapter_id").alias("chapter_id"))
@@ -216,7 +230,7 @@ def chapter_dropoff(spark: SparkSession, tables: str) -> DataFrame:
         "course_id", (F.col("position") - 1).alias("position"), F.col("chapter_id").alias("next_chapter")
     )
     steps = slots.join(nxt, ["course_id", "position"])
-    seen = t.chapter_views.where(F.col("user_id").isNotNull()).select("user_id", "chapter_id").distinct()
+    seen = views.where(F.col("user_id").isNotNull()).select("user_id", "chapter_id").distinct()
     from_viewers = seen.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("from_viewers"))
     both = (
         seen.join(steps, "chapter_id")

@@ -34,3 +34,32 @@ def test_conflicts_count_null_titles_and_ignore_exact_repeats(spark):
     )
     got = _rows(conflicts(courses, chapters))
     assert got == sorted([("multi_title", 1, 2), ("multi_course", 11, 2), ("missing_course", 9, 2)], key=repr)
+
+
+CHAPTERS = "chapter_id BIGINT, course_id BIGINT, position INT, duration_seconds INT, chapter_title STRING"
+VIEWS = "user_id BIGINT, chapter_id BIGINT"
+
+
+def test_funnel_pools_shared_positions_and_keeps_empty_ones(spark):
+    from coursepulse.plans.courses import funnel
+
+    chapters = spark.createDataFrame(
+        [(1, 1, 1, None, "a"), (2, 1, 2, None, "b"), (3, 1, 2, None, "c"), (4, 1, 3, None, "d"), (5, 2, 1, None, "e"),
+         (6, 2, 2, None, "f")],
+        CHAPTERS,
+    )
+    views = spark.createDataFrame([(10, 1), (11, 1), (10, 2), (11, 3), (12, 3), (10, 6), (None, 5)], VIEWS)
+    got = _rows(funnel(views, chapters))
+    assert got == sorted([(1, 1, 2, 1.0), (1, 2, 3, 1.5), (1, 3, 0, 0.0), (2, 1, 0, None), (2, 2, 1, None)], key=repr)
+
+
+def test_dropoff_skips_positions_with_several_chapters(spark):
+    from coursepulse.plans.courses import dropoff
+
+    chapters = spark.createDataFrame(
+        [(1, 1, 1, None, "a"), (2, 1, 2, None, "b"), (3, 1, 3, None, "c"), (4, 1, 3, None, "d"), (5, 1, 4, None, "e")],
+        CHAPTERS,
+    )
+    views = spark.createDataFrame([(10, 1), (11, 1), (10, 2), (12, 2), (10, 5)], VIEWS)
+    got = _rows(dropoff(views, chapters))
+    assert got == [(1, 1, 2, 1, 0.5)]
