@@ -63,3 +63,19 @@ def test_dropoff_skips_positions_with_several_chapters(spark):
     views = spark.createDataFrame([(10, 1), (11, 1), (10, 2), (12, 2), (10, 5)], VIEWS)
     got = _rows(dropoff(views, chapters))
     assert got == [(1, 1, 2, 1, 0.5)]
+
+
+def test_view_check_keeps_one_copy_across_partitions(spark):
+    import datetime as dt
+
+    from coursepulse.plans.catalog import view_check
+
+    t = dt.datetime(2017, 1, 1, 12)
+    schema = "user_id BIGINT, chapter_id BIGINT, viewed_at TIMESTAMP, received_at TIMESTAMP, seconds_watched INT, device STRING"
+    copy = (1, 10, t, t, 30, None)
+    rows = [copy] * 7 + [(None, 10, t, t, 1, "web"), (2, 10, t, t, 1, "web"), (1, 99, t, t, 1, "web"), (None, None, t, t, 1, None)]
+    views = spark.createDataFrame(rows, schema).repartition(3)
+    learners = spark.createDataFrame([(1,)], "user_id BIGINT")
+    chapters = spark.createDataFrame([(10,)], "chapter_id BIGINT")
+    got = sorted((r.reason or "valid") for r in view_check(views, learners, chapters).collect())
+    assert got == sorted(["valid"] + ["duplicate"] * 6 + ["null_user", "unknown_user", "unknown_chapter", "null_user"])
