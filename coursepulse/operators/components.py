@@ -1,11 +1,10 @@
-"""Connected components by iterated minimum-label propagation.
-
-Every node starts with its own id as label; each round a node takes the
-smallest label among itself and its neighbours.  The labels are written as a
-table in the shared work folder each round, which cuts the lineage (a lost
-executor recomputes one round, not all of them).  The loop
-stops when a round changes no label; the number of rounds is bounded by the
-graph's diameter.
+"""Connected components by alternating large-star and small-star steps.
+
+Each step points neighbours at the smallest node they share, until every component
+is a star around its smallest node.  The number of rounds grows with the logarithm
+of the graph, not with the length of its longest chain, and the loop ends only when
+a round changes no edge.  Edges are written as a table in the shared work folder
+each round, so a lost executor recomputes one round.
 """
 
 from __future__ import annotations
@@ -16,19 +15,40 @@ from pyspark.sql import functions as F
 from coursepulse.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_rounds: int = 100) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node in its neighbourhood."""
+    around = _both_ways(edges)
+    least = around.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return around.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them (``dst`` < ``src`` on every edge)."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    others = edges.join(least, "src").where("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return others.unionByName(least.withColumnRenamed("least", "dst"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """(node, component): component is the smallest node id reachable from the node.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``src`` and ``dst``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "component-edges")
-    labels = materialize(nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct(), "component-labels")
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        updated = materialize(labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")), "component-labels")
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
+    ordered = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    stars, last = materialize(ordered.distinct(), "component-edges"), None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == last:
             break
-    return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
+        last = state
+        stars = materialize(_small_star(_large_star(stars).distinct()).distinct(), "component-edges")
+    found = stars.select(F.col("src").alias(node), F.col("dst").alias("_least"))
+    return nodes.select(node).distinct().join(found, node, "left").select(
+        node, F.coalesce("_least", node).alias("component")
+    )
