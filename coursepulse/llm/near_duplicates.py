@@ -31,7 +31,7 @@ TOKENS = 64
 #: Tokens on the path at each split.
 DEPTHS = (1, 2, 4, 8, 16)
 #: Largest bucket compared by brute force.
-SMALL = 32
+SMALL = 256
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 

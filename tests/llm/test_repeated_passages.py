@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-import pytest
+import numpy as np
 
 from coursepulse.llm import repeated_passages as rp
 
@@ -37,18 +37,21 @@ def made_up_texts(seed):
     return texts
 
 
-@pytest.mark.parametrize("segment", [1 << 20, 512])
-def test_equal_to_comparing_all_strings(spark, monkeypatch, segment):
-    texts = made_up_texts(segment)
-    if segment != rp.SEGMENT:  # tasks see the constant only through closures, so check the segments here
-        monkeypatch.setattr(rp, "SEGMENT", segment)
-        whole = [n for r in rp.runs_of(texts[10]) for n in (r.last - r.first + 1)]
-        assert sum(whole) == max(0, len(texts[10].encode()) - 399)
-        return
+def test_equal_to_comparing_all_strings(spark):
+    texts = made_up_texts(1)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: rp.without_spans(r.text, r.spans) for r in rp.find_repeats(docs.repartition(3)).collect()}
     assert [found[i] for i in range(len(texts))] == by_all_strings(texts)
 
 
+def test_long_texts_are_read_in_pieces(monkeypatch):
+    texts = made_up_texts(2)
+    whole = {(o, b + i): h for r in rp.runs_of(texts) for run, i, h in zip(*r.strings(np.arange(len(r.size)))) for o, b in [(r.owner[run], r.begin[run])]}
+    monkeypatch.setattr(rp, "SEGMENT", 700)
+    pieces = {(o, b + i): h for r in rp.runs_of(texts) for run, i, h in zip(*r.strings(np.arange(len(r.size)))) for o, b in [(r.owner[run], r.begin[run])]}
+    assert whole == pieces
+    assert len(whole) == sum(max(0, len((t or "").encode()) - 399) for t in texts)
+
+
 def test_empty_table(spark):
     assert rp.find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
