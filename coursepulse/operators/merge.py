@@ -66,15 +66,19 @@ class KeyedTable:
         self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
 
     def _versions(self) -> list[int]:
+        """Version numbers in use, including those of writes that failed."""
         found = [self._VERSION.match(d) for d in _list_dirs(self.spark, self.path)]
         return sorted(int(m.group(1)) for m in found if m)
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version:06d}"
+
     def current(self) -> DataFrame:
-        """The latest version; an empty table before the first merge."""
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={versions[-1]:06d}")
+        """The latest version whose write was completed; an empty table before the first merge."""
+        for version in reversed(self._versions()):
+            if _exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+                return self.spark.read.schema(self.schema).parquet(self._folder(version))
+        return self.spark.createDataFrame([], self.schema)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Insert new keys and replace rows whose values changed; returns the current version.
@@ -91,7 +95,7 @@ class KeyedTable:
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
         kept = stored.join(changes.select(*self.keys), self.keys, "left_anti")
-        out = f"{self.path}/version={nxt:06d}"
+        out = self._folder(nxt)
         kept.unionByName(changes).write.mode("errorifexists").parquet(out)
         return self.spark.read.schema(self.schema).parquet(out)
 

@@ -3,8 +3,7 @@
 State lives in a folder of immutable versions.  A batch with number ``n`` writes
 a new version folder (a fresh name per attempt) holding the (user, chapter)
 pairs first seen in that batch and the progress rows of the (user, course)
-pairs it changed, and then creates the marker ``_commit_<n>`` naming that
-folder.  The current progress table is, per (user, course), the row of the
+pairs it changed, and then creates the empty marker ``_commit_<n>__<folder>``.  The current progress table is, per (user, course), the row of the
 latest committed batch that changed it.  Every ``snapshot_every`` batches the
 version holds all seen pairs and the whole progress table instead of the
 changes, so readers start from the latest snapshot rather than from the first
@@ -32,7 +31,7 @@ PROGRESS_SCHEMA = "user_id BIGINT, course_id BIGINT, seen BIGINT, chapter_count
 class VersionedFolders:
     """Write-once version folders made visible by commit markers."""
 
-    _MARKER = re.compile(r"^_commit_(\d+)$")
+    _MARKER = re.compile(r"^_commit_(\d+)__(.+)$")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,30 +44,19 @@ class VersionedFolders:
         root = self._Path(self.path)
         if not self._fs.exists(root):
             return []
-        out = []
-        for status in self._fs.listStatus(root):
-            m = self._MARKER.match(status.getPath().getName())
-            if m:
-                stream = self._fs.open(status.getPath())
-                try:
-                    folder = stream.readUTF()
-                finally:
-                    stream.close()
-                out.append((int(m.group(1)), f"{self.path}/{folder}"))
-        return sorted(out)
+        names = [self._MARKER.match(s.getPath().getName()) for s in self._fs.listStatus(root)]
+        return sorted((int(m.group(1)), f"{self.path}/{m.group(2)}") for m in names if m)
 
     def has(self, version: int) -> bool:
-        return self._fs.exists(self._Path(f"{self.path}/_commit_{version:012d}"))
+        return bool(self._fs.globStatus(self._Path(f"{self.path}/_commit_{version:012d}__*")))
 
     def begin(self, version: int, suffix: str = "") -> str:
         return f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:12]}{suffix}"
 
     def commit(self, version: int, folder: str) -> None:
-        stream = self._fs.create(self._Path(f"{self.path}/_commit_{version:012d}"), False)
-        try:
-            stream.writeUTF(folder.rsplit("/", 1)[-1])
-        finally:
-            stream.close()
+        """Create the empty marker whose name holds the folder, so that no marker can be half-written."""
+        marker = self._Path(f"{self.path}/_commit_{version:012d}__{folder.rsplit('/', 1)[-1]}")
+        self._fs.create(marker, False).close()
 
 
 class ProgressTracker:
@@ -102,8 +90,13 @@ class ProgressTracker:
             return self.spark.createDataFrame([], PROGRESS_SCHEMA)
         deltas = self.spark.read.schema(PROGRESS_SCHEMA + ", batch BIGINT").parquet(*[f"{f}/changed" for f in folders])
         cols = [c.split()[0] for c in PROGRESS_SCHEMA.split(", ")]
-        latest = deltas.groupBy("user_id", "course_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("row"))
-        return latest.select(*[F.col(f"row.{c}").alias(c) for c in cols])
+        latest = deltas.groupBy("user_id", "course_id").agg(F.max_by("seen", "batch").alias("seen"))
+        # Courses may have gained chapters since a row was written, so its share is taken of the present count.
+        counts = self.links.select("course_id", F.col("chapter_count").cast("bigint").alias("chapter_count")).distinct()
+        return latest.join(counts, "course_id").select(
+            "user_id", "course_id", "seen", "chapter_count",
+            completion_ratio("seen", "chapter_count").alias("ratio"), tier_points("seen", "chapter_count").alias("score"),
+        ).select(*cols)
 
     def progress(self) -> DataFrame:
         """The current progress table: per (user, course), its row from the latest batch that changed it."""
@@ -140,8 +133,8 @@ class ProgressTracker:
             .groupBy("user_id", "course_id", "chapter_count")
             .agg(F.sum("multiplicity").alias("added"))
         )
-        old = before.select("user_id", "course_id", "chapter_count", F.col("seen").alias("old"))
-        changed = old.join(added, ["user_id", "course_id", "chapter_count"], "right").select(
+        old = before.select("user_id", "course_id", F.col("seen").alias("old"))
+        changed = old.join(added, ["user_id", "course_id"], "right").select(
             "user_id",
             "course_id",
             (F.coalesce("old", F.lit(0)) + F.col("added")).cast("bigint").alias("seen"),

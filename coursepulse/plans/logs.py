@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.text import normalize_level, words
+from coursepulse.functions.text import normalize_level, trim_space, words
 from coursepulse.functions.time import (
     MONTH_NAMES,
     MICROS_PER_HOUR,
@@ -24,7 +24,6 @@ from coursepulse.functions.time import (
     utc_date,
     utc_hour,
 )
-from coursepulse.operators.partitioning import spread
 from coursepulse.operators.topk import top_k_per_group
 from coursepulse.sources.files import read_csv_with_header, write_table
 from coursepulse.sources.tables import SCHEMAS, Tables
@@ -34,12 +33,8 @@ ERROR_LEVELS = ["ERROR", "FATAL"]
 
 
 def with_log_time(logs: DataFrame) -> DataFrame:
-    """Add ``logged_at``: the parsed UTC time, null when the text is not a valid time.
-
-    Parsing is the costly step of every log report, so an input arriving in too
-    few partitions is spread over the available cores first.
-    """
-    return spread(logs).withColumn("logged_at", parse_log_time("datetime"))
+    """Add ``logged_at``: the parsed UTC time, null when the text is not a valid time."""
+    return logs.withColumn("logged_at", parse_log_time("datetime"))
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +134,7 @@ def anomalous_hours(logs: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Hours whose line count per level is more than ``threshold`` standard deviations
     from that level's mean for the same hour of the week."""
     timed = with_log_time(logs.distinct()).where(F.col("logged_at").isNotNull())
-    hourly = timed.groupBy(normalize_level("level").alias("level"), utc_hour("logged_at").alias("hour")).agg(
+    hourly = timed.groupBy(F.upper(trim_space("level")).alias("level"), utc_hour("logged_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines")
     )
     how = F.pmod(F.floor(F.unix_micros("hour") / F.lit(MICROS_PER_HOUR)), F.lit(168))
@@ -315,7 +310,7 @@ SELECT logger, rank::INTEGER AS rank, word, n FROM r WHERE rank <= 5
 LOG_ANOMALY_HOURS_SQL = f"""
 WITH {_PARSED_LOGS_CTE},
 hourly AS (
-  SELECT {_NORM_LEVEL} AS level, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, count(*) AS lines
+  SELECT {_UPPER_LEVEL} AS level, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, count(*) AS lines
   FROM (SELECT DISTINCT * FROM parsed) WHERE ts IS NOT NULL GROUP BY ALL),
 keyed AS (SELECT *, (floor(epoch(hour) / 3600)::BIGINT % 168) AS how FROM hourly),
 base AS (

@@ -41,7 +41,7 @@ def csv_log_stream(spark: SparkSession, folder: str, max_files: int | None = Non
 
     Quoted fields may span lines (stack traces), so each file is parsed whole.
     """
-    reader = spark.readStream.option("header", True).option("multiLine", True).schema(LOG_SCHEMA)
+    reader = spark.readStream.option("header", True).option("enforceSchema", False).option("multiLine", True).schema(LOG_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.csv(folder)

@@ -1,6 +1,5 @@
-"""Work-folder helpers: materializing shared results and spreading small inputs."""
+"""Work-folder helpers: materializing shared results."""
 
-from coursepulse.operators.partitioning import spread
 from coursepulse.session import fresh_dir, materialize, work_dir
 
 
@@ -15,12 +14,3 @@ def test_materialize_reads_back_the_same_rows_from_the_work_folder(spark):
 def test_fresh_folders_are_unique_and_below_the_work_folder(spark):
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(work_dir(spark)) and b.startswith(work_dir(spark))
-
-
-def test_spread_only_when_the_input_has_too_few_partitions(spark):
-    one = spark.range(0, 1000, numPartitions=1)
-    spread_one = spread(one, 4)
-    assert spread_one.rdd.getNumPartitions() == 4
-    assert sorted(r[0] for r in spread_one.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=8)
-    assert spread(many, 4) is many
