@@ -32,6 +32,8 @@ TOKENS = 64
 DEPTHS = (1, 2, 4, 8, 16)
 #: Largest bucket compared by brute force.
 SMALL = 256
+#: Links that a bucket of near copies keeps across any division of it.
+FORESTS = 2
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -85,6 +87,31 @@ def _tokens(column: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint32).reshape(-1, TOKENS)
 
 
+def strongest_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs with a positive score in a symmetric matrix: all of them, or ``FORESTS`` spanning forests of the best.
+
+    A bucket of near copies is so joined by a number of links in proportion to its size,
+    with a second way wherever one link fails its exact check.
+    """
+    size = len(alike)
+    if np.count_nonzero(alike) <= 2 * FORESTS * (size - 1):
+        return list(zip(*np.nonzero(np.triu(alike))))
+    left, links = alike.copy(), []
+    for _ in range(FORESTS):
+        best, near, outside = left[0].copy(), np.zeros(size, int), np.ones(size, bool)
+        outside[0] = False
+        for _ in range(size - 1):
+            new = int(np.where(outside, best, -1).argmax())
+            if best[new]:
+                links.append((int(near[new]), new))
+            outside[new] = False
+            closer = left[new] > best
+            best, near = np.where(closer, left[new], best), np.where(closer, new, near)
+        for i, j in links:
+            left[i, j] = left[j, i] = 0
+    return links
+
+
 def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Distinct (a, b) of set ids that meet in a bucket and look similar on their tokens."""
     runs = runs_needed(threshold, recall)
@@ -115,8 +142,9 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
         found = []
         for members in rows["members"]:
             ids, tokens = np.array([m["set_id"] for m in members]), _tokens([m["tokens"] for m in members])
-            i, j = np.nonzero(np.triu((tokens[:, None] == tokens[None]).sum(2) >= least, 1))
-            found += zip(np.minimum(ids[i], ids[j]).tolist(), np.maximum(ids[i], ids[j]).tolist())
+            alike = (tokens[:, None] == tokens[None]).sum(2)
+            np.fill_diagonal(alike, 0)
+            found += [sorted((int(ids[i]), int(ids[j]))) for i, j in strongest_links(np.where(alike >= least, alike, 0))]
         return {"a": [a for a, _ in found], "b": [b for _, b in found]}
 
     leaves = met.where(F.col("size") <= SMALL).groupBy("walk").agg(F.min_by("key", "depth").alias("key"), F.first("set_id").alias("set_id"))
