@@ -16,19 +16,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per blank-separated word, with A-Z lower-cased."""
-    data = np.frombuffer((text or "").encode().lower(), np.uint8)
+def batch_word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the blank-separated words of all texts, A-Z lower-cased, and where each text's words end."""
+    parts = [(t or "").encode().lower() for t in texts]
+    data = np.frombuffer(b" ".join(parts), np.uint8)
     inside = np.concatenate([[False], ~_IS_SPACE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    last = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in parts]))
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), last
     sizes = ends - starts
     offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     powers = np.multiply.accumulate(np.full(sizes.max(), _BASE, np.uint64))
     letters = _TABLE[data[inside[1:-1]]] * powers[offsets]
-    return mix(np.add.reduceat(letters, np.cumsum(sizes) - sizes))
+    return mix(np.add.reduceat(letters, np.cumsum(sizes) - sizes)), last
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per blank-separated word, with A-Z lower-cased."""
+    return batch_word_hashes([text])[0]
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -14,15 +14,15 @@ word counts, so that every count, however small, enters the scores exactly.
 
 from __future__ import annotations
 
+import math
 import zlib
-from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm.corpus import map_rows, read_corpus_table
-from coursepulse.llm.hashing import mix, word_hashes
+from coursepulse.llm.hashing import batch_word_hashes, mix
 from coursepulse.session import materialize
 
 END = mix(np.array([1], np.uint64))
@@ -34,95 +34,100 @@ def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(("" if doc_id is None else str(doc_id)).encode()) % FOLDS == HELD_OUT
 
 
-def tokens(text: str | None) -> np.ndarray:
-    """Hashes of the text's words and of one end."""
-    return np.concatenate([word_hashes(text), END])
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, one end after each, and where each text ends."""
+    words, last = batch_word_hashes(texts)
+    return np.insert(words, last, END[0]), last + np.arange(1, len(last) + 1)
 
 
-def _counted(values: list[np.ndarray]) -> dict:
-    names, n = np.unique(np.concatenate(values or [np.zeros(0, np.int64)]), return_counts=True)
+def _training_tokens(rows: dict) -> np.ndarray:
+    return tokens([t for d, t in zip(rows["doc_id"], rows["text"]) if not held_out(d)])[0]
+
+
+def _place(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions of ``wanted`` in sorted ``names``, -1 for those not among them."""
+    if not len(names):
+        return np.full(len(wanted), -1)
+    place = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+    return np.where(names[place] == wanted, place, -1)
+
+
+def _counted(values: np.ndarray) -> dict:
+    names, n = np.unique(values, return_counts=True)
     return {"name": names.view(np.int64), "n": n}
 
 
-@dataclass
 class BackoffAutomaton:
-    """States are kept n-grams, 0 the empty one; words are numbered from 0 in the order of ``words``.
+    """States are kept n-grams: 0 the empty one, then the words by number, then longer ones.
 
-    ``arcs`` maps state * len(words) + word to (log10 probability, next state).
+    ``arcs`` maps state * len(words) + word to (log10 probability, next state); every word also
+    has an arc from the empty state, with its probability in ``base``.
     """
 
-    words: np.ndarray
-    base: np.ndarray
-    counts: np.ndarray
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    fail: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-
-    def __post_init__(self) -> None:
-        """Every kept word is a state, reached from the empty one."""
-        self.totals = [0, *self.counts.tolist()]
-        for word, weight in enumerate(self.base.tolist()):
-            self.arcs[word] = (weight, word + 1)
-        self.fail += [0] * len(self.words)
-        self.backoff += [0.0] * len(self.words)
+    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+        self.words, self.base = words, np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
+        self.weights = self.base.tolist()
+        self.totals = [total, *counts.tolist()]
+        self.fail, self.backoff = [0] * len(self.totals), [0.0] * len(self.totals)
+        self.arcs: dict[int, tuple[float, int]] = {}
+        self.grams: list[tuple[np.ndarray, int]] = []
 
     def number(self, found: np.ndarray) -> np.ndarray:
         """Word numbers of hashes, -1 for words without a state."""
-        if not len(self.words):
-            return np.full(len(found), -1)
-        place = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[place] == found, place, -1)
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """Log10 probability of ``word`` after ``state``, and the state it leads to; -1 leaves out the word's own."""
-        total, key = 0.0, state * len(self.words) + word
-        while word < 0 and state or word >= 0 and key not in self.arcs:
-            total += self.backoff[state]
-            state = self.fail[state]
-            key = state * len(self.words) + word
-        if word < 0:
-            return total, 0
-        weight, state = self.arcs[key]
-        return total + weight, state
-
-    def score(self, numbers: list[int]) -> float:
-        total, state = 0.0, 0
-        for word in numbers:
-            weight, state = self.step(state, word)
-            total += weight
-        return total
-
-    def states(self, numbers: list[int]) -> list[int]:
-        """The state before each word."""
-        found, state = [], 0
-        for word in numbers:
-            found.append(state)
-            state = self.step(state, word)[1]
+        return _place(self.words, found)
+
+    def states(self, numbers: np.ndarray, length: int) -> np.ndarray:
+        """At each word, the state of the n-gram of this length that ends there, or -1."""
+        found = np.where(numbers >= 0, numbers + 1, -1)
+        for keys, first in self.grams[: length - 1]:
+            before = np.append(-1, found[:-1])[: len(found)]
+            place = _place(keys, np.where((before > 0) & (numbers >= 0), before * len(self.words) + numbers, -1))
+            found = np.where(place >= 0, place + first, -1)
         return found
 
-    def extend(self, grams: list[tuple[int, int]]) -> None:
-        """Add arcs for counted (state * len(words) + word, n), and weigh the failure arcs of their states."""
-        size, added, spent = len(self.words), [], {}
-        for key, n in sorted(grams):
-            state, word = divmod(key, size)
-            lower, suffix = self.step(self.fail[state], word)
+    def walk(self, numbers: list[int], state: int = 0) -> tuple[float, int]:
+        """Log10 probability of words read from ``state``, and the state after them; -1 leaves out the word's own."""
+        arc_of, fail, backoff, weights, size = self.arcs.get, self.fail, self.backoff, self.weights, len(self.words)
+        total = 0.0
+        for word in numbers:
+            while state:
+                arc = arc_of(state * size + word) if word >= 0 else None
+                if arc:
+                    total += arc[0]
+                    state = arc[1]
+                    break
+                total += backoff[state]
+                state = fail[state]
+            else:
+                if word >= 0:
+                    total += weights[word]
+                    state = word + 1
+        return total, state
+
+    def extend(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add counted n-grams, by sorted state * len(words) + word, and weigh the failure arcs of their states."""
+        first, added, spent = len(self.fail), [], {}
+        for key, n in zip(keys.tolist(), counts.tolist()):
+            state, word = divmod(key, len(self.words))
+            lower, suffix = self.walk([word], self.fail[state])
             share = (n - DISCOUNT) / self.totals[state]
             kept, below = spent.get(state, (0.0, 0.0))
             spent[state] = (kept + share, below + 10**lower)
             added.append((key, share, suffix, n))
         for key, share, suffix, n in added:
-            self.arcs[key] = (float(np.log10(share)), len(self.fail))
+            self.arcs[key] = (math.log10(share), len(self.fail))
             self.fail.append(suffix)
             self.backoff.append(0.0)
             self.totals.append(n)
         for state, (kept, below) in spent.items():
-            self.backoff[state] = float(np.log10(max(1 - kept, 1e-9) / max(1 - below, 1e-9)))
+            self.backoff[state] = math.log10(max(1 - kept, 1e-9) / max(1 - below, 1e-9))
+        self.grams.append((keys, first))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(name, n): hash and count of each token in the training documents."""
     def count(rows: dict) -> dict:
-        return _counted([tokens(t) for d, t in zip(rows["doc_id"], rows["text"]) if not held_out(d)])
+        return _counted(_training_tokens(rows))
 
     return map_rows(docs.select("doc_id", "text"), count, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
 
@@ -135,35 +140,29 @@ def train(docs: DataFrame, counts: DataFrame, order: int, word_share: float, gra
     """
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
     often = counts.where(F.col("n") >= word_share * total).toPandas()
-    words, n = often["name"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
-    place = np.argsort(words)
-    words, n = words[place], n[place]
-    model = BackoffAutomaton(words, np.log10((n + 0.5) / (total + 0.5 * (distinct + 1))), n)
-    common = n >= 10 * gram_share * total
-    end = model.number(END)[0]
+    names, n = often["name"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
+    order_of = np.argsort(names)
+    model = BackoffAutomaton(names[order_of], n[order_of], total, distinct)
+    usual = n[order_of] >= 10 * gram_share * total
     for length in range(2, order + 1):
-        shared = docs.sparkSession.sparkContext.broadcast((model, common))
-        first = 1 if length == 2 else len(model.fail) - added
-
-        def count(rows: dict, shared=shared, first=first) -> dict:
-            (automaton, usual), found = shared.value, []
-            for d, t in zip(rows["doc_id"], rows["text"]):
-                if not held_out(d):
-                    numbers = automaton.number(tokens(t))
-                    # While words alone have states, the state before a word is the word before it.
-                    before = np.array(automaton.states(numbers.tolist())) if first > 1 else np.append(0, numbers[:-1] + 1)
-                    kept = (before >= first) & (numbers >= 0) & usual[numbers]
-                    if first == 1:
-                        kept &= usual[before - 1]
-                    found.append(before[kept] * len(usual) + numbers[kept])
-            return _counted(found)
+        shared = docs.sparkSession.sparkContext.broadcast((model, usual))
+
+        def count(rows: dict, shared=shared, length=length) -> dict:
+            automaton, common = shared.value
+            found = _training_tokens(rows)
+            numbers = automaton.number(found)
+            numbers = np.where(np.append(common, False)[numbers], numbers, -1)
+            before = automaton.states(numbers, length - 1)
+            before[found == END] = -1  # the next text starts afresh
+            before = np.append(-1, before[:-1])[: len(found)]
+            kept = (before > 0) & (numbers >= 0)
+            return _counted(before[kept] * len(common) + numbers[kept])
 
         grams = map_rows(docs.select("doc_id", "text"), count, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
-        kept = [(r.name, r.n) for r in grams.where((F.col("n") >= gram_share * total) & (F.col("n") > 1)).select(F.col("name"), "n").toPandas().itertuples(index=False)]
-        model.extend(kept)
-        added = len(kept)
-        if not kept:
+        kept = grams.where((F.col("n") >= gram_share * total) & (F.col("n") > 1)).orderBy("name").toPandas()
+        if kept.empty:
             break
+        model.extend(kept["name"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
     return model, total, distinct
 
 
@@ -180,17 +179,19 @@ def score_documents(docs: DataFrame, order: int = 3, word_share: float = 1e-6, g
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(rows: dict) -> dict:
-        out: dict = {k: [] for k in ("n_tokens", "n_known", "base_score", "score", "rare")}
-        for text in rows["text"]:
-            found = tokens(text)
-            numbers = shared.value.number(found)
-            known = numbers[numbers >= 0]
-            out["n_tokens"].append(len(found))
-            out["n_known"].append(len(known))
-            out["base_score"].append(float(shared.value.base[known].sum()))
-            out["score"].append(shared.value.score(numbers.tolist()))
-            out["rare"].append(found[numbers < 0].view(np.int64))
-        return {"doc_id": rows["doc_id"], "held_out": [held_out(d) for d in rows["doc_id"]], **out}
+        model = shared.value
+        found, last = tokens(rows["text"])
+        numbers = model.number(found)
+        known = numbers >= 0
+        base = np.where(known, np.append(model.base, 0.0)[numbers], 0.0)
+        seen, parts = np.append(0, np.cumsum(known)), list(zip(np.append(0, last[:-1]).tolist(), last.tolist()))
+        return {
+            "doc_id": rows["doc_id"], "held_out": [held_out(d) for d in rows["doc_id"]],
+            "n_tokens": [b - a for a, b in parts], "n_known": [seen[b] - seen[a] for a, b in parts],
+            "base_score": [float(base[a:b].sum()) for a, b in parts],
+            "score": [model.walk(numbers[a:b].tolist())[0] for a, b in parts],
+            "rare": [found[a:b][~known[a:b]].view(np.int64) for a, b in parts],
+        }
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
     scored = map_rows(docs.select("doc_id", "text"), scan, schema).withColumn("row", F.monotonically_increasing_id())

@@ -47,8 +47,8 @@ def test_probabilities_after_each_state_sum_to_one(spark):
     assert len(model.fail) > len(model.words) + 50
     unseen = 0.5 / (total + 0.5 * (distinct + 1))
     for state in range(0, len(model.fail), 7):
-        known = sum(10 ** model.step(state, w)[0] for w in range(len(model.words)))
-        assert math.isclose(known + unseen * 10 ** model.step(state, -1)[0], 1, abs_tol=1e-6)
+        known = sum(10 ** model.walk([w], state)[0] for w in range(len(model.words)))
+        assert math.isclose(known + unseen * 10 ** model.walk([-1], state)[0], 1, abs_tol=1e-6)
 
 
 def test_empty_table(spark):
