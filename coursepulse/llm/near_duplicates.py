@@ -8,8 +8,10 @@ members is compared with one pivot.  Groups of near copies, which no path can sp
 are so held together by links to pivots, and their size never enters as a square.
 Runs repeat with other tokens until the target recall is met.
 
-Documents with equal sets are represented by one of them from the start.  All pairs
-found are verified on the whole sets before they count.
+Documents with equal sets are represented by one of them from the start.  Members of a
+bucket that look alike on their tokens are compared on their whole sets, inside the
+bucket: it reports a count of links for each member and a spanning forest of them,
+so no list of all pairs is ever written.
 """
 
 from __future__ import annotations
@@ -32,8 +34,6 @@ TOKENS = 64
 DEPTHS = (1, 2, 4, 8, 16)
 #: Largest bucket compared by brute force.
 SMALL = 256
-#: Links that a bucket of near copies keeps across any division of it.
-FORESTS = 2
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -87,33 +87,56 @@ def _tokens(column: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint32).reshape(-1, TOKENS)
 
 
-def strongest_links(alike: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs with a positive score in a symmetric matrix: all of them, or ``FORESTS`` spanning forests of the best.
-
-    A bucket of near copies is so joined by a number of links in proportion to its size,
-    with a second way wherever one link fails its exact check.
+def _first_met(leaves: list[list[int]], key: int) -> np.ndarray:
+    """Whether two members of bucket ``key`` share no small bucket with a lesser key, as a matrix."""
+    owner = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
+    names = np.concatenate([np.array(x, np.int64) for x in leaves])
+    before = names < key
+    found, place = np.unique(names[before], return_inverse=True)
+    holds = np.zeros((len(leaves), len(found)), np.float32)
+    holds[owner[before], place] = 1
+    met = holds @ holds.T == 0
+    np.fill_diagonal(met, False)
+    return met
+
+
+def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of values that each two of the sets share, as a matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    values, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    column, kept = np.cumsum(shared) - 1, shared[place]
+    owner, column = owner[kept], column[place[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(shared.sum()), 4096):
+        low, high = np.searchsorted(column, [start, start + 4096])
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        total += (holds @ holds.T).astype(np.int64)
+    return total
+
+
+def spanning_links(linked: np.ndarray) -> list[list[int]]:
+    """For each member of a symmetric matrix of links, the members found from it in a search of its component."""
+    found, unseen = [[] for _ in linked], np.ones(len(linked), bool)
+    for start in range(len(linked)):
+        waiting = [start] if unseen[start] else []
+        unseen[start] = False
+        while waiting:
+            member = waiting.pop()
+            found[member] = np.flatnonzero(linked[member] & unseen).tolist()
+            unseen[found[member]] = False
+            waiting += found[member]
+    return found
+
+
+def _candidates(sets: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """What looks similar on its tokens: (key, set_id, leaves) of members of small buckets, and (a, b) of pivots and others.
+
+    ``leaves`` lists the keys of all small buckets that the set is in.
     """
-    size = len(alike)
-    if np.count_nonzero(alike) <= 2 * FORESTS * (size - 1):
-        return list(zip(*np.nonzero(np.triu(alike))))
-    left, links = alike.copy(), []
-    for _ in range(FORESTS):
-        best, near, outside = left[0].copy(), np.zeros(size, int), np.ones(size, bool)
-        outside[0] = False
-        for _ in range(size - 1):
-            new = int(np.where(outside, best, -1).argmax())
-            if best[new]:
-                links.append((int(near[new]), new))
-            outside[new] = False
-            closer = left[new] > best
-            best, near = np.where(closer, left[new], best), np.where(closer, new, near)
-        for i, j in links:
-            left[i, j] = left[j, i] = 0
-    return links
-
-
-def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Distinct (a, b) of set ids that meet in a bucket and look similar on their tokens."""
     runs = runs_needed(threshold, recall)
     least = (threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)) * TOKENS
 
@@ -126,9 +149,11 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     first = F.min(F.struct(F.xxhash64("set_id", "key").alias("rank"), "set_id"))
     buckets = steps.groupBy("key").agg(F.count(F.lit(1)).alias("size"), first["set_id"].alias("pivot")).where("size > 1")
     met = materialize(steps.join(buckets, "key"), "buckets")
-    to_pivot = met.where((F.col("size") > SMALL) & (F.col("set_id") != F.col("pivot"))).select("set_id", "pivot").distinct()
     own, other = sets.select("set_id", "tokens"), sets.select(F.col("set_id").alias("pivot"), F.col("tokens").alias("pivot_tokens"))
 
+    leaf = met.where(F.col("size") <= SMALL).groupBy("walk").agg(F.min_by("key", "depth").alias("key"), F.first("set_id").alias("set_id"))
+    leaves = materialize(leaf.groupBy("set_id").agg(F.collect_list("key").alias("leaves")), "leaves")
+
     def alike(rows: dict) -> dict:
         if not rows["set_id"]:
             return {"a": [], "b": []}
@@ -136,40 +161,75 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
         pairs = np.sort(np.stack([rows["set_id"], rows["pivot"]], 1)[close], 1)
         return {"a": pairs[:, 0], "b": pairs[:, 1]}
 
-    starred = map_rows(to_pivot.join(own, "set_id").join(other, "pivot"), alike, "a bigint, b bigint")
+    to_pivot = met.where((F.col("size") > SMALL) & (F.col("set_id") != F.col("pivot"))).select("set_id", "pivot").distinct()
+    starred = map_rows(to_pivot.join(own, "set_id").join(other, "pivot"), alike, "a bigint, b bigint").distinct()
+    for side in ("a", "b"):
+        starred = starred.join(leaves.toDF(side, f"leaves_{side}"), side, "left")
+    starred = starred.select("a", "b", F.coalesce(F.arrays_overlap("leaves_a", "leaves_b"), F.lit(False)).alias("met"))
 
     def compare(rows: dict) -> dict:
-        found = []
-        for members in rows["members"]:
-            ids, tokens = np.array([m["set_id"] for m in members]), _tokens([m["tokens"] for m in members])
-            alike = (tokens[:, None] == tokens[None]).sum(2)
-            np.fill_diagonal(alike, 0)
-            found += [sorted((int(ids[i]), int(ids[j]))) for i, j in strongest_links(np.where(alike >= least, alike, 0))]
-        return {"a": [a for a, _ in found], "b": [b for _, b in found]}
+        found = {"key": [], "set_id": [], "leaves": []}
+        for key, members in zip(rows["key"], rows["members"]):
+            tokens = _tokens([m["tokens"] for m in members])
+            close = (tokens[:, None] == tokens[None]).sum(2) >= least
+            if np.count_nonzero(close) > len(members):
+                for i in np.flatnonzero((close & _first_met([m["leaves"] for m in members], key)).any(1)):
+                    found["key"].append(key)
+                    found["set_id"].append(members[i]["set_id"])
+                    found["leaves"].append(members[i]["leaves"])
+        return found
+
+    placed = leaves.join(own, "set_id").select(F.explode("leaves").alias("key"), F.struct("set_id", "tokens", "leaves").alias("member"))
+    members = placed.groupBy("key").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
+    return map_rows(members, compare, "key bigint, set_id bigint, leaves array<bigint>"), starred.where("not met").select("a", "b")
+
+
+def _window_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(set_id, hashes): the whole sets of the wanted ids, as sorted 32-bit hashes."""
+    texts = docs.select("doc_id", "text").join(sets.join(wanted.distinct(), "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
 
-    leaves = met.where(F.col("size") <= SMALL).groupBy("walk").agg(F.min_by("key", "depth").alias("key"), F.first("set_id").alias("set_id"))
-    members = leaves.join(own, "set_id").groupBy("key").agg(F.collect_list(F.struct("set_id", "tokens")).alias("members"))
-    compared = map_rows(members.where(F.size("members") > 1).select("members"), compare, "a bigint, b bigint")
-    return starred.unionByName(compared).distinct()
+    def scan(rows: dict) -> dict:
+        found = [window_set(t) for t in rows["text"]]
+        return {"set_id": [set_id(s) for s in found], "hashes": [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in found]}
 
+    return map_rows(texts, scan, "set_id bigint, hashes binary").dropDuplicates(["set_id"])
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs whose whole sets have the wanted Jaccard similarity, compared by 32-bit hashes."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = docs.select("doc_id", "text").join(sets.join(wanted, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
 
-    def scan(rows: dict) -> dict:
-        found = [window_set(t) for t in rows["text"]]
-        hashes = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in found]
-        return {"set_id": [set_id(s) for s in found], "hashes": hashes}
-
-    windows = map_rows(texts, scan, "set_id bigint, hashes array<int>")
-    hashes = materialize(windows.dropDuplicates(["set_id"]), "window-sets")
-    left, right = (hashes.select(F.col("set_id").alias(c), F.col("hashes").alias(f"of_{c}")) for c in ("a", "b"))
-    shared = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("both"), (F.size("of_a") + F.size("of_b")).alias("sizes")
-    )
-    return shared.where(F.col("both") >= threshold * (F.col("sizes") - F.col("both"))).select("a", "b")
+def _links(sets: DataFrame, docs: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """(set_id, others, near): how many other sets are similar to this one, and enough of them to join each class.
+
+    A set has a row for each place where it was compared; every similar pair counts in one of them.
+    """
+    members, starred = (materialize(x, name) for x, name in zip(_candidates(sets, threshold, recall), ("members", "pivots")))
+    wanted = members.select("set_id").unionByName(starred.select(F.explode(F.array("a", "b")).alias("set_id")))
+    hashes = materialize(_window_sets(wanted, sets, docs), "window-sets")
+
+    def verify(rows: dict) -> dict:
+        found = {"set_id": [], "others": [], "near": []}
+        for key, members in zip(rows["key"], rows["members"]):
+            ids, wholes = [m["set_id"] for m in members], [np.frombuffer(m["hashes"], np.uint32) for m in members]
+            sizes, both = np.array([len(s) for s in wholes]), common_sizes(wholes)
+            linked = (both >= threshold * (sizes[:, None] + sizes - both)) & _first_met([m["leaves"] for m in members], key)
+            found["set_id"] += ids
+            found["others"] += linked.sum(1).tolist()
+            found["near"] += [[ids[j] for j in near] for near in spanning_links(linked)]
+        return found
+
+    def verify_pairs(rows: dict) -> dict:
+        found = {"set_id": [], "others": [], "near": []}
+        for a, b, x, y in zip(rows["a"], rows["b"], rows["of_a"], rows["of_b"]):
+            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            if both >= threshold * (len(x) + len(y) - both):
+                found["set_id"] += [a, b]
+                found["others"] += [1, 1]
+                found["near"] += [[b], []]
+        return found
+
+    schema = "set_id bigint, others bigint, near array<bigint>"
+    grouped = members.join(hashes, "set_id").groupBy("key").agg(F.collect_list(F.struct("set_id", "leaves", "hashes")).alias("members"))
+    pairs = starred.join(hashes.toDF("a", "of_a"), "a").join(hashes.toDF("b", "of_b"), "b")
+    return map_rows(grouped, verify, schema).unionByName(map_rows(pairs, verify_pairs, schema))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -177,8 +237,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
 
     ``class_id`` is the least doc_id among documents joined by links of at least
     ``threshold`` similarity, directly or through others.  ``n_links`` counts the
-    document's equal copies and its verified links to different texts; inside a
-    large group of near copies these lead to pivots, not to every member.  Rows that
+    document's equal copies and the different sets that are similar to its own.  Of a
+    group with more than ``SMALL`` sets that no path splits, only pivots are counted.  Rows that
     share a doc_id count as one document with the text that sorts first by its
     windows.  Texts without words, null ones included, stand alone.
     """
@@ -189,11 +249,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
             F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("tokens").alias("tokens")
         ), "sets",
     )
-    links = materialize(_verified(materialize(_candidates(sets, threshold, recall), "candidates"), sets, docs, threshold), "links")
+    links = materialize(_links(sets, docs, threshold, recall), "links")
     named = sets.select("set_id", F.col("doc_id").alias("least"))
-    edges = links.join(named.toDF("a", "src"), "a").join(named.toDF("b", "dst"), "b").select("src", "dst")
+    near = links.select(F.col("set_id").alias("a"), F.explode("near").alias("b")).distinct()
+    edges = near.join(named.toDF("a", "src"), "a").join(named.toDF("b", "dst"), "b").select("src", "dst")
     classes = connected_components(named.select("least"), edges, "least")
-    degree = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("others"))
+    degree = links.groupBy("set_id").agg(F.sum("others").alias("others"))
     about = sets.select("set_id", F.col("doc_id").alias("least"), "copies").join(classes, "least").join(degree, "set_id", "left")
     return every.select("doc_id", "set_id").join(about, "set_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id"),

@@ -1,6 +1,7 @@
 """Near duplicates against a comparison of all pairs, with copies, edits and a large group."""
 
 import random
+from collections import Counter
 
 from coursepulse.llm.near_duplicates import near_duplicate_classes
 
@@ -27,6 +28,13 @@ def classes_by_all_pairs(rows, threshold):
     return {d: find(d) for d, _ in rows}
 
 
+def links_by_all_pairs(rows, threshold):
+    """For each document, its equal copies and the different sets similar to its own."""
+    copies = Counter(frozenset(windows(t)) for _, t in rows)
+    others = {x: sum(x != y and len(x & y) >= threshold * len(x | y) for y in copies) for x in copies if x}
+    return {d: copies[x] - 1 + others[x] if x else 0 for d, x in ((d, frozenset(windows(t))) for d, t in rows)}
+
+
 def edited(rng, words, share):
     return [f"x{rng.random()}" if rng.random() < share else w for w in words]
 
@@ -47,8 +55,9 @@ def test_equal_to_all_pairs(spark):
     found = {r.doc_id: r for r in near_duplicate_classes(docs).collect()}
     expected = classes_by_all_pairs(rows, 0.8)
     assert {d: r.class_id for d, r in found.items()} == expected
-    alone = {d for d, c in expected.items() if list(expected.values()).count(c) == 1}
-    assert all((found[d].n_links == 0) == (d in alone) for d in expected)
+    links = links_by_all_pairs(rows, 0.8)
+    assert all(found[d].n_links <= n for d, n in links.items())
+    assert sum(r.n_links for r in found.values()) >= 0.995 * sum(links.values())
 
 
 def test_repeated_rows_and_empty_table(spark):
