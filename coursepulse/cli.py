@@ -14,6 +14,9 @@ arguments:
   replaces those already archived; other days are left as they are.
 * ``subtitle_search_index --tables DIR --output DIR``: partitioned by initial letter.
 * ``ingest_app_logs --logs-csv GLOB --output DIR --quarantine DIR``
+* ``logs_by_sql --tables DIR --sql TEXT --output DIR``: SQL over the log lines, named ``logging_table``.
+* ``course_keywords``, ``boring_word_hits`` and ``interesting_word_count`` take ``--words FILE``: a word
+  list with one entry per line instead of the table ``boring_words``.
 * ``view_reference_check --tables DIR --output DIR --quarantine DIR``
 """
 
@@ -25,12 +28,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from coursepulse.plans import activity, approx, catalog, courses, exports, graph, learners, logs, ml, skew, text, visits
+from coursepulse.plans import activity, approx, catalog, courses, exports, graph, journeys, learners, logs, ml, skew, text, visits
 from coursepulse.session import build_session
-from coursepulse.sources.files import output_mode
+from coursepulse.sources.files import output_mode, read_word_list
 from coursepulse.sources.tables import Tables
 
-REPORT_MODULES = [activity, approx, catalog, courses, exports, graph, learners, logs, ml, skew, text, visits]
+REPORT_MODULES = [activity, approx, catalog, courses, exports, graph, journeys, learners, logs, ml, skew, text, visits]
 
 
 def _reports() -> dict:
@@ -52,6 +55,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--quarantine", help="folder for rejected rows")
     parser.add_argument("--pattern", help="glob of raw export files")
     parser.add_argument("--logs-csv", help="glob of CSV log files with a header")
+    parser.add_argument("--sql", help="SQL text over the log lines, for logs_by_sql")
+    parser.add_argument("--words", help="text file of boring words, one per line")
     parser.add_argument("--master", default=None, help="Spark master; omit when launched by spark-submit")
     parser.add_argument("--replace", action="store_true", help="replace existing output instead of failing")
     args = parser.parse_args(argv)
@@ -67,6 +72,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         logs.write_log_records(logs.read_log_files(spark, args.logs_csv), args.output, args.quarantine, args.replace)
     elif job == "monthly_log_report" and args.logs_csv:
         logs.month_report(logs.read_log_files(spark, args.logs_csv)).write.mode(mode).parquet(args.output)
+    elif job == "logs_by_sql" and args.sql:
+        logs.logs_by_sql(spark, args.tables, args.sql).write.mode(mode).parquet(args.output)
+    elif job in text.WORD_LIST_JOBS and args.words:
+        lines, listed = Tables(spark, args.tables).subtitle_lines, read_word_list(spark, args.words)
+        text.WORD_LIST_JOBS[job](lines, listed).write.mode(mode).parquet(args.output)
     elif job == "publish_course_ranking_files":
         t = Tables(spark, args.tables)
         exports.publish_ranking(courses.rank_courses(t.chapter_views, t.chapters, t.courses), args.output, args.replace)

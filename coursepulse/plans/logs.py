@@ -9,14 +9,12 @@ dominant level or host only adds map-side work.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import normalize_level, trim_space, words
 from coursepulse.functions.time import (
-    MONTH_NAMES,
+    LOG_TIME_PATTERN,
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     month_name,
@@ -66,27 +64,36 @@ def month_report(logs: DataFrame) -> DataFrame:
     )
 
 
-# The same report written in SQL over a named view of the parsed lines; {view}
-# is replaced by the view name and {months} by the English month names.  The
-# index is range-checked because element_at with a computed null index does not
-# reliably return null.
-MONTH_REPORT_VIEW_QUERY = """
-SELECT level, CASE WHEN month_num BETWEEN 1 AND 12 THEN element_at(array({months}), month_num) END AS month, total
-FROM (
-  SELECT level, month(date_from_unix_date(CAST(floor(unix_micros(logged_at) / 86400000000) AS INT))) AS month_num,
-         count(1) AS total
-  FROM {view}
-  GROUP BY 1, 2)
-ORDER BY month_num ASC NULLS FIRST, level ASC NULLS FIRST
+#: The name under which SQL text sees the log lines.
+LOG_VIEW = "logging_table"
+
+# Log lines per level and English month name, as SQL text over the raw lines.
+MONTHLY_LOG_TEXT = rf"""
+WITH trimmed AS (SELECT level, regexp_replace(datetime, r'^\s+|\s+$', '') AS written FROM {LOG_VIEW}),
+fields AS (SELECT level, CASE WHEN written RLIKE r'{LOG_TIME_PATTERN}' THEN split(written, '[-: .]') END AS f FROM trimmed),
+months AS (
+  SELECT level, month(CASE
+    WHEN coalesce(CAST(get(f, 3) AS INT), 0) <= 23 AND coalesce(CAST(get(f, 4) AS INT), 0) <= 59
+     AND coalesce(CAST(get(f, 5) AS INT), 0) <= 59
+    THEN try_to_date(concat_ws('-', get(f, 0), lpad(get(f, 1), 2, '0'), lpad(get(f, 2), 2, '0')), 'yyyy-MM-dd') END) AS number
+  FROM fields),
+counts AS (SELECT level, number, count(*) AS total FROM months GROUP BY level, number)
+SELECT level, date_format(make_date(2000, number, 1), 'MMMM') AS month, total
+FROM counts ORDER BY number NULLS FIRST, level NULLS FIRST
 """
 
 
-def month_report_sql(logs: DataFrame) -> DataFrame:
-    """``month_report`` expressed in Spark SQL over a session view of the parsed log lines."""
-    view = f"log_lines_{uuid.uuid4().hex[:12]}"
-    with_log_time(logs).createOrReplaceTempView(view)
-    months = ", ".join(f"'{m}'" for m in MONTH_NAMES)
-    return logs.sparkSession.sql(MONTH_REPORT_VIEW_QUERY.format(view=view, months=months))
+def query_logs(logs: DataFrame, text: str = MONTHLY_LOG_TEXT) -> DataFrame:
+    """The rows that the SQL ``text`` asks for; it sees the log lines as the view ``logging_table``.
+
+    The view exists only while the text is analysed.  A view of that name that the
+    session already has is an error, not replaced.
+    """
+    logs.createTempView(LOG_VIEW)
+    try:
+        return logs.sparkSession.sql(text)
+    finally:
+        logs.sparkSession.catalog.dropTempView(LOG_VIEW)
 
 
 def level_counts(logs: DataFrame) -> DataFrame:
@@ -207,6 +214,10 @@ def monthly_log_report(spark: SparkSession, tables: str) -> DataFrame:
     return month_report(Tables(spark, tables).app_logs)
 
 
+def logs_by_sql(spark: SparkSession, tables: str, text: str = MONTHLY_LOG_TEXT) -> DataFrame:
+    return query_logs(Tables(spark, tables).app_logs, text)
+
+
 def log_level_counts(spark: SparkSession, tables: str) -> DataFrame:
     return level_counts(Tables(spark, tables).app_logs)
 

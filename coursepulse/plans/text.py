@@ -139,6 +139,14 @@ def interesting_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return split_by_list(count_words(t.subtitle_lines), t.boring_words)[1]
 
 
+#: Jobs over (subtitle lines, word list).
+WORD_LIST_JOBS = {
+    "course_keywords": keywords,
+    "boring_word_hits": lambda lines, listed: split_by_list(count_words(lines), listed)[0],
+    "interesting_word_count": lambda lines, listed: split_by_list(count_words(lines), listed)[1],
+}
+
+
 def load_boring_words(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_entries(Tables(spark, tables).boring_words)
 

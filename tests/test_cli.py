@@ -62,3 +62,14 @@ def test_view_check_job_splits_rows(spark, tables, tmp_folder, capsys):
     assert valid + quarantined.count() == total
     assert quarantined.where("reason IS NULL").count() == 0
     assert f"valid\t{valid}" in capsys.readouterr().out
+
+
+def test_sql_text_over_the_logs(spark, tables, tmp_folder):
+    main(["logs_by_sql", "--tables", tables, "--sql", "SELECT count(*) AS n FROM logging_table", "--output", f"{tmp_folder}/n"], spark)
+    assert spark.read.parquet(f"{tmp_folder}/n").first()["n"] == spark.read.parquet(os.path.join(tables, "app_logs.parquet")).count()
+
+
+def test_word_list_from_a_file(spark, tables, tmp_folder):
+    _write(f"{tmp_folder}/words.txt", "the\nand\nthe\n")
+    main(["boring_word_hits", "--tables", tables, "--words", f"{tmp_folder}/words.txt", "--output", f"{tmp_folder}/hits"], spark)
+    assert {r.word for r in spark.read.parquet(f"{tmp_folder}/hits").collect()} == {"the", "and"}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.text import normalize_level, normalize_title, word_ngrams, words
 from coursepulse.functions.time import parse_log_time, utc_date, utc_hour, utc_month
-from coursepulse.plans.logs import month_report, month_report_sql
+from coursepulse.plans.logs import month_report, query_logs
 
 LOG_TIMES = [
     ("2016-10-01 08:00:00", dt.datetime(2016, 10, 1, 8, 0, 0)),
@@ -83,4 +83,12 @@ def test_sql_month_report_equals_dataframe_version(spark, tables):
     from coursepulse.sources.tables import read_table
 
     logs = read_table(spark, tables, "app_logs")
-    assert [tuple(r) for r in month_report_sql(logs).collect()] == [tuple(r) for r in month_report(logs).collect()]
+    assert [tuple(r) for r in query_logs(logs).collect()] == [tuple(r) for r in month_report(logs).collect()]
+    assert not spark.catalog.tableExists("logging_table")
+
+
+def test_sql_month_report_on_odd_times(spark):
+    # Times made up for the test: padded, unpadded, without a clock, and several that do not exist.
+    times = [" 2017-2-3 1:02:03.5 ", "2017-02-30", "2017-11-05", "2017-01-01 24:00:00", "2017-01-01 10:60:00", "0000-01-01", "2017-13-01", "", None]
+    logs = spark.createDataFrame([("INFO", t) for t in times], "level string, datetime string")
+    assert [tuple(r) for r in query_logs(logs).collect()] == [tuple(r) for r in month_report(logs).collect()]
