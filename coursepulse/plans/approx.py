@@ -42,12 +42,14 @@ def sample_per_course(views: DataFrame, chapters: DataFrame, fraction: float = 0
     """Keep each (view, course) independently with probability ``fraction``.
 
     The draw is a hash of the row, its course and the seed, so it is the same on
-    every run and task retry, and independent of partitioning.
+    every run and task retry, and independent of partitioning.  Copies of a row draw
+    alike, so they are collapsed after the draw, when few are left.
     """
-    v = attributed_views(views, chapters)
+    v = views.join(course_links(chapters), "chapter_id")
     h = F.xxhash64(*[F.col(c) for c in ["course_id", *views.columns]], F.lit(seed))
     u = F.pmod(h, F.lit(HASH_SPACE)) / F.lit(float(HASH_SPACE))
-    return v.where(u < fraction).select("course_id", "user_id", "chapter_id", "viewed_at", "seconds_watched", "device")
+    drawn = v.where(u < fraction).distinct()
+    return drawn.select("course_id", "user_id", "chapter_id", "viewed_at", "seconds_watched", "device")
 
 
 def approx_viewers_per_course(spark: SparkSession, tables: str) -> DataFrame:

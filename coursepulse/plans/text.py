@@ -152,7 +152,8 @@ def load_boring_words(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def derive_boring_words(spark: SparkSession, tables: str) -> DataFrame:
-    return words_in_every_course(course_word_counts(Tables(spark, tables).subtitle_lines))
+    counts = course_word_counts(Tables(spark, tables).subtitle_lines)
+    return words_in_every_course(materialize(counts, "course-word-counts"))
 
 
 def course_keywords(spark: SparkSession, tables: str) -> DataFrame:
