@@ -1,7 +1,7 @@
 """Cheap estimates for dashboards: distinct viewers, watch-time quantiles, stratified samples.
 
 All three are single aggregations (or a filter) with bounded per-group state:
-HyperLogLog++ sketches for distinct counts, quantile summaries for
+HyperLogLog sketches for distinct counts, quantile summaries for
 percentiles, and a per-row hash test for sampling.
 """
 
@@ -14,18 +14,18 @@ from coursepulse.functions.time import utc_month
 from coursepulse.plans.activity import attributed_views, course_links
 from coursepulse.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps estimates well
-# inside a 5% error.
-DISTINCT_RSD = 0.01
+# Log2 of the buckets of the distinct-count sketch: 13 gives a standard error of about 1%,
+# well inside 5%.  Sketches of small groups stay small and nearly exact.
+SKETCH_BITS = 13
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 HASH_SPACE = 1 << 53
 
 
-def viewers_estimate(views: DataFrame, chapters: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def viewers_estimate(views: DataFrame, chapters: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     v = views.where(F.col("user_id").isNotNull()).select("user_id", "chapter_id", utc_month("viewed_at").alias("month"))
     return v.join(course_links(chapters), "chapter_id").groupBy("course_id", "month").agg(
-        F.approx_count_distinct("user_id", rsd).alias("viewers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).alias("viewers_estimate")
     )
 
 
