@@ -33,22 +33,14 @@ def salted_count(df: DataFrame, key: str, salts: int = 6, name: str = "n") -> Da
     return partial.groupBy(key).agg(F.sum("_n").cast("bigint").alias(name))
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, support: float | None = None) -> DataFrame:
-    """(key, n) for non-null keys holding more than ``min_share`` of all rows.
+def heavy_hitters(df: DataFrame, key: str, min_share: float, tracked: int = 20_000) -> DataFrame:
+    """(key, n) for non-null keys estimated to hold more than ``min_share`` of all rows, in one pass.
 
-    A frequent-items summary (bounded by ``1 / support`` candidates, built as a
-    partial aggregate) proposes a superset of the keys above ``support``; only
-    those candidates are then counted, through a broadcast semi join whose size
-    is bounded by the summary, so no per-key count of the whole table is built.
+    A frequent-items sketch keeps at most ``tracked`` keys, whatever their number, and never
+    estimates a key below its true count, so none above the share is missed.  Estimates
+    are exact as long as all keys fit.
     """
-    support = support if support is not None else min_share / 2
-    total = df.agg(F.count(F.lit(1))).scalar()
-    candidates = df.stat.freqItems([key], support).select(F.explode(f"{key}_freqItems").alias(key))
-    counted = (
-        df.where(F.col(key).isNotNull())
-        .select(key)
-        .join(F.broadcast(candidates.distinct()), key, "left_semi")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return counted.where(F.col("n") > F.lit(min_share) * total)
+    most = min(tracked, int(1 / min_share) * 2 + 1)
+    found = df.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{key}`, {most}, {tracked})").alias("top"))
+    counted = found.select("total", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") > F.lit(min_share) * F.col("total")))
+    return counted.select(F.col("item").alias(key), F.col("count").alias("n"))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.time import utc_date, utc_month
+from coursepulse.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_date, utc_month
 from coursepulse.sources.tables import Tables
 
 GRID_FIRST_MONTH = dt.date(2015, 1, 1)
@@ -117,6 +117,41 @@ def rewatch_rates(views: DataFrame) -> DataFrame:
     return out.withColumn("rate", F.col("rewatchers") / F.col("learners"))
 
 
+def concurrent_peaks(views: DataFrame) -> DataFrame:
+    """(day, peak, peak_at): the most views running at one moment of each UTC day, and the first such moment.
+
+    Starts and ends are summed per moment and added up within each minute; a day then
+    only orders its 1,440 minutes, however many views it holds.
+    """
+    def floor(micros: Column, unit: int) -> Column:
+        return micros - F.pmod(micros, F.lit(unit))
+
+    start, end, day = F.col("start"), F.col("end"), F.col("day")
+    runs = views.where("seconds_watched > 0").distinct().select(
+        F.unix_micros("viewed_at").alias("start"),
+        (F.unix_micros("viewed_at") + F.col("seconds_watched").cast("bigint") * MICROS_PER_SECOND).alias("end"),
+    )
+    days = F.sequence(floor(start, MICROS_PER_DAY), floor(end - 1, MICROS_PER_DAY), F.lit(MICROS_PER_DAY))
+    change = F.array(
+        F.struct(F.greatest(start, day).alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step"))
+    )
+    changes = (
+        runs.select("start", "end", F.explode(days).alias("day")).select("day", F.inline(change))
+        .where(F.col("at") < day + MICROS_PER_DAY)
+        .groupBy("day", "at").agg(F.sum("step").alias("step"))
+        .withColumn("minute", floor(F.col("at"), MICROS_PER_MINUTE))
+    )
+    inside = Window.partitionBy("day", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    minutes = changes.withColumn("running", F.sum("step").over(inside)).groupBy("day", "minute").agg(
+        F.max(F.struct("running", (-F.col("at")).alias("at"))).alias("top"), F.sum("step").alias("step")
+    )
+    before = F.sum("step").over(Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    peak = minutes.select("day", F.struct((F.coalesce(before, F.lit(0)) + F.col("top.running")).alias("running"), "top.at").alias("top"))
+    return peak.groupBy("day").agg(F.max("top").alias("top")).select(
+        utc_date(F.timestamp_micros("day")).alias("day"), F.col("top.running").alias("peak"), F.timestamp_micros(-F.col("top.at")).alias("peak_at")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 # ---------------------------------------------------------------------------
@@ -151,6 +186,10 @@ def chapter_watch_completion(spark: SparkSession, tables: str) -> DataFrame:
     return watch_completion(t.chapter_views, t.chapters)
 
 
+def peak_concurrent_views(spark: SparkSession, tables: str) -> DataFrame:
+    return concurrent_peaks(Tables(spark, tables).chapter_views)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -215,3 +254,18 @@ SELECT chapter_id, count(*) AS learners, count(*) FILTER (WHERE days >= 2) AS re
        count(*) FILTER (WHERE days >= 2) / count(*) AS rate
 FROM u GROUP BY chapter_id
 """
+
+PEAK_CONCURRENT_VIEWS_SQL = """
+WITH s AS (
+  SELECT epoch_us(viewed_at) AS a, epoch_us(viewed_at) + seconds_watched::BIGINT * 1000000 AS b
+  FROM (SELECT DISTINCT * FROM chapter_views WHERE seconds_watched > 0)),
+d AS (SELECT a, b, unnest(range(a // 86400000000, (b - 1) // 86400000000 + 1)) AS day FROM s),
+e AS (
+  SELECT day, greatest(a, day * 86400000000) AS moment, 1 AS step FROM d
+  UNION ALL SELECT day, b, -1 FROM d WHERE b < (day + 1) * 86400000000),
+r AS (SELECT day, moment, sum(step) OVER (PARTITION BY day ORDER BY moment) AS running FROM e),
+p AS (SELECT day, moment, running, row_number() OVER (PARTITION BY day ORDER BY running DESC, moment) AS place FROM r)
+SELECT DATE '1970-01-01' + day::INTEGER AS day, running::BIGINT AS peak,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(moment) AS peak_at
+FROM p WHERE place = 1
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.scoring import completion_ratio
+from coursepulse.functions.time import utc_date
 from coursepulse.plans.courses import chapter_links, distinct_view_pairs
 from coursepulse.sources.tables import Tables
 
@@ -86,6 +87,31 @@ def skip_rates(views: DataFrame, chapters: DataFrame) -> DataFrame:
     )
 
 
+def start_referrers(views: DataFrame, chapters: DataFrame, site_visits: DataFrame) -> DataFrame:
+    """Per course and referrer, the learners whose latest visit before their first view came from it.
+
+    Visits are ordered within a learner's day, and the last visit of each day is carried to
+    later ones, so no task orders all visits of a busy account.
+    """
+    first = (
+        views.where("user_id IS NOT NULL").groupBy("user_id", "chapter_id").agg(F.min("viewed_at").alias("at"))
+        .join(chapter_positions(chapters), "chapter_id").groupBy("user_id", "course_id").agg(F.min("at").alias("at"))
+    )
+    visit = F.struct("started_at", "visit_id", "referrer")
+    arrivals = site_visits.where("user_id IS NOT NULL").select("user_id", F.col("started_at").alias("at"), visit.alias("visit"))
+    events = arrivals.unionByName(first, allowMissingColumns=True).withColumn("day", utc_date("at"))
+    so_far = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.when(F.col("course_id").isNotNull(), F.struct("course_id", "latest"))
+    days = events.withColumn("latest", F.max("visit").over(so_far)).groupBy("user_id", "day").agg(
+        F.max("visit").alias("newest"), F.collect_list(start).alias("starts")
+    )
+    earlier = F.max("newest").over(Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    credited = days.withColumn("earlier", earlier).select("earlier", F.inline("starts")).select("course_id", F.coalesce("latest", "earlier").alias("visit"))
+    return credited.groupBy("course_id", F.col("visit").isNotNull().alias("has_visit"), F.col("visit.referrer").alias("referrer")).agg(
+        F.count(F.lit(1)).alias("starts")
+    )
+
+
 def course_certificates(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return certificates(t.chapter_views, t.chapters, t.courses, t.learners)
@@ -101,6 +127,11 @@ def chapter_skip_rate(spark: SparkSession, tables: str) -> DataFrame:
     return skip_rates(t.chapter_views, t.chapters)
 
 
+def course_start_referrers(spark: SparkSession, tables: str) -> DataFrame:
+    t = Tables(spark, tables)
+    return start_referrers(t.chapter_views, t.chapters, t.site_visits)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -152,3 +183,14 @@ SELECT n.course_id, n.chapter_id, coalesce(c.viewers, 0) AS next_viewers, coales
        c.skipped / c.viewers AS skip_rate
 FROM n LEFT JOIN c USING (course_id, chapter_id)
 """
+
+COURSE_START_REFERRERS_SQL = """
+WITH s AS (
+  SELECT v.user_id, c.course_id, min(v.viewed_at) AS at FROM chapter_views v JOIN chapters c USING (chapter_id)
+  WHERE v.user_id IS NOT NULL GROUP BY ALL),
+m AS (
+  SELECT s.course_id, v.visit_id, v.referrer,
+         row_number() OVER (PARTITION BY s.user_id, s.course_id ORDER BY v.started_at DESC NULLS LAST, v.visit_id DESC) AS place
+  FROM s LEFT JOIN site_visits v ON v.user_id = s.user_id AND v.started_at <= s.at)
+SELECT course_id, visit_id IS NOT NULL AS has_visit, referrer, count(*) AS starts FROM m WHERE place = 1 GROUP BY ALL
+"""

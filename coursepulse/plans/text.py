@@ -9,7 +9,7 @@ the corpus again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import word_ngrams, words
@@ -84,6 +84,22 @@ def tfidf_top(lines: DataFrame, k: int = 20) -> DataFrame:
     return top.select("course_id", F.col("rank").cast("int").alias("rank"), "word", "weight")
 
 
+def search_lines(lines: DataFrame, search: str, results: int = 20) -> DataFrame:
+    """The ``results`` chapters in which most words of ``search`` are spoken, then most often, and where the first is."""
+    wanted = words(F.lit(search))
+    found = F.filter(words("text"), lambda w: F.array_contains(wanted, w))
+    spoken = lines.select("chapter_id", "line_no", "start_ms", found.alias("found")).where(F.size("found") > 0).distinct()
+    per_word = spoken.select("chapter_id", "start_ms", F.explode("found").alias("word")).groupBy("chapter_id", "word").agg(
+        F.count(F.lit(1)).alias("hits"), F.min("start_ms").alias("first_ms")
+    )
+    chapters = per_word.groupBy("chapter_id").agg(
+        F.count(F.lit(1)).cast("int").alias("words_found"), F.sum("hits").alias("hits"), F.min("first_ms").alias("first_ms")
+    )
+    best = [F.desc("words_found"), F.desc("hits"), F.asc("chapter_id")]
+    rank = F.row_number().over(Window.orderBy(*best)).alias("rank")
+    return chapters.orderBy(*best).limit(results).select(rank, "chapter_id", "words_found", "hits", "first_ms")
+
+
 def chapter_text_stats(lines: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per catalog chapter: distinct subtitle lines, words spoken, duration and speaking rate."""
     distinct_lines = lines.distinct()  # rows equal in (chapter_id, line_no) are copies
@@ -174,6 +190,10 @@ def subtitle_search_index(spark: SparkSession, tables: str) -> DataFrame:
     return search_index(Tables(spark, tables).subtitle_lines)
 
 
+def subtitle_search(spark: SparkSession, tables: str, search: str = "driver partition shuffle", results: int = 20) -> DataFrame:
+    return search_lines(Tables(spark, tables).subtitle_lines, search, results)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -273,3 +293,11 @@ SELECT chapter_a, chapter_b, inter / (sa.size + sb.size - inter) AS jaccard
 FROM i JOIN s sa ON sa.chapter_id = chapter_a JOIN s sb ON sb.chapter_id = chapter_b
 WHERE inter / (sa.size + sb.size - inter) >= 0.8
 """
+
+SUBTITLE_SEARCH_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (chapter_id, line_no) * FROM subtitle_lines),
+w AS (SELECT chapter_id, start_ms, unnest(regexp_extract_all(lower(text), '\pL+')) AS word FROM l)
+SELECT (row_number() OVER (ORDER BY count(DISTINCT word) DESC, count(*) DESC, chapter_id))::INTEGER AS rank, chapter_id,
+       count(DISTINCT word)::INTEGER AS words_found, count(*) AS hits, min(start_ms) AS first_ms
+FROM w WHERE word IN ('driver', 'partition', 'shuffle') GROUP BY chapter_id ORDER BY rank LIMIT 20
+"""

@@ -1,10 +1,10 @@
-"""Certificates, resume points and skipped chapters on a small course worked out by hand."""
+"""Certificates, resume points, skipped chapters and referrers on a small course worked out by hand."""
 
 from datetime import datetime
 
 import pytest
 
-from coursepulse.plans.journeys import certificates, resume_points, skip_rates
+from coursepulse.plans.journeys import certificates, resume_points, skip_rates, start_referrers
 
 
 def day(n):
@@ -40,3 +40,11 @@ def test_resume_points(views, chapters):
 def test_skip_rates(views, chapters):
     found = {tuple(r) for r in skip_rates(views, chapters).collect()}
     assert found == {(1, 10, 1, 0, 0.0), (1, 11, 3, 2, 2 / 3)}
+
+
+def test_start_referrers(spark, views, chapters):
+    # Learner 1 has two visits at the moment of the start, learner 2 one on an earlier day, learner 3 only a later one.
+    rows = [(1, 1, day(1), "ad"), (2, 1, day(1), None), (2, 1, day(1), None), (3, 2, day(1), "mail"), (4, 3, day(2), "ad"), (5, None, day(1), "ad")]
+    visits = spark.createDataFrame(rows, "visit_id long, user_id long, started_at timestamp, referrer string")
+    found = {tuple(r) for r in start_referrers(views, chapters, visits).collect()}
+    assert found == {(1, True, None, 1), (1, True, "mail", 1), (1, False, None, 1)}
