@@ -29,7 +29,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from coursepulse.plans import activity, approx, catalog, courses, exports, graph, journeys, learners, logs, ml, skew, text, visits
-from coursepulse.session import build_session
+from coursepulse.session import build_session, released_results
 from coursepulse.sources.files import output_mode, read_word_list
 from coursepulse.sources.tables import Tables
 
@@ -46,24 +46,8 @@ def _reports() -> dict:
     return found
 
 
-def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job; a given ``spark`` session is used and left running, otherwise one is built and stopped."""
-    parser = argparse.ArgumentParser(prog="coursepulse", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job")
-    parser.add_argument("--tables", help="folder of <table>.parquet files")
-    parser.add_argument("--output", help="output folder")
-    parser.add_argument("--quarantine", help="folder for rejected rows")
-    parser.add_argument("--pattern", help="glob of raw export files")
-    parser.add_argument("--logs-csv", help="glob of CSV log files with a header")
-    parser.add_argument("--sql", help="SQL text over the log lines, for logs_by_sql")
-    parser.add_argument("--words", help="text file of boring words, one per line")
-    parser.add_argument("--master", default=None, help="Spark master; omit when launched by spark-submit")
-    parser.add_argument("--replace", action="store_true", help="replace existing output instead of failing")
-    args = parser.parse_args(argv)
-
-    owned = spark is None
-    if owned:
-        spark = build_session(args.master)
+def _run(spark: SparkSession, args: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    """Run the job that ``args`` name and write its output."""
     job = args.job
     mode = output_mode(args.replace)
     if job == "ingest_view_files":
@@ -97,6 +81,28 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if job not in reports:
             parser.error(f"unknown job {job!r}; reports: {', '.join(sorted(reports))}")
         reports[job](spark, args.tables).write.mode(mode).parquet(args.output)
+
+
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job; a given ``spark`` session is used and left running, otherwise one is built and stopped."""
+    parser = argparse.ArgumentParser(prog="coursepulse", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("job")
+    parser.add_argument("--tables", help="folder of <table>.parquet files")
+    parser.add_argument("--output", help="output folder")
+    parser.add_argument("--quarantine", help="folder for rejected rows")
+    parser.add_argument("--pattern", help="glob of raw export files")
+    parser.add_argument("--logs-csv", help="glob of CSV log files with a header")
+    parser.add_argument("--sql", help="SQL text over the log lines, for logs_by_sql")
+    parser.add_argument("--words", help="text file of boring words, one per line")
+    parser.add_argument("--master", default=None, help="Spark master; omit when launched by spark-submit")
+    parser.add_argument("--replace", action="store_true", help="replace existing output instead of failing")
+    args = parser.parse_args(argv)
+
+    owned = spark is None
+    if owned:
+        spark = build_session(args.master)
+    with released_results(spark):
+        _run(spark, args, parser)
     if owned:
         spark.stop()
     return 0

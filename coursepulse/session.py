@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Folders of the tables that ``materialize`` wrote in this process and nobody released yet.
+_materialized: list[str] = []
+
 
 def build_session(
     master: str | None = None, shuffle_partitions: int | None = None, app: str = "coursepulse"
@@ -74,5 +79,22 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     only once.
     """
     path = fresh_dir(df.sparkSession, label)
+    _materialized.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def released_results(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that ``materialize`` wrote inside it.
+
+    For jobs that have written their output by then; frames that still read those
+    tables can't be used afterwards.
+    """
+    first = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > first:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_materialized.pop())
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

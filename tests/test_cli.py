@@ -6,6 +6,7 @@ import os
 from coursepulse.cli import main
 from coursepulse.plans.courses import course_ranking
 from coursepulse.plans.text import derive_boring_words
+from coursepulse.session import work_dir
 
 # Log lines made up for the test: a padded level, an unpadded time, junk and a bad date.
 LOG_CSV = (
@@ -73,3 +74,10 @@ def test_word_list_from_a_file(spark, tables, tmp_folder):
     _write(f"{tmp_folder}/words.txt", "the\nand\nthe\n")
     main(["boring_word_hits", "--tables", tables, "--words", f"{tmp_folder}/words.txt", "--output", f"{tmp_folder}/hits"], spark)
     assert {r.word for r in spark.read.parquet(f"{tmp_folder}/hits").collect()} == {"the", "and"}
+
+
+def test_finished_job_leaves_only_its_output(spark, small_tables, tmp_folder):
+    folder = work_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    main(["course_keywords", "--tables", small_tables, "--output", f"{tmp_folder}/keywords"], spark)
+    assert set(os.listdir(folder)) == before and spark.read.parquet(f"{tmp_folder}/keywords").count() > 0
