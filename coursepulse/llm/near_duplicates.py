@@ -1,17 +1,17 @@
 """Near-duplicate documents: a chosen-path join on sets of 5-word windows.
 
-A set follows, in each run, a path of tokens sampled from it by min-wise hashing;
+A set follows, in each run, a path of two tokens sampled from it by min-wise hashing;
 two sets share a sampled token with a probability equal to their Jaccard similarity.
-Sets with the same path so far stand in one bucket.  A small bucket is compared by
-brute force; a larger one is split by the next tokens of the path, after each of its
-members is compared with one pivot.  Groups of near copies, which no path can split,
-are so held together by links to pivots, and their size never enters as a square.
-Runs repeat with other tokens until the target recall is met.
+Sets with the same path so far stand in one bucket.  A small bucket of one token is
+compared by brute force; a larger one is split by the second token.  What then stands
+together is compared in full, however large it is, block against block in tasks of
+bounded size.  Runs repeat with other tokens until the target recall is met, which so
+holds for groups of any size.
 
 Documents with equal sets are represented by one of them from the start.  Members of a
 bucket that look alike on their tokens are compared on their whole sets, inside the
-bucket: it reports a count of links for each member and a spanning forest of them,
-so no list of all pairs is ever written.
+bucket: each pair of blocks reports a count of links for each member and a spanning
+forest of them, so no list of all pairs is ever written.
 """
 
 from __future__ import annotations
@@ -31,9 +31,11 @@ from coursepulse.session import materialize
 WINDOW = 5
 TOKENS = 64
 #: Tokens on the path at each split.
-DEPTHS = (1, 2, 4, 8, 16)
-#: Largest bucket compared by brute force.
+DEPTHS = (1, 2)
+#: Largest bucket that is not split further.
 SMALL = 256
+#: Members of a block, on average; larger buckets are compared block against block.
+BLOCK = 512
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -132,10 +134,17 @@ def spanning_links(linked: np.ndarray) -> list[list[int]]:
     return found
 
 
-def _candidates(sets: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
-    """What looks similar on its tokens: (key, set_id, leaves) of members of small buckets, and (a, b) of pivots and others.
+def _facing(members: list[dict], low: int, high: int) -> np.ndarray:
+    """Whether two members are to be compared where blocks ``low`` and ``high`` meet, as a matrix."""
+    block = np.array([m["block"] for m in members])
+    return block[:, None] != block if low != high else ~np.eye(len(members), dtype=bool)
 
-    ``leaves`` lists the keys of all small buckets that the set is in.
+
+def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """(key, low, high, block, set_id, leaves): sets that look like another one on their tokens.
+
+    They are listed for each bucket ``key`` and each two of its blocks, ``low`` and ``high``,
+    where they are to be compared; ``leaves`` has the keys of all buckets that the set is compared in.
     """
     runs = runs_needed(threshold, recall)
     least = (threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)) * TOKENS
@@ -146,42 +155,34 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> tuple[DataF
 
     paths = map_rows(sets, walk, "set_id bigint, path array<bigint>")
     steps = materialize(paths.select("set_id", F.monotonically_increasing_id().alias("walk"), F.posexplode("path").alias("depth", "key")), "paths")
-    first = F.min(F.struct(F.xxhash64("set_id", "key").alias("rank"), "set_id"))
-    buckets = steps.groupBy("key").agg(F.count(F.lit(1)).alias("size"), first["set_id"].alias("pivot")).where("size > 1")
-    met = materialize(steps.join(buckets, "key"), "buckets")
-    own, other = sets.select("set_id", "tokens"), sets.select(F.col("set_id").alias("pivot"), F.col("tokens").alias("pivot_tokens"))
-
-    leaf = met.where(F.col("size") <= SMALL).groupBy("walk").agg(F.min_by("key", "depth").alias("key"), F.first("set_id").alias("set_id"))
-    leaves = materialize(leaf.groupBy("set_id").agg(F.collect_list("key").alias("leaves")), "leaves")
-
-    def alike(rows: dict) -> dict:
-        if not rows["set_id"]:
-            return {"a": [], "b": []}
-        close = (_tokens(rows["tokens"]) == _tokens(rows["pivot_tokens"])).sum(1) >= least
-        pairs = np.sort(np.stack([rows["set_id"], rows["pivot"]], 1)[close], 1)
-        return {"a": pairs[:, 0], "b": pairs[:, 1]}
-
-    to_pivot = met.where((F.col("size") > SMALL) & (F.col("set_id") != F.col("pivot"))).select("set_id", "pivot").distinct()
-    starred = map_rows(to_pivot.join(own, "set_id").join(other, "pivot"), alike, "a bigint, b bigint").distinct()
-    for side in ("a", "b"):
-        starred = starred.join(leaves.toDF(side, f"leaves_{side}"), side, "left")
-    starred = starred.select("a", "b", F.coalesce(F.arrays_overlap("leaves_a", "leaves_b"), F.lit(False)).alias("met"))
+    buckets = steps.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    ends = steps.join(buckets, "key").where((F.col("size") <= SMALL) | (F.col("depth") == len(DEPTHS) - 1))
+    leaf = ends.groupBy("walk").agg(F.min_by(F.struct("key", "size"), "depth").alias("leaf"), F.first("set_id").alias("set_id"))
+    leaves = materialize(leaf.groupBy("set_id").agg(F.collect_list("leaf").alias("leaves")), "leaves")
 
     def compare(rows: dict) -> dict:
-        found = {"key": [], "set_id": [], "leaves": []}
-        for key, members in zip(rows["key"], rows["members"]):
-            tokens = _tokens([m["tokens"] for m in members])
-            close = (tokens[:, None] == tokens[None]).sum(2) >= least
-            if np.count_nonzero(close) > len(members):
+        found = {c: [] for c in ("key", "low", "high", "block", "set_id", "leaves")}
+        for key, low, high, members in zip(*(rows[c] for c in ("key", "low", "high", "members"))):
+            tokens, close = _tokens([m["tokens"] for m in members]), np.zeros((len(members), len(members)), np.uint8)
+            for token in tokens.T:
+                close += token[:, None] == token
+            close = (close >= least) & _facing(members, low, high)
+            if close.any():
                 for i in np.flatnonzero((close & _first_met([m["leaves"] for m in members], key)).any(1)):
-                    found["key"].append(key)
-                    found["set_id"].append(members[i]["set_id"])
-                    found["leaves"].append(members[i]["leaves"])
+                    for c, value in {"key": key, "low": low, "high": high, **members[i]}.items():
+                        if c in found:
+                            found[c].append(value)
         return found
 
-    placed = leaves.join(own, "set_id").select(F.explode("leaves").alias("key"), F.struct("set_id", "tokens", "leaves").alias("member"))
-    members = placed.groupBy("key").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
-    return map_rows(members, compare, "key bigint, set_id bigint, leaves array<bigint>"), starred.where("not met").select("a", "b")
+    blocks = F.ceil(F.col("leaf.size") / BLOCK).cast("int")
+    placed = leaves.join(sets.select("set_id", "tokens"), "set_id").select(
+        "set_id", "tokens", F.col("leaves.key").alias("leaves"), F.explode("leaves").alias("leaf")
+    ).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    facing = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).groupBy(
+        F.col("leaf.key").alias("key"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    members = facing.agg(F.collect_list(F.struct("set_id", "tokens", "leaves", "block")).alias("members")).where(F.size("members") > 1)
+    return map_rows(members, compare, "key bigint, low int, high int, block int, set_id bigint, leaves array<bigint>")
 
 
 def _window_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -200,36 +201,25 @@ def _links(sets: DataFrame, docs: DataFrame, threshold: float, recall: float) ->
 
     A set has a row for each place where it was compared; every similar pair counts in one of them.
     """
-    members, starred = (materialize(x, name) for x, name in zip(_candidates(sets, threshold, recall), ("members", "pivots")))
-    wanted = members.select("set_id").unionByName(starred.select(F.explode(F.array("a", "b")).alias("set_id")))
-    hashes = materialize(_window_sets(wanted, sets, docs), "window-sets")
+    members = materialize(_candidates(sets, threshold, recall), "members")
+    hashes = _window_sets(members.select("set_id"), sets, docs)
 
     def verify(rows: dict) -> dict:
         found = {"set_id": [], "others": [], "near": []}
-        for key, members in zip(rows["key"], rows["members"]):
+        for key, low, high, members in zip(*(rows[c] for c in ("key", "low", "high", "members"))):
             ids, wholes = [m["set_id"] for m in members], [np.frombuffer(m["hashes"], np.uint32) for m in members]
             sizes, both = np.array([len(s) for s in wholes]), common_sizes(wholes)
-            linked = (both >= threshold * (sizes[:, None] + sizes - both)) & _first_met([m["leaves"] for m in members], key)
+            linked = (both >= threshold * (sizes[:, None] + sizes - both)) & _facing(members, low, high)
+            linked &= _first_met([m["leaves"] for m in members], key)
             found["set_id"] += ids
             found["others"] += linked.sum(1).tolist()
             found["near"] += [[ids[j] for j in near] for near in spanning_links(linked)]
         return found
 
-    def verify_pairs(rows: dict) -> dict:
-        found = {"set_id": [], "others": [], "near": []}
-        for a, b, x, y in zip(rows["a"], rows["b"], rows["of_a"], rows["of_b"]):
-            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            if both >= threshold * (len(x) + len(y) - both):
-                found["set_id"] += [a, b]
-                found["others"] += [1, 1]
-                found["near"] += [[b], []]
-        return found
-
-    schema = "set_id bigint, others bigint, near array<bigint>"
-    grouped = members.join(hashes, "set_id").groupBy("key").agg(F.collect_list(F.struct("set_id", "leaves", "hashes")).alias("members"))
-    pairs = starred.join(hashes.toDF("a", "of_a"), "a").join(hashes.toDF("b", "of_b"), "b")
-    return map_rows(grouped, verify, schema).unionByName(map_rows(pairs, verify_pairs, schema))
+    grouped = members.join(hashes, "set_id").groupBy("key", "low", "high").agg(
+        F.collect_list(F.struct("set_id", "block", "leaves", "hashes")).alias("members")
+    )
+    return map_rows(grouped, verify, "set_id bigint, others bigint, near array<bigint>")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -237,10 +227,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
 
     ``class_id`` is the least doc_id among documents joined by links of at least
     ``threshold`` similarity, directly or through others.  ``n_links`` counts the
-    document's equal copies and the different sets that are similar to its own.  Of a
-    group with more than ``SMALL`` sets that no path splits, only pivots are counted.  Rows that
-    share a doc_id count as one document with the text that sorts first by its
-    windows.  Texts without words, null ones included, stand alone.
+    document's equal copies and the different sets that are similar to its own.  A pair at
+    the threshold is found with a probability of at least ``recall``, a closer one with a
+    higher one.  Rows that share a doc_id count as one document with the text that sorts
+    first by its windows.  Texts without words, null ones included, stand alone.
     """
     every = materialize(_sets(docs), "document-sets").groupBy("doc_id").agg(F.min(F.struct("set_id", "tokens")).alias("s"))
     every = every.select("doc_id", "s.*")

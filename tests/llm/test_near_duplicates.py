@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from coursepulse.llm.near_duplicates import near_duplicate_classes
 
 
@@ -65,3 +68,29 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text + " "), (3, None)], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicate_classes(docs).collect())) == [(1, 1, 1), (2, 1, 1), (3, 3, 0)]
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def large_group(spark):
+    """(similar, found): which of 1,400 made-up edits of one text are similar, and the rows found for them."""
+    rng = np.random.default_rng(8)
+    edits = rng.random((1400, 300)) < 0.012
+    texts = [" ".join(f"x{i}.{k}" if e else f"w{k}" for k, e in enumerate(row)) for i, row in enumerate(edits)]
+    whole = ~np.lib.stride_tricks.sliding_window_view(edits, 5, axis=1).any(2)
+    both = whole.astype(np.float32) @ whole.T.astype(np.float32)
+    similar = both >= 0.8 * (2 * whole.shape[1] - both)
+    np.fill_diagonal(similar, False)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    return similar, sorted(near_duplicate_classes(docs).collect())
+
+
+def test_a_large_group_keeps_its_classes(large_group):
+    similar, found = large_group
+    least = np.arange(len(similar))
+    while True:
+        lower = np.minimum(least, np.where(similar, least, len(least)).min(1))
+        if (lower == least).all():
+            break
+        least = lower
+    assert 1 < len(set(least.tolist())) < len(least)
+    assert np.mean([r.class_id for r in found] == least) > 0.995
