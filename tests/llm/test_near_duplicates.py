@@ -75,6 +75,7 @@ def large_group(spark):
     """(similar, found): which of 1,400 made-up edits of one text are similar, and the rows found for them."""
     rng = np.random.default_rng(8)
     edits = rng.random((1400, 300)) < 0.012
+    edits[:, 0] = True  # no two texts are equal
     texts = [" ".join(f"x{i}.{k}" if e else f"w{k}" for k, e in enumerate(row)) for i, row in enumerate(edits)]
     whole = ~np.lib.stride_tricks.sliding_window_view(edits, 5, axis=1).any(2)
     both = whole.astype(np.float32) @ whole.T.astype(np.float32)
@@ -94,3 +95,10 @@ def test_a_large_group_keeps_its_classes(large_group):
         least = lower
     assert 1 < len(set(least.tolist())) < len(least)
     assert np.mean([r.class_id for r in found] == least) > 0.995
+
+
+def test_a_large_group_counts_its_links(large_group):
+    similar, found = large_group
+    links = np.array([r.n_links for r in found])
+    assert (links <= similar.sum(1)).all()
+    assert links.sum() >= 0.998 * similar.sum()
