@@ -1,21 +1,22 @@
-"""Language-model scores from a weighted backoff automaton of word n-grams.
-
-Training counts every word of the corpus.  Words, and then longer n-grams of words, that make
-up a given share of all tokens become states; since shares sum to one, their number
-is bounded whatever the size of the corpus, and every task can hold the automaton.
-Each state has arcs to longer n-grams, with discounted probabilities, and a failure
-arc with a backoff weight to its suffix.  A text is read once from left to right:
-where a state lacks an arc for the next word it fails to its suffix, until the word's
-own probability ends the search.
-
-The many rare words stay out of the automaton.  Their occurrences are joined with the
-word counts, so that every count, however small, enters the scores exactly.
+"""Language-model scores from a weighted backoff model of word n-grams.
+
+Training counts every word of the corpus and keeps every longer n-gram that occurs at
+least ``LEAST`` times, however large the corpus is.  A kept n-gram has a discounted
+probability; where a text goes on with one that isn't kept, the backoff weight of the
+words before it leads to the next shorter n-gram, down to the word's own probability.
+
+Written as logarithms, these steps add up: an n-gram's value is what it gains over the
+shorter one, plus the backoff weight that whatever follows it starts from.  A text's score
+is the sum of the values of all n-grams in it, so the model is a table that texts are
+joined with.  Only n-grams with a given share of all tokens, whose number is bounded, are
+sent to every task; a bitmap of bounded size spares most n-grams without a value the join.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,15 @@ from coursepulse.llm.hashing import batch_word_hashes, mix
 from coursepulse.session import materialize
 
 END = mix(np.array([1], np.uint64))
+FACTOR = np.uint64(0x5851F42D4C957F2D)
 FOLDS, HELD_OUT = 5, 1
 DISCOUNT = 0.5
+#: Occurrences from which an n-gram of several words is kept.
+LEAST = 2
+#: Largest bitmap of kept n-grams, as a power of two of its bits.
+BITMAP = 29
+#: Training tokens for each part in which n-grams are counted.
+PART = 2_000_000
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -57,71 +65,36 @@ def _counted(values: np.ndarray) -> dict:
     return {"name": names.view(np.int64), "n": n}
 
 
-class BackoffAutomaton:
-    """States are kept n-grams: 0 the empty one, then the words by number, then longer ones.
+def _before(values: np.ndarray) -> np.ndarray:
+    """Each place's predecessor, 0 at the first one."""
+    return np.append(np.zeros(1, values.dtype), values[:-1])[: len(values)]
 
-    ``arcs`` maps state * len(words) + word to (log10 probability, next state); every word also
-    has an arc from the empty state, with its probability in ``base``.
+
+def gram_names(found: np.ndarray, common: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each length up to ``order``, the name of the n-gram that ends at each token, 0 where its text is too short.
+
+    N-grams of ``common`` words are named by the words' numbers as digits, which tell their
+    parts; others by a hash, as a negative number.
     """
+    number = _place(common, found) + 1
+    hashed, coded, inside, names = found, number, np.ones(len(found), bool), []
+    for length in range(order):
+        if length:
+            inside = _before(inside) & (_before(found) != END)
+            hashed = mix(_before(hashed) * FACTOR + found)
+            coded = np.where((_before(coded) > 0) & (number > 0), _before(coded) * (len(common) + 1) + number, 0)
+        name = np.where(coded > 0, coded, (hashed | np.uint64(2**63)).view(np.int64))
+        names.append(np.where(inside, name, 0))
+    return names
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
-        self.words, self.base = words, np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-        self.weights = self.base.tolist()
-        self.totals = [total, *counts.tolist()]
-        self.fail, self.backoff = [0] * len(self.totals), [0.0] * len(self.totals)
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.grams: list[tuple[np.ndarray, int]] = []
-
-    def number(self, found: np.ndarray) -> np.ndarray:
-        """Word numbers of hashes, -1 for words without a state."""
-        return _place(self.words, found)
-
-    def states(self, numbers: np.ndarray, length: int) -> np.ndarray:
-        """At each word, the state of the n-gram of this length that ends there, or -1."""
-        found = np.where(numbers >= 0, numbers + 1, -1)
-        for keys, first in self.grams[: length - 1]:
-            before = np.append(-1, found[:-1])[: len(found)]
-            place = _place(keys, np.where((before > 0) & (numbers >= 0), before * len(self.words) + numbers, -1))
-            found = np.where(place >= 0, place + first, -1)
-        return found
 
-    def walk(self, numbers: list[int], state: int = 0) -> tuple[float, int]:
-        """Log10 probability of words read from ``state``, and the state after them; -1 leaves out the word's own."""
-        arc_of, fail, backoff, weights, size = self.arcs.get, self.fail, self.backoff, self.weights, len(self.words)
-        total = 0.0
-        for word in numbers:
-            while state:
-                arc = arc_of(state * size + word) if word >= 0 else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                if word >= 0:
-                    total += weights[word]
-                    state = word + 1
-        return total, state
-
-    def extend(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add counted n-grams, by sorted state * len(words) + word, and weigh the failure arcs of their states."""
-        first, added, spent = len(self.fail), [], {}
-        for key, n in zip(keys.tolist(), counts.tolist()):
-            state, word = divmod(key, len(self.words))
-            lower, suffix = self.walk([word], self.fail[state])
-            share = (n - DISCOUNT) / self.totals[state]
-            kept, below = spent.get(state, (0.0, 0.0))
-            spent[state] = (kept + share, below + 10**lower)
-            added.append((key, share, suffix, n))
-        for key, share, suffix, n in added:
-            self.arcs[key] = (math.log10(share), len(self.fail))
-            self.fail.append(suffix)
-            self.backoff.append(0.0)
-            self.totals.append(n)
-        for state, (kept, below) in spent.items():
-            self.backoff[state] = math.log10(max(1 - kept, 1e-9) / max(1 - below, 1e-9))
-        self.grams.append((keys, first))
+def _fetched(df: DataFrame, **types: type) -> list[np.ndarray]:
+    """The named columns as arrays, sent to the driver in packed form."""
+    def pack(rows: dict) -> dict:
+        return {c: [np.array(rows[c], t).tobytes()] for c, t in types.items()}
+
+    found = map_rows(df.select(*types), pack, ", ".join(f"{c} binary" for c in types)).collect()
+    return [np.frombuffer(b"".join(r[c] for r in found), t) for c, t in types.items()]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -132,77 +105,156 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), count, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, counts: DataFrame, order: int, word_share: float, gram_share: float) -> tuple[BackoffAutomaton, int, int]:
-    """The automaton, the number of training tokens and that of distinct ones.
+def _bit(names: np.ndarray, power: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which 64-bit word of a bitmap of 2 ** ``power`` bits stands for each name, and which bit of it."""
+    place = mix(names.view(np.uint64)) >> np.uint64(64 - power)
+    return (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
+
+
+def bitmap(names: DataFrame) -> tuple[np.ndarray, int]:
+    """A bitmap in which the bit of every one of the names is set, and the power of two of its size."""
+    power = min(BITMAP, max(10, (8 * names.count()).bit_length()))
+
+    def scan(rows: dict) -> dict:
+        place, bit = _bit(np.array(rows["name"], np.int64), power)
+        return {"place": place, "bits": (np.uint64(1) << bit).view(np.int64)}
+
+    found = map_rows(names, scan, "place bigint, bits bigint").groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    places, marks = _fetched(found, place=np.int64, bits=np.int64)
+    bits = np.zeros(2 ** (power - 6), np.uint64)
+    bits[places] = marks.view(np.uint64)
+    return bits, power
+
+
+def _marked(names: np.ndarray, bits: np.ndarray, power: int) -> np.ndarray:
+    """Whether each name may be in the bitmap; False is certain."""
+    word, bit = _bit(names, power)
+    return (bits[word] >> bit & np.uint64(1)) > 0
 
-    States are words with at least ``word_share`` of all tokens.  Longer n-grams are built
-    from words with ten times ``gram_share`` and kept from ``gram_share`` on.
+
+def gram_counts(docs: DataFrame, shorter: DataFrame, common: np.ndarray, length: int, parts: int) -> DataFrame:
+    """(name, n, context, suffix) of each kept n-gram of ``length`` words: its name, count, and the names without its last and first word.
+
+    Only n-grams whose context and suffix are kept, in ``shorter``, can occur often enough themselves.
+    Tasks exchange packed counts in ``parts`` parts.
     """
-    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    often = counts.where(F.col("n") >= word_share * total).toPandas()
-    names, n = often["name"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
-    order_of = np.argsort(names)
-    model = BackoffAutomaton(names[order_of], n[order_of], total, distinct)
-    usual = n[order_of] >= 10 * gram_share * total
+    shared, base = docs.sparkSession.sparkContext.broadcast((common, *bitmap(shorter.where(F.col("n") >= LEAST).select("name")))), len(common) + 1
+
+    def count(rows: dict) -> dict:
+        common, bits, power = shared.value
+        before, here = gram_names(_training_tokens(rows), common, length)[-2:]
+        likely = _marked(before, bits, power)
+        names, first, n = np.unique(np.where(likely & _before(likely), here, 0), return_index=True, return_counts=True)
+        names, first, n = (x[names != 0] for x in (names, first, n))
+        part = (mix(names.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        by_part = np.argsort(part, kind="stable")
+        found = {"part": [], "names": [], "n": [], "pieces": []}
+        for inside in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1) if len(names) else []:
+            hashed = first[inside][names[inside] < 0]  # the parts of the others follow from their names
+            found["part"].append(int(part[inside[0]]))
+            found["names"].append(names[inside].tobytes())
+            found["n"].append(n[inside].astype(np.int32).tobytes())
+            found["pieces"].append(np.stack([_before(before)[hashed], before[hashed]], 1).tobytes())
+        return found
+
+    def merge(rows: dict) -> dict:
+        merged = []
+        for packed in rows["packed"]:
+            names, n = (np.frombuffer(b"".join(p[c] for p in packed), t) for c, t in (("names", np.int64), ("n", np.int32)))
+            pieces = np.stack([names // base, names % base ** (length - 1)], 1)
+            pieces[names < 0] = np.frombuffer(b"".join(p["pieces"] for p in packed), np.int64).reshape(-1, 2)
+            names, first, place = np.unique(names, return_index=True, return_inverse=True)
+            n = np.bincount(place, n, len(names)).astype(np.int64)
+            merged.append(np.column_stack([names, n, pieces[first]])[n >= LEAST])
+        return dict(zip(("name", "n", "context", "suffix"), np.concatenate(merged).T))
+
+    packed = map_rows(docs.select("doc_id", "text"), count, "part bigint, names binary, n binary, pieces binary")
+    together = packed.groupBy("part").agg(F.collect_list(F.struct("names", "n", "pieces")).alias("packed")).select("packed")
+    return map_rows(together, merge, "name bigint, n bigint, context bigint, suffix bigint")
+
+
+def train(docs: DataFrame, counts: DataFrame, common: np.ndarray, order: int, size: float) -> DataFrame:
+    """(name, n, value, base): what each known n-gram adds to a score, and for single words also to the base score.
+
+    ``size`` is the number of training tokens, smoothed by half a token for each distinct one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def name(rows: dict) -> dict:
+        return {"name": gram_names(np.array(rows["name"], np.int64).view(np.uint64), shared.value, 1)[0], "n": rows["n"]}
+
+    words = map_rows(counts, name, "name bigint, n bigint").withColumn("share", (F.col("n") + 0.5) / size)
+    words = materialize(words, "words")
+    shorter, lengths, parts = words, [], int(size // PART) + 1
     for length in range(2, order + 1):
-        shared = docs.sparkSession.sparkContext.broadcast((model, usual))
-
-        def count(rows: dict, shared=shared, length=length) -> dict:
-            automaton, common = shared.value
-            found = _training_tokens(rows)
-            numbers = automaton.number(found)
-            numbers = np.where(np.append(common, False)[numbers], numbers, -1)
-            before = automaton.states(numbers, length - 1)
-            before[found == END] = -1  # the next text starts afresh
-            before = np.append(-1, before[:-1])[: len(found)]
-            kept = (before > 0) & (numbers >= 0)
-            return _counted(before[kept] * len(common) + numbers[kept])
-
-        grams = map_rows(docs.select("doc_id", "text"), count, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
-        kept = grams.where((F.col("n") >= gram_share * total) & (F.col("n") > 1)).orderBy("name").toPandas()
-        if kept.empty:
-            break
-        model.extend(kept["name"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
-    return model, total, distinct
+        shorter = materialize(gram_counts(docs, shorter, common, length, parts), "gram-counts")
+        lengths.append(shorter)
+    none = words.select("name", "n", F.col("name").alias("context"), F.col("name").alias("suffix")).where("false")
+    grams = reduce(DataFrame.unionByName, lengths, none)
+    whole = words.select("name", "n").unionByName(grams.select("name", "n")).toDF("context", "whole")
+    grams = materialize(grams.join(whole, "context").withColumn("share", (F.col("n") - DISCOUNT) / F.col("whole")), "gram-shares")
+    lower = words.select("name", "share").unionByName(grams.select("name", "share")).toDF("suffix", "lower")
+    grams = materialize(grams.join(lower, "suffix").select("name", "n", "context", "share", "lower"), "grams")
+    left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("share", "lower")]
+    backoff = materialize(grams.groupBy("context").agg(F.log10(left[0] / left[1]).alias("backoff")), "backoff")
+    gains = grams.join(backoff, "context").select(
+        "name", "n", (F.log10(F.col("share") / F.col("lower")) - F.col("backoff")).alias("gain"), F.lit(None).cast("double").alias("base")
+    ).unionByName(words.select("name", "n", F.log10("share").alias("gain"), F.log10("share").alias("base")))
+    return gains.join(backoff.withColumnRenamed("context", "name"), "name", "left").select(
+        "name", "n", (F.col("gain") + F.coalesce("backoff", F.lit(0.0))).alias("value"), "base"
+    )
 
 
 def score_documents(docs: DataFrame, order: int = 3, word_share: float = 1e-6, gram_share: float = 1e-6) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs`` (doc_id, text).
 
     A fifth of the documents, by checksum of their ids, is held out from training.
-    ``base_score`` uses word counts alone, ``score`` the automaton; both are log10
+    ``base_score`` uses word counts alone, ``score`` all kept n-grams; both are log10
     probabilities of the text with its end.  A null text is scored as an empty one.
+    The shares of all tokens from which words are numbered and n-grams sent to every
+    task decide on the speed only, not on the scores.
     """
+    context = docs.sparkSession.sparkContext
     counts = materialize(word_counts(docs), "word-counts")
-    model, total, distinct = train(docs, counts, order, word_share, gram_share)
-    scale = float(np.log10(total + 0.5 * (distinct + 1)))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
+    size = total + 0.5 * (distinct + 1)
+    # Names of ``order`` numbered words have to fit into 63 bits.
+    often = counts.where(F.col("n") >= max(word_share, 2 ** (-62 / order)) * total)
+    common = np.sort(_fetched(often, name=np.int64)[0].view(np.uint64))
+    model = materialize(train(docs, counts, common, order, size), "gram-values")
+    usual = F.col("n") >= gram_share * total
+    top = _fetched(model.where(usual), name=np.int64, value=float, base=float)
+    by_name = np.argsort(top[0])
+    rarer = model.where(~usual)
+    shared = context.broadcast((common, *(x[by_name] for x in top), *bitmap(rarer.select("name"))))
 
     def scan(rows: dict) -> dict:
-        model = shared.value
+        common, names, values, bases, bits, power = shared.value
         found, last = tokens(rows["text"])
-        numbers = model.number(found)
-        known = numbers >= 0
-        base = np.where(known, np.append(model.base, 0.0)[numbers], 0.0)
-        seen, parts = np.append(0, np.cumsum(known)), list(zip(np.append(0, last[:-1]).tolist(), last.tolist()))
+        first = np.append(0, last[:-1])
+        grams = np.stack(gram_names(found, common, order), 1)
+        place = _place(names, grams)
+        sent = place >= 0
+        value, base = np.where(sent, np.append(values, 0.0)[place], 0.0), np.where(sent[:, 0], np.append(bases, 0.0)[place[:, 0]], 0.0)
+        asked = ~sent & (grams != 0) & _marked(grams, bits, power)
         return {
             "doc_id": rows["doc_id"], "held_out": [held_out(d) for d in rows["doc_id"]],
-            "n_tokens": [b - a for a, b in parts], "n_known": [seen[b] - seen[a] for a, b in parts],
-            "base_score": [float(base[a:b].sum()) for a, b in parts],
-            "score": [model.walk(numbers[a:b].tolist())[0] for a, b in parts],
-            "rare": [found[a:b][~known[a:b]].view(np.int64) for a, b in parts],
+            "n_tokens": last - first, "n_known": np.add.reduceat(sent[:, 0].astype(np.int64), first),
+            "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(value.sum(1), first),
+            "rare": [grams[a:b][asked[a:b]] for a, b in zip(first, last)],
         }
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
     scored = map_rows(docs.select("doc_id", "text"), scan, schema).withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored, "frequent-scores")
-    rare = scored.select("row", F.explode("rare").alias("name")).join(counts, "name", "left")
-    weight = F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale
-    rest = rare.groupBy("row").agg(F.sum(weight).alias("rest"), F.count("n").alias("seen"))
+    rare = scored.select("row", F.explode("rare").alias("name")).join(rarer, "name")
+    rest = rare.groupBy("row").agg(F.sum("value").alias("more"), F.sum("base").alias("more_base"), F.count("base").alias("seen"))
+    known = F.col("n_known") + F.coalesce("seen", F.lit(0))
+    unseen = (F.col("n_tokens") - known) * math.log10(0.5 / size)
     return scored.join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        *[(F.col(c) + F.coalesce("rest", F.lit(0.0))).alias(c) for c in ("base_score", "score")],
+        "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0)) + unseen).alias("base_score"),
+        (F.col("score") + F.coalesce("more", F.lit(0.0)) + unseen).alias("score"),
     )
 
 

@@ -4,8 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
-
-import numpy as np
+from functools import cache
 
 from coursepulse.llm import language_model as lm
 
@@ -40,15 +39,46 @@ def test_base_scores_equal_a_plain_count(spark):
     assert sum(r.score for r in held_rows) > 0.9 * sum(r.base_score for r in held_rows)
 
 
-def test_probabilities_after_each_state_sum_to_one(spark):
-    docs = spark.createDataFrame(texts(200), "doc_id long, text string")
-    counts = lm.word_counts(docs)
-    model, total, distinct = lm.train(docs, counts, 3, 0.0, 0.0)
-    assert len(model.fail) > len(model.words) + 50
-    unseen = 0.5 / (total + 0.5 * (distinct + 1))
-    for state in range(0, len(model.fail), 7):
-        known = sum(10 ** model.walk([w], state)[0] for w in range(len(model.words)))
-        assert math.isclose(known + unseen * 10 ** model.walk([-1], state)[0], 1, abs_tol=1e-6)
+def plain_model(rows):
+    """(words, contexts, probability of a word after a context), from plain counts of n-grams that occur twice or more."""
+    split = lambda t: [*t.lower().split(), None]
+    texts = [split(t) for d, t in rows if not lm.held_out(d)]
+    counts = Counter(tuple(t[i : i + k]) for t in texts for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    words = [g[0] for g in counts if len(g) == 1]
+    size = sum(map(len, texts)) + 0.5 * (len(words) + 1)
+    after = {}
+    for g, n in counts.items():
+        if len(g) > 1 and n > 1:
+            after.setdefault(g[:-1], {})[g[-1]] = (n - 0.5) / counts[g[:-1]]
+
+    @cache
+    def weight(context):
+        kept = after[context]
+        return (1 - sum(kept.values())) / (1 - sum(chance(w, context[1:]) for w in kept))
+
+    def chance(word, context):
+        if not context:
+            return (counts[word,] + 0.5) / size
+        if context not in after:
+            return chance(word, context[1:])
+        return after[context].get(word) or weight(context) * chance(word, context[1:])
+
+    return words, list(after), chance
+
+
+def test_scores_use_every_repeated_ngram_and_sum_to_one(spark):
+    rows = [(d, t.replace("ü", "u")) for d, t in texts(200)]
+    words, contexts, chance = plain_model(rows)
+    assert len(contexts) > 50
+    for context in contexts:
+        assert math.isclose(sum(chance(w, context) for w in [*words, "never seen"]), 1, abs_tol=1e-6)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for shares in ((0.0, 0.0), (0.03, 0.01)):
+        found = {r.doc_id: r.score for r in lm.score_documents(docs, 3, *shares).collect()}
+        for d, t in rows:
+            read = [*t.lower().split(), None]
+            expected = sum(math.log10(chance(w, tuple(read[max(0, i - 2) : i]))) for i, w in enumerate(read))
+            assert math.isclose(found[d], expected, abs_tol=1e-6)
 
 
 def test_empty_table(spark):
