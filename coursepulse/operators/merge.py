@@ -1,84 +1,53 @@
 """Keyed merges into Parquet tables without a transactional table format.
 
-Two patterns:
-
-* ``append_new_keys``: insert-only merge.  Rows whose key is already stored are
-  dropped by an anti join against the stored keys, so re-delivered input adds
-  nothing.  Spark's file commit makes each append all-or-nothing.
-* ``KeyedTable``: insert-or-update merge.  Only new or changed rows are taken
-  from a batch; a merge that has any writes a complete new version folder
-  (untouched stored rows plus the changes), so a failed merge leaves the
-  previous version intact and readers always see a whole one.
+Two patterns, both of which read only the stored rows that a batch can meet:
+
+* ``append_new_keys``: insert-only merge.  Rows whose key is already stored are dropped by
+  an anti join, so re-delivered input adds nothing.  The target is a plain Parquet table
+  partitioned by a hash.
+* ``KeyedTable``: insert-or-update merge.  The buckets with new or changed rows are
+  rewritten as part of a new version; a failed merge leaves the previous version intact.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.session import materialize
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
+from coursepulse.operators.versions import BucketStore, VersionedFolders
+from coursepulse.session import materialize, released_results
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
-
-def append_new_keys(spark: SparkSession, batch: DataFrame, target: str, keys: list[str]) -> None:
+def append_new_keys(spark: SparkSession, batch: DataFrame, target: str, keys: list[str], split_by: list[str] | None = None, buckets: int = 64) -> None:
     """Append the rows of ``batch`` whose key is not yet in the Parquet table at ``target``.
 
-    Idempotent: running it again with the same batch (a retry, a replay or a
-    re-delivered file) appends nothing.
+    The table is partitioned by ``bucket``, a hash of the columns ``split_by`` (all keys if
+    not given), and only the buckets that the batch falls into are read.  ``buckets`` must stay the same for a table.
+    Idempotent: running it again with the same batch (a retry, a replay or a re-delivered file) appends nothing.
     """
-    fresh = batch.dropDuplicates(keys)
-    if _exists(spark, target) and _list_files(spark, target):
-        stored = spark.read.schema(batch.schema).parquet(target).select(*keys)
-        fresh = fresh.join(stored, keys, "left_anti")
-    fresh.write.mode("append").parquet(target)
-
-
-def _list_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(jpath))
+    bucket = F.pmod(F.xxhash64(*(split_by or keys)), F.lit(buckets)).cast("int")
+    with released_results(spark):
+        fresh = materialize(batch.dropDuplicates(keys).withColumn("bucket", bucket), "incoming")
+        touched = {f"bucket={r.bucket}" for r in fresh.select("bucket").distinct().collect()}
+        stored = [f"{target}/{name}" for name in VersionedFolders(spark, target).names(target) if name in touched]
+        if stored:
+            known = spark.read.schema(batch.schema).parquet(*stored).select(*keys)
+            fresh = fresh.join(known, keys, "left_anti").select(fresh.columns)
+        fresh.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(target)
 
 
 class KeyedTable:
-    """A Parquet table keyed by ``keys``, stored as numbered version folders."""
-
-    _VERSION = re.compile(r"^version=(\d+)$")
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
-        self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
+    """A table with one row per key, in buckets by key."""
 
-    def _versions(self) -> list[int]:
-        """Version numbers in use, including those of writes that failed."""
-        found = [self._VERSION.match(d) for d in _list_dirs(self.spark, self.path)]
-        return sorted(int(m.group(1)) for m in found if m)
+    ROWS = "rows"
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version:06d}"
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, buckets: int = 64):
+        self.spark, self.keys = spark, keys
+        self.store = BucketStore(spark, path, {self.ROWS: schema}, keys, buckets)
 
     def current(self) -> DataFrame:
-        """The latest version whose write was completed; an empty table before the first merge."""
-        for version in reversed(self._versions()):
-            if _exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
-                return self.spark.read.schema(self.schema).parquet(self._folder(version))
-        return self.spark.createDataFrame([], self.schema)
+        """The latest committed version; an empty table before the first merge."""
+        return self.store.read(self.ROWS)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Insert new keys and replace rows whose values changed; returns the current version.
@@ -86,26 +55,29 @@ class KeyedTable:
         The batch is reduced to one row per key first.  A batch that changes
         nothing (for instance the same batch merged again) writes no new version.
         """
-        columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema]
-        incoming = batch.select(*columns).dropDuplicates(self.keys)
-        stored = self.current()
-        changes = materialize(changed_rows(incoming, stored, self.keys), "keyed-changes")
-        if changes.isEmpty():
-            return stored
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        kept = stored.join(changes.select(*self.keys), self.keys, "left_anti")
-        out = self._folder(nxt)
-        kept.unionByName(changes).write.mode("errorifexists").parquet(out)
-        return self.spark.read.schema(self.schema).parquet(out)
+        committed = self.store.versions.committed()
+        change = self.store.begin(committed[-1][0] + 1 if committed else 1)
+        columns = change.read(self.ROWS, []).columns
+        with released_results(self.spark):
+            incoming = materialize(self.store.placed(batch.select(*columns).dropDuplicates(self.keys), change.index), "incoming")
+            met = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+            changes = materialize(changed_rows(incoming.drop("bucket"), change.read(self.ROWS, met), self.keys), "keyed-changes")
+            placed = self.store.placed(changes, change.index)
+            touched = [r.bucket for r in placed.select("bucket").distinct().collect()]
+            if touched:
+                stored = change.read(self.ROWS, touched)
+                same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in self.keys]
+                kept = stored.join(changes.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys]), same, "left_anti")
+                change.replace(self.ROWS, self.store.placed(kept, change.index).unionByName(placed), touched)
+                change.commit()
+        return self.current()
 
 
 def changed_rows(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``batch`` that are new or differ from the stored row of their key (null-safe)."""
-    value_cols = [c for c in batch.columns if c not in keys]
-    s = stored.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in value_cols], F.lit(True).alias("_stored"))
-    same = F.lit(True)
-    for c in value_cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    joined = batch.join(s, keys, "left")
-    return joined.where(F.col("_stored").isNull() | ~same).select(*batch.columns)
+    old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in stored.columns], F.lit(True).alias("_stored"))
+    found = batch.join(old, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys], "left")
+    differs = F.lit(False)
+    for c in batch.columns:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    return found.where(F.col("_stored").isNull() | differs).select(*batch.columns)

@@ -1,155 +1,86 @@
 """Incremental learner progress with exactly-once batches.
 
-State lives in a folder of immutable versions.  A batch with number ``n`` writes
-a new version folder (a fresh name per attempt) holding the (user, chapter)
-pairs first seen in that batch and the progress rows of the (user, course)
-pairs it changed, and then creates the empty marker ``_commit_<n>__<folder>``.  The current progress table is, per (user, course), the row of the
-latest committed batch that changed it.  Every ``snapshot_every`` batches the
-version holds all seen pairs and the whole progress table instead of the
-changes, so readers start from the latest snapshot rather than from the first
-batch.  Readers and later
-batches only see committed versions, so a batch that dies half-way leaves no
-trace, and a batch number that is already committed is skipped, which makes a
-replayed batch (after a restart or a re-delivery) harmless.
+The state is a store of learners in buckets with three tables: the (user, chapter) pairs
+seen so far, the number of chapters seen per (user, course), and for each bucket how many of its learners
+have seen how many chapters of a course.  A batch reads and writes only the buckets of
+learners with a new pair.  The last table is small, as it doesn't grow with the learners of a bucket; course
+totals are summed from it, so publishing a ranking never reads every learner's progress.
+
+A batch becomes visible as a whole when it is committed.  One that dies half-way leaves no
+trace, and a batch number that is already committed is skipped, which makes a replayed batch (after a
+restart or a re-delivery) harmless.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.plans.courses import chapter_links
 from coursepulse.functions.scoring import completion_ratio, tier_points
+from coursepulse.operators.versions import BucketStore, Change
+from coursepulse.plans.courses import chapter_links
+from coursepulse.session import materialize, released_results
 
-PAIRS_SCHEMA = "user_id BIGINT, chapter_id BIGINT"
 PROGRESS_SCHEMA = "user_id BIGINT, course_id BIGINT, seen BIGINT, chapter_count BIGINT, ratio DOUBLE, score INT"
-
-
-class VersionedFolders:
-    """Write-once version folders made visible by commit markers."""
-
-    _MARKER = re.compile(r"^_commit_(\d+)__(.+)$")
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def committed(self) -> list[tuple[int, str]]:
-        root = self._Path(self.path)
-        if not self._fs.exists(root):
-            return []
-        names = [self._MARKER.match(s.getPath().getName()) for s in self._fs.listStatus(root)]
-        return sorted((int(m.group(1)), f"{self.path}/{m.group(2)}") for m in names if m)
-
-    def has(self, version: int) -> bool:
-        return bool(self._fs.globStatus(self._Path(f"{self.path}/_commit_{version:012d}__*")))
-
-    def begin(self, version: int, suffix: str = "") -> str:
-        return f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:12]}{suffix}"
-
-    def commit(self, version: int, folder: str) -> None:
-        """Create the empty marker whose name holds the folder, so that no marker can be half-written."""
-        marker = self._Path(f"{self.path}/_commit_{version:012d}__{folder.rsplit('/', 1)[-1]}")
-        self._fs.create(marker, False).close()
+TABLES = {
+    "pairs": "user_id BIGINT, chapter_id BIGINT",
+    "seen": "user_id BIGINT, course_id BIGINT, seen BIGINT",
+    "standing": "course_id BIGINT, seen BIGINT, learners BIGINT",
+}
 
 
 class ProgressTracker:
     """Seen-chapter counts per (user, course), merged batch by batch."""
 
-    SNAPSHOT = "-full"
-
-    def __init__(self, spark: SparkSession, path: str, chapters: DataFrame, snapshot_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, chapters: DataFrame, buckets: int = 64):
         self.spark = spark
-        self.store = VersionedFolders(spark, path)
+        self.store = BucketStore(spark, path, TABLES, ["user_id"], buckets)
         self.links = chapter_links(chapters)
-        self.snapshot_every = snapshot_every
-
-    def _live(self) -> list[str]:
-        """Committed version folders from the latest snapshot on."""
-        folders = [f for _, f in self.store.committed()]
-        starts = [i for i, f in enumerate(folders) if f.endswith(self.SNAPSHOT)]
-        return folders[starts[-1]:] if starts else folders
-
-    def _read(self, folders: list[str], name: str, schema: str) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders])
+        # Courses may gain chapters after a learner's count was written, so shares are taken of the present number.
+        self.sizes = self.links.select("course_id", F.col("chapter_count").cast("bigint").alias("chapter_count")).distinct()
 
     def seen_pairs(self) -> DataFrame:
-        return self._read(self._live(), "new_pairs", PAIRS_SCHEMA)
+        return self.store.read("pairs")
 
-    def _latest(self, folders: list[str]) -> DataFrame:
-        """Per (user, course), the changed row of the highest batch among ``folders``."""
-        if not folders:
-            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
-        deltas = self.spark.read.schema(PROGRESS_SCHEMA + ", batch BIGINT").parquet(*[f"{f}/changed" for f in folders])
-        cols = [c.split()[0] for c in PROGRESS_SCHEMA.split(", ")]
-        latest = deltas.groupBy("user_id", "course_id").agg(F.max_by("seen", "batch").alias("seen"))
-        # Courses may have gained chapters since a row was written, so its share is taken of the present count.
-        counts = self.links.select("course_id", F.col("chapter_count").cast("bigint").alias("chapter_count")).distinct()
-        return latest.join(counts, "course_id").select(
+    def progress(self) -> DataFrame:
+        """The current progress table, one row per (user, course)."""
+        return self.store.read("seen").join(self.sizes, "course_id").select(
             "user_id", "course_id", "seen", "chapter_count",
             completion_ratio("seen", "chapter_count").alias("ratio"), tier_points("seen", "chapter_count").alias("score"),
-        ).select(*cols)
+        )
 
-    def progress(self) -> DataFrame:
-        """The current progress table: per (user, course), its row from the latest batch that changed it."""
-        return self._latest(self._live())
+    def course_totals(self, change: Change | None = None) -> DataFrame:
+        """(course_id, score): the points of all learners per course, also as they stand with a change."""
+        standing = change.read("standing") if change else self.store.read("standing")
+        points = tier_points("seen", "chapter_count") * F.col("learners")
+        return standing.join(self.sizes, "course_id").groupBy("course_id").agg(F.sum(points).cast("bigint").alias("score"))
 
     def published(self, name: str, schema: str) -> DataFrame:
         """A table written beside the latest committed progress (see ``apply``)."""
-        versions = self.store.committed()
-        return self._read([versions[-1][1]] if versions else [], name, schema)
+        versions = self.store.versions.committed()
+        return self.spark.read.schema(schema).parquet(f"{versions[-1][1]}/{name}") if versions else self.spark.createDataFrame([], schema)
 
-    def apply(self, views: DataFrame, batch: int, extras=None, pairs_are_new: bool = False) -> bool:
+    def apply(self, views: DataFrame, batch: int, extras=None) -> bool:
         """Merge one batch of view rows; returns False when the batch was already committed.
 
-        ``extras`` maps the new progress table to further tables, e.g. a ranking,
-        that are written into the same version and become visible with it.
-        ``pairs_are_new`` skips the check against earlier pairs when the caller
-        already guarantees it (a deduplicated stream).
+        ``extras`` maps the new course totals to further tables, e.g. a ranking, that are
+        written into the same version and become visible with it.
         """
-        if self.store.has(batch):
+        if self.store.versions.has(batch):
             return False
-        live = self._live()
-        snapshot = len(live) >= self.snapshot_every
-        before = self.progress()
-        pairs = views.select("user_id", "chapter_id").where(
-            F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
-        ).distinct()
-        fresh = pairs if pairs_are_new else pairs.join(self.seen_pairs(), ["user_id", "chapter_id"], "left_anti")
-        folder = self.store.begin(batch, self.SNAPSHOT if snapshot else "")
-        fresh.write.parquet(f"{folder}/fresh_pairs")
-        fresh = self.spark.read.schema(PAIRS_SCHEMA).parquet(f"{folder}/fresh_pairs")
-        (self.seen_pairs().unionByName(fresh) if snapshot else fresh).write.parquet(f"{folder}/new_pairs")
-        added = (
-            fresh.join(self.links, "chapter_id")
-            .groupBy("user_id", "course_id", "chapter_count")
-            .agg(F.sum("multiplicity").alias("added"))
-        )
-        old = before.select("user_id", "course_id", F.col("seen").alias("old"))
-        changed = old.join(added, ["user_id", "course_id"], "right").select(
-            "user_id",
-            "course_id",
-            (F.coalesce("old", F.lit(0)) + F.col("added")).cast("bigint").alias("seen"),
-            F.col("chapter_count").cast("bigint").alias("chapter_count"),
-        )
-        scored = changed.withColumn("ratio", completion_ratio("seen", "chapter_count")).withColumn(
-            "score", tier_points("seen", "chapter_count")
-        )
-        if snapshot:
-            keys = ["user_id", "course_id"]
-            scored = before.join(scored.select(*keys), keys, "left_anti").unionByName(scored)
-        scored.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(f"{folder}/changed")
-        if extras:
-            current = self._latest(([] if snapshot else live) + [folder])
-            for name, table in extras(current).items():
-                table.write.parquet(f"{folder}/{name}")
-        self.store.commit(batch, folder)
+        change = self.store.begin(batch)
+        with released_results(self.spark):
+            pairs = views.select("user_id", "chapter_id").where("user_id is not null and chapter_id is not null").distinct()
+            pairs = materialize(self.store.placed(pairs, change.index), "view-pairs")
+            met = [r.bucket for r in pairs.select("bucket").distinct().collect()]
+            fresh = materialize(pairs.join(change.read("pairs", met), ["user_id", "chapter_id"], "left_anti"), "new-pairs")
+            touched = change.append("pairs", fresh)
+            added = fresh.join(self.links, "chapter_id").select("user_id", "course_id", F.col("multiplicity").alias("seen"))
+            seen = change.read("seen", touched).unionByName(added).groupBy("user_id", "course_id").agg(F.sum("seen").alias("seen"))
+            change.replace("seen", self.store.placed(seen, change.index), touched)
+            seen = self.store.placed(change.read("seen", touched), change.index)
+            change.replace("standing", seen.groupBy("bucket", "course_id", "seen").agg(F.count(F.lit(1)).alias("learners")), touched)
+            for name, table in extras(self.course_totals(change)).items() if extras else ():
+                table.write.parquet(f"{change.folder}/{name}")
+            change.commit()
         return True

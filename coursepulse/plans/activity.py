@@ -46,20 +46,20 @@ def device_mix(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
 
 def monthly_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """(course_id, month, viewers) for months in the reporting range with at least one viewer."""
+    """(course_id, month, viewers) for every month with at least one viewer."""
     v = views.where(F.col("user_id").isNotNull()).select("user_id", "chapter_id", utc_month("viewed_at").alias("month"))
-    v = v.where(F.col("month").between(F.lit(GRID_FIRST_MONTH), F.lit(GRID_LAST_MONTH))).distinct()
-    return v.join(course_links(chapters), "chapter_id").groupBy("course_id", "month").agg(
+    return v.distinct().join(course_links(chapters), "chapter_id").groupBy("course_id", "month").agg(
         F.countDistinct("user_id").alias("viewers")
     )
 
 
 def popularity_trend(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """Monthly viewers per course with the previous calendar month's viewers and the change."""
+    """Monthly viewers per course in the reporting range, with those of the previous month, in range or not, and the change."""
     current = monthly_viewers(views, chapters)
     prior = current.select(
         "course_id", F.add_months("month", 1).alias("month"), F.col("viewers").alias("previous")
     )
+    current = current.where(F.col("month").between(F.lit(GRID_FIRST_MONTH), F.lit(GRID_LAST_MONTH)))
     out = current.join(prior, ["course_id", "month"], "left").withColumn(
         "previous", F.coalesce("previous", F.lit(0)).cast("bigint")
     )
@@ -218,11 +218,10 @@ m AS (
   SELECT l.course_id, date_trunc('month', v.viewed_at AT TIME ZONE 'UTC')::DATE AS month,
          count(DISTINCT v.user_id) AS viewers
   FROM chapter_views v JOIN links l USING (chapter_id)
-  WHERE v.user_id IS NOT NULL AND v.viewed_at AT TIME ZONE 'UTC' >= TIMESTAMP '2015-01-01'
-    AND v.viewed_at AT TIME ZONE 'UTC' < TIMESTAMP '2019-01-01'
-  GROUP BY ALL)
+  WHERE v.user_id IS NOT NULL GROUP BY ALL)
 SELECT a.course_id, a.month, a.viewers, coalesce(b.viewers, 0) AS previous, a.viewers - coalesce(b.viewers, 0) AS change
 FROM m a LEFT JOIN m b ON a.course_id = b.course_id AND b.month = (a.month - INTERVAL 1 MONTH)::DATE
+WHERE a.month BETWEEN DATE '2015-01-01' AND DATE '2018-12-01'
 """
 
 COURSE_MONTH_VIEW_GRID_SQL = """

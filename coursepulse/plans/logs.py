@@ -23,7 +23,8 @@ from coursepulse.functions.time import (
     utc_hour,
 )
 from coursepulse.operators.topk import top_k_per_group
-from coursepulse.sources.files import read_csv_with_header, write_table
+from coursepulse.sources.files import write_table
+from coursepulse.sources.split_csv import read_split_csv
 from coursepulse.sources.tables import SCHEMAS, Tables
 
 LOG_SCHEMA = SCHEMAS["app_logs"]
@@ -38,10 +39,9 @@ def with_log_time(logs: DataFrame) -> DataFrame:
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Log files as CSV with a header, every column text.
 
-    Messages may hold quoted multi-line stack traces, so each file is parsed
-    whole (files, not lines, are the unit of parallelism).
+    Messages may hold quoted multi-line stack traces; large files are still read by many tasks.
     """
-    return read_csv_with_header(spark, path, LOG_SCHEMA, multiline=True)
+    return read_split_csv(spark, path, LOG_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

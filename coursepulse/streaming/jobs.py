@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.time import month_name, utc_date
 from coursepulse.operators.merge import append_new_keys
-from coursepulse.operators.progress import ProgressTracker, VersionedFolders
+from coursepulse.operators.progress import ProgressTracker
+from coursepulse.operators.versions import VersionedFolders
 from coursepulse.plans.exports import LINE_KEYS, parse_view_lines, quarantined_lines, valid_views
 from coursepulse.plans.logs import ERROR_LEVELS, LOG_SCHEMA, with_log_time
 from coursepulse.functions.text import normalize_level
@@ -59,8 +60,7 @@ def _run(writer, available_now: bool = True):
 # ---------------------------------------------------------------------------
 
 
-def ranking_from_progress(progress: DataFrame, courses: DataFrame) -> DataFrame:
-    totals = progress.groupBy("course_id").agg(F.sum("score").cast("bigint").alias("score"))
+def ranking_from_totals(totals: DataFrame, courses: DataFrame) -> DataFrame:
     titles = courses.select("course_id", "title").distinct()
     return totals.join(titles, "course_id").select("course_id", "title", "score").orderBy(
         F.desc("score"), "course_id", "title"
@@ -73,24 +73,16 @@ def stream_course_ranking(
 ):
     """Maintain per-learner progress and publish the ranking after every micro-batch.
 
-    Re-watches and repeated deliveries are removed by streaming deduplication on
-    (user, chapter) (checkpointed state), and the progress store skips a batch id
-    it has already committed, so a restart neither loses nor double-counts views.
+    The progress store tells re-watches and repeated deliveries by the pairs of the
+    learners in the batch, and skips a batch id it has already committed, so a restart
+    neither loses nor double-counts views.
     """
     tracker = ProgressTracker(spark, f"{state}/progress", chapters)
-    pairs = views.select("user_id", "chapter_id").where(
-        F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()
-    ).dropDuplicates(["user_id", "chapter_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tracker.apply(
-            batch,
-            batch_id,
-            extras=lambda progress: {"ranking": ranking_from_progress(progress, courses)},
-            pairs_are_new=True,
-        )
-
-    writer = pairs.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
+        tracker.apply(batch, batch_id, extras=lambda totals: {"ranking": ranking_from_totals(totals, courses)})
+
+    writer = views.select("user_id", "chapter_id").writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
     return _run(writer, available_now)
 
 
@@ -183,8 +175,8 @@ def stream_view_exports(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_view_lines(batch)
-        append_new_keys(spark, valid_views(parsed), target, LINE_KEYS)
-        append_new_keys(spark, quarantined_lines(parsed), quarantine, LINE_KEYS)
+        append_new_keys(spark, valid_views(parsed), target, LINE_KEYS, split_by=LINE_KEYS[:1])
+        append_new_keys(spark, quarantined_lines(parsed), quarantine, LINE_KEYS, split_by=LINE_KEYS[:1])
 
     writer = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

@@ -38,7 +38,7 @@ def streaming_ingest_view_exports(spark: SparkSession, tables: str) -> DataFrame
     jobs.stream_view_exports(spark, lines, f"{state}/views", f"{state}/quarantine", f"{state}/checkpoint")
     return spark.read.schema("file_name STRING, line_no BIGINT, user_id BIGINT, chapter_id BIGINT").parquet(
         f"{state}/views"
-    )
+    ).drop("bucket")
 
 
 def streaming_hourly_views_watermarked(spark: SparkSession, tables: str) -> DataFrame:

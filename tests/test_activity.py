@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from coursepulse.plans.activity import concurrent_peaks
+from coursepulse.plans.activity import concurrent_peaks, popularity_trend
 from coursepulse.plans.text import search_lines
 
 
@@ -21,3 +21,9 @@ def test_search_counts_whole_words_once_per_line(spark):
     assert [tuple(r) for r in search_lines(lines, "driver? Shuffle driver").collect()] == [(1, 2, 2, 2, 5), (2, 1, 1, 2, 50)]
     assert search_lines(lines, "driver shuffle", 1).count() == 1
     assert search_lines(lines, " 12 ").count() == 0
+
+
+def test_first_reported_month_is_compared_with_the_month_before(spark):
+    views = spark.createDataFrame([(1, 5, datetime(2014, 12, 9)), (2, 5, datetime(2014, 12, 9)), (1, 5, datetime(2015, 1, 9))], "user_id long, chapter_id long, viewed_at timestamp")
+    chapters = spark.createDataFrame([(5, 3)], "chapter_id long, course_id long")
+    assert [tuple(r) for r in popularity_trend(views, chapters).collect()] == [(3, date(2015, 1, 1), 1, 2, -1)]

@@ -17,15 +17,15 @@ def _rank(spark, views, chapters, courses):
     return [tuple(r) for r in rank_courses(v, c, t).collect()]
 
 
-def test_three_course_example(spark):
-    views = [(14, 96), (14, 97), (13, 96), (13, 96), (14, 99), (13, 100), (13, 96)]
-    chapters = [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)]
-    courses = [(1, "How to find a better job"), (2, "Work faster harder smarter until you drop"),
-               (3, "Content Creation is a Mug's Game")]
+def test_one_learner_in_each_tier(spark):
+    """Glazing: 4 of 4 chapters and 1 of 4; kilns: 1 of 3 and 2 of 3; throwing: 3 of 5, one of them watched twice."""
+    views = [(501, c) for c in (31, 32, 33, 34)] + [(502, 41), (502, 51), (502, 52), (502, 55), (502, 52)] + [(503, 34), (503, 42), (503, 43)]
+    chapters = [(c, 7) for c in range(31, 35)] + [(c, 8) for c in range(41, 44)] + [(c, 9) for c in range(51, 56)]
+    courses = [(9, "Throwing on the wheel"), (8, "Firing a kiln"), (7, "Glazing, step by step")]
     assert _rank(spark, views, chapters, courses) == [
-        (2, "Work faster harder smarter until you drop", 10),
-        (1, "How to find a better job", 6),
-        (3, "Content Creation is a Mug's Game", 0),
+        (7, "Glazing, step by step", 10 + 0),
+        (8, "Firing a kiln", 2 + 4),
+        (9, "Throwing on the wheel", 4),
     ]
 
 

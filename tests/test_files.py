@@ -84,7 +84,7 @@ def test_ingest_is_idempotent_and_quarantines(spark, tmp_folder):
     ingest_view_files(spark, f"{tmp_folder}/exports/views-*.csv", target, quarantine)
     views = sorted(tuple(r) for r in spark.read.parquet(target).select("file_name", "line_no", "user_id").collect())
     assert views == [("views-1.csv", 1, 1), ("views-1.csv", 2, 2), ("views-2.csv", 1, 3), ("views-3.csv", 1, 4)]
-    bad = [tuple(r) for r in spark.read.parquet(quarantine).collect()]
+    bad = [tuple(r) for r in spark.read.parquet(quarantine).drop("bucket").collect()]
     assert bad == [("views-1.csv", 3, "bad")]
 
 

@@ -19,7 +19,7 @@ def test_long_chain_is_one_component(spark):
 def test_keyed_table_ignores_a_version_that_was_never_finished(spark, tmp_folder):
     table = KeyedTable(spark, f"{tmp_folder}/dim", ["id"], "id INT, name STRING")
     table.merge(spark.createDataFrame([(1, "a"), (2, "b")], "id INT, name STRING"))
-    os.makedirs(f"{tmp_folder}/dim/version=000002/_temporary")
+    os.makedirs(f"{tmp_folder}/dim/v000000000002-unfinished/rows-abc/bucket=1")
     assert table.current().count() == 2
     table.merge(spark.createDataFrame([(3, "c")], "id INT, name STRING"))
     assert sorted(map(tuple, table.current().collect())) == [(1, "a"), (2, "b"), (3, "c")]

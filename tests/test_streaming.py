@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.operators.progress import ProgressTracker
+from coursepulse.operators.versions import BucketStore
 from coursepulse.plans.courses import completion, rank_courses
 from coursepulse.plans.logs import error_bursts, month_report
 from coursepulse.sources.tables import SCHEMAS, read_table
@@ -40,11 +41,12 @@ def test_streaming_ranking_survives_restart(spark, tables, tmp_folder):
     assert got == want
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 20])
-def test_progress_batches_and_replays(spark, tables, tmp_folder, snapshot_every):
+@pytest.mark.parametrize("most_folders", [2, 20])
+def test_progress_batches_and_replays(spark, tables, tmp_folder, monkeypatch, most_folders):
     views = read_table(spark, tables, "chapter_views")
     chapters = read_table(spark, tables, "chapters")
-    tracker = ProgressTracker(spark, f"{tmp_folder}/progress", chapters, snapshot_every=snapshot_every)
+    monkeypatch.setattr(BucketStore, "MOST_FOLDERS", most_folders)
+    tracker = ProgressTracker(spark, f"{tmp_folder}/progress", chapters, buckets=8)
     by_year = F.year(F.to_date("received_at"))
     years = [2015, 2016, 2017, 2018, 2019]
     for batch, year in enumerate(years):
