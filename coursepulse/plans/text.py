@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import word_ngrams, words
+from coursepulse.operators.cosine import nearest_by_cosine
 from coursepulse.operators.minhash import similar_pairs
 from coursepulse.operators.topk import top_k_per_group
 from coursepulse.sources.files import write_lines, write_table
@@ -72,18 +73,29 @@ def keywords(lines: DataFrame, boring: DataFrame, k: int = 10) -> DataFrame:
     return top.select("course_id", F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
-def tfidf_top(lines: DataFrame, k: int = 20) -> DataFrame:
-    """Per course, the k words of highest tf * ln(N / df)."""
+def course_word_weights(lines: DataFrame) -> DataFrame:
+    """(course_id, word, weight) with tf * ln(N / df) as the weight of each word of a course."""
     counts = materialize(course_word_counts(lines))
     n_courses = counts.agg(F.countDistinct("course_id")).scalar()
     totals = counts.groupBy("course_id").agg(F.sum("n").alias("course_total"))
     df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     weighted = counts.join(totals, "course_id").join(df, "word")
     weight = (F.col("n") / F.col("course_total")) * F.log(n_courses / F.col("df"))
-    top = top_k_per_group(weighted.withColumn("weight", weight), ["course_id"], [F.desc("weight"), "word"], k)
+    return weighted.select("course_id", "word", weight.alias("weight"))
+
+
+def tfidf_top(lines: DataFrame, k: int = 20) -> DataFrame:
+    """Per course, the k words of highest weight."""
+    top = top_k_per_group(course_word_weights(lines), ["course_id"], [F.desc("weight"), "word"], k)
     return top.select("course_id", F.col("rank").cast("int").alias("rank"), "word", "weight")
 
 
+def related_courses(lines: DataFrame, k: int = 5) -> DataFrame:
+    """Per course, the k others whose word weights have the highest cosine with its own."""
+    vectors = course_word_weights(lines).toDF("id", "term", "weight")
+    return nearest_by_cosine(vectors, k).toDF("course_id", "rank", "related_course_id", "similarity")
+
+
 def search_lines(lines: DataFrame, search: str, results: int = 20) -> DataFrame:
     """The ``results`` chapters in which most words of ``search`` are spoken, then most often, and where the first is."""
     wanted = words(F.lit(search))
@@ -181,6 +193,11 @@ def course_word_tfidf(spark: SparkSession, tables: str) -> DataFrame:
     return tfidf_top(Tables(spark, tables).subtitle_lines)
 
 
+def related_courses_by_subtitles(spark: SparkSession, tables: str) -> DataFrame:
+    """Courses to suggest beside each course, found without any viewing data."""
+    return related_courses(Tables(spark, tables).subtitle_lines)
+
+
 def chapter_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return chapter_text_stats(t.subtitle_lines, t.chapters)
@@ -239,6 +256,23 @@ r AS (SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY weight DESC,
 SELECT course_id, rank::INTEGER AS rank, word, weight FROM r WHERE rank <= 20
 """
 
+RELATED_COURSES_BY_SUBTITLES_SQL = f"""
+WITH {_WORDS_CTE},
+t AS (SELECT course_id, sum(n) AS total FROM cw GROUP BY course_id),
+d AS (SELECT word, count(*) AS df FROM cw GROUP BY word),
+x AS (
+  SELECT cw.course_id, cw.word,
+         (cw.n / t.total) * ln((SELECT count(DISTINCT course_id) FROM cw) / d.df) AS weight
+  FROM cw JOIN t USING (course_id) JOIN d USING (word)),
+l AS (SELECT course_id, sqrt(sum(weight * weight)) AS length FROM x GROUP BY course_id),
+p AS (SELECT a.course_id, b.course_id AS related_course_id, sum(a.weight * b.weight) AS product
+      FROM x a JOIN x b USING (word) WHERE a.course_id <> b.course_id GROUP BY ALL),
+s AS (SELECT p.course_id, related_course_id, round(product / (a.length * b.length), 9) AS similarity
+      FROM p JOIN l a USING (course_id) JOIN l b ON b.course_id = related_course_id WHERE product > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY similarity DESC, related_course_id) AS rank FROM s WHERE similarity > 0)
+SELECT course_id, rank::INTEGER AS rank, related_course_id, similarity FROM r WHERE rank <= 5
+"""
+
 CHAPTER_WORD_COUNTS_SQL = r"""
 WITH l AS (SELECT DISTINCT ON (chapter_id, line_no) * FROM subtitle_lines),
 s AS (

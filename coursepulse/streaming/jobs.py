@@ -209,6 +209,16 @@ def stream_hourly_views(
     return _run(writer, available_now)
 
 
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(chapter_id, hour_start, hour_end, views) of the hours that ``stream_hourly_views`` still keeps open.
+
+    They are read from the stream's checkpointed state as of its last finished batch, so an hour is
+    either here or in the stream's output.  Their counts may still grow.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.chapter_id", F.col("key.window.start").alias("hour_start"), F.col("key.window.end").alias("hour_end"), F.col("value.count").alias("views"))
+
+
 def stream_error_bursts(
     spark: SparkSession, logs: DataFrame, state: str, min_errors: int = 20, available_now: bool = True
 ):

@@ -9,6 +9,7 @@ jobs are exercised against the same tables as the batch reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursepulse.operators.merge import KeyedTable
 from coursepulse.operators.progress import PROGRESS_SCHEMA, ProgressTracker
@@ -42,11 +43,12 @@ def streaming_ingest_view_exports(spark: SparkSession, tables: str) -> DataFrame
 
 
 def streaming_hourly_views_watermarked(spark: SparkSession, tables: str) -> DataFrame:
+    """Views per chapter and hour; ``final`` is false for the last hours, which later reports may still change."""
     state = fresh_dir(spark, "stream-hourly")
     jobs.stream_hourly_views(spark, jobs.table_stream(spark, tables, "chapter_views"), f"{state}/out", f"{state}/checkpoint")
-    return spark.read.schema(
-        "chapter_id BIGINT, hour_start TIMESTAMP, hour_end TIMESTAMP, views BIGINT"
-    ).parquet(f"{state}/out")
+    emitted = spark.read.schema("chapter_id BIGINT, hour_start TIMESTAMP, hour_end TIMESTAMP, views BIGINT").parquet(f"{state}/out")
+    waiting = jobs.open_hours(spark, f"{state}/checkpoint")
+    return emitted.withColumn("final", F.lit(True)).unionByName(waiting.withColumn("final", F.lit(False)))
 
 
 def incremental_user_course_progress(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ from coursepulse.plans.courses import completion, rank_courses
 from coursepulse.plans.logs import error_bursts, month_report
 from coursepulse.sources.tables import SCHEMAS, read_table
 from coursepulse.streaming import jobs
+from coursepulse.streaming.replay import streaming_hourly_views_watermarked
 
 
 def _split_views(spark, tables, folder, parts):
@@ -113,6 +114,17 @@ def test_hourly_views_drop_only_late_reports(spark, tmp_folder):
     got = sorted((r.hour_start, r.views) for r in spark.read.parquet(out).collect())
     assert got[0] == (dt.datetime(2017, 5, 1, 10), 2)
     assert (dt.datetime(2017, 5, 1, 15), 1) in got
+    waiting = [(r.hour_start, r.views) for r in jobs.open_hours(spark, ck).collect()]
+    assert waiting == [(dt.datetime(2017, 5, 1, 20), 1)]
+    assert sum(views for _, views in got + waiting) == 4
+
+
+def test_finished_and_open_hours_hold_every_view(spark, small_tables):
+    found = streaming_hourly_views_watermarked(spark, small_tables)
+    views = read_table(spark, small_tables, "chapter_views").where("chapter_id is not null")
+    expected = views.groupBy("chapter_id", F.date_trunc("hour", "viewed_at").alias("hour_start")).count()
+    assert _rows(found.select("chapter_id", "hour_start", "views")) == _rows(expected)
+    assert found.where("not final").count() > 0
 
 
 def test_bounded_dedup_drops_copies_within_the_allowance(spark, tmp_folder):
