@@ -41,12 +41,21 @@ def test_recommendations_fill_up_with_the_most_viewed_courses(spark):
     feedback = spark.createDataFrame(seen, "user_id long, course_id long")
     courses = spark.createDataFrame([(c,) for c in (10, 11, 12, 30, 40, 40)], "course_id long")
     learners = spark.createDataFrame([(1,), (3,), (4,), (None,)], "user_id long")
-    rows = sorted(ml.recommend(spark, feedback, courses, learners, k=3).collect())
+    rows = sorted(ml.recommend(feedback, courses, learners, k=3).collect())
     found = {u: [r.course_id for r in rows if r.user_id == u] for u in (1, 3, 4)}
     assert found == {1: [12, 30, 40], 3: [10, 11, 12], 4: [10, 11, 12]}
     assert len(rows) == 9 and [r.score > 0 for r in rows] == [True] + [False] * 8
 
 
+def test_each_watched_course_speaks_for_its_neighbours_only(spark):
+    """Ten learners watched courses 0 and 1, fewer and fewer the others; learner 99 only course 0."""
+    seen = [(u, c) for c in range(12) for u in range(10 if c < 2 else 12 - c)] + [(99, 0)]
+    feedback = spark.createDataFrame(seen, "user_id long, course_id long")
+    courses, learner = spark.range(12).toDF("course_id"), spark.createDataFrame([(99,)], "user_id long")
+    rows = sorted((r["rank"], r.course_id, r.score > 0) for r in ml.recommend(feedback, courses, learner, k=5, neighbours=2).collect())
+    assert rows == [(1, 1, True), (2, 2, True), (3, 3, False), (4, 4, False), (5, 5, False)]
+
+
 def test_return_forecast_orders_learners_and_ignores_later_views(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.1")
     cutoff = datetime(2018, 10, 1, tzinfo=timezone.utc)
