@@ -1,22 +1,22 @@
-"""Language-model scores from a weighted backoff model of word n-grams.
-
-Training counts every word of the corpus and keeps every longer n-gram that occurs at
-least ``LEAST`` times, however large the corpus is.  A kept n-gram has a discounted
-probability; where a text goes on with one that isn't kept, the backoff weight of the
-words before it leads to the next shorter n-gram, down to the word's own probability.
-
-Written as logarithms, these steps add up: an n-gram's value is what it gains over the
-shorter one, plus the backoff weight that whatever follows it starts from.  A text's score
-is the sum of the values of all n-grams in it, so the model is a table that texts are
-joined with.  Only n-grams with a given share of all tokens, whose number is bounded, are
-sent to every task; a bitmap of bounded size spares most n-grams without a value the join.
+"""Language-model scores from a weighted backoff automaton over word n-grams.
+
+A state is what the automaton remembers, the last words of a text.  An arc leads from a state over
+the next word to a new one; where training has no such arc, a failure arc leads to the state with one
+word fewer, down to the word alone.  Weights are smoothed: a state that training
+left ``n`` times, ``c`` of them over a word, gives it (c + S * p) / (n + S), where p is what the failure
+arc leads to and S is ``STRENGTH``.  So every n-gram of the corpus counts, however rare, and the weights of all
+words that can follow a state add up to 1.
+
+The automaton of a large corpus fits no task.  Each block of texts gets the part that its own texts
+can reach: it sends the n-grams it holds, and gets back how often training has them.  Only
+those are sent whose shorter n-grams also occur in other blocks; the count of any other is known
+where it stands.  The block then runs all of its texts through its part, from left to right.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +24,16 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.corpus import map_rows, read_corpus_table
 from coursepulse.llm.hashing import batch_word_hashes, mix
-from coursepulse.session import materialize
+from coursepulse.session import materialize, released_results
 
 END = mix(np.array([1], np.uint64))
 FACTOR = np.uint64(0x5851F42D4C957F2D)
 FOLDS, HELD_OUT = 5, 1
-DISCOUNT = 0.5
-#: Occurrences from which an n-gram of several words is kept.
-LEAST = 2
-#: Largest bitmap of kept n-grams, as a power of two of its bits.
-BITMAP = 29
-#: Training tokens for each part in which n-grams are counted.
-PART = 2_000_000
+#: How many occurrences of a state the shorter one's opinion is worth.
+STRENGTH = 5.0
+#: N-grams that a task merges, on average.
+PART = 4_000_000
+BLOCK = "block bigint, doc_id array<bigint>, ends binary, words binary, places binary"
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -48,21 +46,13 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, last, END[0]), last + np.arange(1, len(last) + 1)
 
 
-def _training_tokens(rows: dict) -> np.ndarray:
-    return tokens([t for d, t in zip(rows["doc_id"], rows["text"]) if not held_out(d)])[0]
+def pack(values: np.ndarray) -> bytes:
+    """Bytes of unsigned integers, most significant ones together, so that small values compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _place(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Positions of ``wanted`` in sorted ``names``, -1 for those not among them."""
-    if not len(names):
-        return np.full(len(wanted), -1)
-    place = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
-    return np.where(names[place] == wanted, place, -1)
-
-
-def _counted(values: np.ndarray) -> dict:
-    names, n = np.unique(values, return_counts=True)
-    return {"name": names.view(np.int64), "n": n}
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _before(values: np.ndarray) -> np.ndarray:
@@ -70,192 +60,154 @@ def _before(values: np.ndarray) -> np.ndarray:
     return np.append(np.zeros(1, values.dtype), values[:-1])[: len(values)]
 
 
-def gram_names(found: np.ndarray, common: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length up to ``order``, the name of the n-gram that ends at each token, 0 where its text is too short.
-
-    N-grams of ``common`` words are named by the words' numbers as digits, which tell their
-    parts; others by a hash, as a negative number.
-    """
-    number = _place(common, found) + 1
-    hashed, coded, inside, names = found, number, np.ones(len(found), bool), []
-    for length in range(order):
-        if length:
-            inside = _before(inside) & (_before(found) != END)
-            hashed = mix(_before(hashed) * FACTOR + found)
-            coded = np.where((_before(coded) > 0) & (number > 0), _before(coded) * (len(common) + 1) + number, 0)
-        name = np.where(coded > 0, coded, (hashed | np.uint64(2**63)).view(np.int64))
-        names.append(np.where(inside, name, 0))
-    return names
-
-
-def _fetched(df: DataFrame, **types: type) -> list[np.ndarray]:
-    """The named columns as arrays, sent to the driver in packed form."""
-    def pack(rows: dict) -> dict:
-        return {c: [np.array(rows[c], t).tobytes()] for c, t in types.items()}
-
-    found = map_rows(df.select(*types), pack, ", ".join(f"{c} binary" for c in types)).collect()
-    return [np.frombuffer(b"".join(r[c] for r in found), t) for c, t in types.items()]
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(name, n): hash and count of each token in the training documents."""
-    def count(rows: dict) -> dict:
-        return _counted(_training_tokens(rows))
-
-    return map_rows(docs.select("doc_id", "text"), count, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
+def _blocks(docs: DataFrame) -> DataFrame:
+    """One row for each few megabytes of text: ids, text ends, distinct words in order, and each token's place among them."""
+    def scan(rows: dict) -> dict:
+        found, ends = tokens(rows["text"])
+        words, places = np.unique(found, return_inverse=True)
+        return {"doc_id": [rows["doc_id"]], "ends": [ends.astype(np.int64).tobytes()], "words": [pack(np.diff(words, prepend=np.uint64(0)))],
+                "places": [zlib.compress(pack(places.astype(np.uint32)), 1)]}
 
+    columns = BLOCK.split(", ", 1)[1]
+    return map_rows(docs.select("doc_id", "text"), scan, columns).select(F.monotonically_increasing_id().alias("block"), "*")
 
-def _bit(names: np.ndarray, power: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which 64-bit word of a bitmap of 2 ** ``power`` bits stands for each name, and which bit of it."""
-    place = mix(names.view(np.uint64)) >> np.uint64(64 - power)
-    return (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
 
+class Reached:
+    """The part of the automaton that the texts of one block can reach, built from its n-grams' training counts.
 
-def bitmap(names: DataFrame) -> tuple[np.ndarray, int]:
-    """A bitmap in which the bit of every one of the names is set, and the power of two of its size."""
-    power = min(BITMAP, max(10, (8 * names.count()).bit_length()))
+    ``counts`` has, for each token and length, how often training has the n-gram that ends there, -1 where the text is
+    too short for one.  ``asked`` and ``own`` are the next longer n-grams that also may occur in other blocks.
+    """
 
-    def scan(rows: dict) -> dict:
-        place, bit = _bit(np.array(rows["name"], np.int64), power)
-        return {"place": place, "bits": (np.uint64(1) << bit).view(np.int64)}
+    def __init__(self, row: dict, totals: list[np.ndarray]):
+        self.ends = np.frombuffer(row["ends"], np.int64)
+        self.starts = np.append(0, self.ends[:-1])
+        words = np.cumsum(unpack(row["words"], np.uint64), dtype=np.uint64)
+        places = unpack(zlib.decompress(row["places"]), np.uint32).astype(np.int64)
+        trained = np.repeat([not held_out(d) for d in row["doc_id"]], self.ends - self.starts)
+        found, names, inside, open_ = words[places], words[places], np.ones(len(places), bool), np.ones(len(places), bool)
+        self.counts: list[np.ndarray] = []
+        for length in range(len(totals) + 1):
+            if length:
+                inside = _before(inside) & (_before(found) != END)
+                names = np.where(inside, mix(_before(names) * FACTOR + found), np.uint64(0))
+                open_ = inside & open_ & _before(open_)
+                distinct, places = np.unique(names, return_inverse=True)
+            else:
+                distinct = words
+            own = np.bincount(places[trained], minlength=len(distinct))
+            elsewhere = np.zeros(len(distinct), bool)
+            elsewhere[places] = open_
+            if length == len(totals):
+                self.asked, self.own = distinct[elsewhere], own[elsewhere].astype(np.uint64)
+                return
+            whole, shared = own.copy(), np.zeros(len(distinct), bool)
+            whole[elsewhere], shared[elsewhere] = totals[length] >> np.uint64(1), totals[length] & np.uint64(1)
+            open_ = shared[places]
+            self.counts.append(np.where(inside, whole[places], -1))
+
+    def chances(self, size: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability by its own count alone, and by the arc that the automaton takes to it."""
+        alone = (self.counts[0] + 0.5) / size
+        chance = alone
+        for shorter, longer in zip(self.counts, self.counts[1:]):
+            chance = np.where(longer >= 0, (longer + STRENGTH * chance) / (_before(shorter) + STRENGTH), chance)
+        return alone, chance
+
+
+def _with_totals(blocks: DataFrame, totals: list[DataFrame]) -> DataFrame:
+    for length, found in enumerate(totals):
+        blocks = blocks.join(found.withColumnRenamed("totals", f"totals{length}"), "block", "left")
+    return blocks
+
+
+def _per_block(function: Callable[[dict, Reached], dict], lengths: int) -> Callable[[dict], dict]:
+    """Apply ``function`` to each row of blocks and the part of the automaton that its totals give."""
+    def run(rows: dict) -> dict:
+        found: dict[str, list] = {}
+        for i in range(len(rows["block"])):
+            row = {c: v[i] for c, v in rows.items()}
+            totals = [np.concatenate([unpack(t["totals"], np.uint64) for t in row[f"totals{k}"] or []] or [np.zeros(0, np.uint64)]) for k in range(lengths)]
+            for c, values in function(row, Reached(row, totals)).items():
+                found.setdefault(c, []).extend(values)
+        return found
 
-    found = map_rows(names, scan, "place bigint, bits bigint").groupBy("place").agg(F.bit_or("bits").alias("bits"))
-    places, marks = _fetched(found, place=np.int64, bits=np.int64)
-    bits = np.zeros(2 ** (power - 6), np.uint64)
-    bits[places] = marks.view(np.uint64)
-    return bits, power
+    return run
 
 
-def _marked(names: np.ndarray, bits: np.ndarray, power: int) -> np.ndarray:
-    """Whether each name may be in the bitmap; False is certain."""
-    word, bit = _bit(names, power)
-    return (bits[word] >> bit & np.uint64(1)) > 0
+def training_counts(blocks: DataFrame, shorter: list[DataFrame], parts: int) -> DataFrame:
+    """(block, part, totals, tokens, distinct): how often training has each n-gram that a block asks for.
 
+    An answer is twice that number, plus 1 if other blocks hold the n-gram too, in training or not.
+    ``shorter`` has the answers for all shorter n-grams.  Names are hashes and split into ``parts`` ranges of equal width.
+    """
+    edges = np.array([part * 2**64 // parts for part in range(1, parts)], np.uint64)
 
-def gram_counts(docs: DataFrame, shorter: DataFrame, common: np.ndarray, length: int, parts: int) -> DataFrame:
-    """(name, n, context, suffix) of each kept n-gram of ``length`` words: its name, count, and the names without its last and first word.
+    def ask(row: dict, reached: Reached) -> dict:
+        places = np.append(np.append(0, np.searchsorted(reached.asked, edges)), len(reached.asked))
+        sent = [(part, a, b) for part, (a, b) in enumerate(zip(places[:-1].tolist(), places[1:].tolist())) if a < b]
+        return {
+            "part": [part for part, _, _ in sent], "block": [row["block"]] * len(sent),
+            "names": [pack(np.diff(reached.asked[a:b], prepend=np.uint64(0))) for _, a, b in sent],
+            "own": [pack(reached.own[a:b]) for _, a, b in sent],
+        }
 
-    Only n-grams whose context and suffix are kept, in ``shorter``, can occur often enough themselves.
-    Tasks exchange packed counts in ``parts`` parts.
-    """
-    shared, base = docs.sparkSession.sparkContext.broadcast((common, *bitmap(shorter.where(F.col("n") >= LEAST).select("name")))), len(common) + 1
-
-    def count(rows: dict) -> dict:
-        common, bits, power = shared.value
-        before, here = gram_names(_training_tokens(rows), common, length)[-2:]
-        likely = _marked(before, bits, power)
-        names, first, n = np.unique(np.where(likely & _before(likely), here, 0), return_index=True, return_counts=True)
-        names, first, n = (x[names != 0] for x in (names, first, n))
-        part = (mix(names.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
-        by_part = np.argsort(part, kind="stable")
-        found = {"part": [], "names": [], "n": [], "pieces": []}
-        for inside in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1) if len(names) else []:
-            hashed = first[inside][names[inside] < 0]  # the parts of the others follow from their names
-            found["part"].append(int(part[inside[0]]))
-            found["names"].append(names[inside].tobytes())
-            found["n"].append(n[inside].astype(np.int32).tobytes())
-            found["pieces"].append(np.stack([_before(before)[hashed], before[hashed]], 1).tobytes())
+    def merge(rows: dict) -> dict:
+        found: dict[str, list] = {c: [] for c in ("block", "part", "totals", "tokens", "distinct")}
+        for part, asking in zip(rows["part"], rows["asking"]):
+            names = [np.cumsum(unpack(a["names"], np.uint64), dtype=np.uint64) for a in asking]
+            distinct, places = np.unique(np.concatenate(names), return_inverse=True)
+            total = np.bincount(places, np.concatenate([unpack(a["own"], np.uint64) for a in asking]), len(distinct)).astype(np.uint64)
+            answer = total * np.uint64(2) + (np.bincount(places) > 1)
+            ends = np.cumsum([len(n) for n in names])
+            found["block"] += [a["block"] for a in asking]
+            found["part"] += [part] * len(asking)
+            found["totals"] += [pack(answer[p]) for p in np.split(places, ends[:-1])]
+            # Sums over the part stand in its first row only.
+            found["tokens"] += [int(total.sum())] + [0] * (len(asking) - 1)
+            found["distinct"] += [int((total > 0).sum())] + [0] * (len(asking) - 1)
         return found
 
-    def merge(rows: dict) -> dict:
-        merged = []
-        for packed in rows["packed"]:
-            names, n = (np.frombuffer(b"".join(p[c] for p in packed), t) for c, t in (("names", np.int64), ("n", np.int32)))
-            pieces = np.stack([names // base, names % base ** (length - 1)], 1)
-            pieces[names < 0] = np.frombuffer(b"".join(p["pieces"] for p in packed), np.int64).reshape(-1, 2)
-            names, first, place = np.unique(names, return_index=True, return_inverse=True)
-            n = np.bincount(place, n, len(names)).astype(np.int64)
-            merged.append(np.column_stack([names, n, pieces[first]])[n >= LEAST])
-        return dict(zip(("name", "n", "context", "suffix"), np.concatenate(merged).T))
+    asked = map_rows(_with_totals(blocks, shorter), _per_block(ask, len(shorter)), "part bigint, block bigint, names binary, own binary")
+    together = asked.groupBy("part").agg(F.collect_list(F.struct("block", "names", "own")).alias("asking"))
+    return map_rows(together, merge, "block bigint, part bigint, totals binary, tokens bigint, distinct bigint")
 
-    packed = map_rows(docs.select("doc_id", "text"), count, "part bigint, names binary, n binary, pieces binary")
-    together = packed.groupBy("part").agg(F.collect_list(F.struct("names", "n", "pieces")).alias("packed")).select("packed")
-    return map_rows(together, merge, "name bigint, n bigint, context bigint, suffix bigint")
 
+def _by_block(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("totals"))
 
-def train(docs: DataFrame, counts: DataFrame, common: np.ndarray, order: int, size: float) -> DataFrame:
-    """(name, n, value, base): what each known n-gram adds to a score, and for single words also to the base score.
 
-    ``size`` is the number of training tokens, smoothed by half a token for each distinct one.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
-    def name(rows: dict) -> dict:
-        return {"name": gram_names(np.array(rows["name"], np.int64).view(np.uint64), shared.value, 1)[0], "n": rows["n"]}
-
-    words = map_rows(counts, name, "name bigint, n bigint").withColumn("share", (F.col("n") + 0.5) / size)
-    words = materialize(words, "words")
-    shorter, lengths, parts = words, [], int(size // PART) + 1
-    for length in range(2, order + 1):
-        shorter = materialize(gram_counts(docs, shorter, common, length, parts), "gram-counts")
-        lengths.append(shorter)
-    none = words.select("name", "n", F.col("name").alias("context"), F.col("name").alias("suffix")).where("false")
-    grams = reduce(DataFrame.unionByName, lengths, none)
-    whole = words.select("name", "n").unionByName(grams.select("name", "n")).toDF("context", "whole")
-    grams = materialize(grams.join(whole, "context").withColumn("share", (F.col("n") - DISCOUNT) / F.col("whole")), "gram-shares")
-    lower = words.select("name", "share").unionByName(grams.select("name", "share")).toDF("suffix", "lower")
-    grams = materialize(grams.join(lower, "suffix").select("name", "n", "context", "share", "lower"), "grams")
-    left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("share", "lower")]
-    backoff = materialize(grams.groupBy("context").agg(F.log10(left[0] / left[1]).alias("backoff")), "backoff")
-    gains = grams.join(backoff, "context").select(
-        "name", "n", (F.log10(F.col("share") / F.col("lower")) - F.col("backoff")).alias("gain"), F.lit(None).cast("double").alias("base")
-    ).unionByName(words.select("name", "n", F.log10("share").alias("gain"), F.log10("share").alias("base")))
-    return gains.join(backoff.withColumnRenamed("context", "name"), "name", "left").select(
-        "name", "n", (F.col("gain") + F.coalesce("backoff", F.lit(0.0))).alias("value"), "base"
-    )
-
-
-def score_documents(docs: DataFrame, order: int = 3, word_share: float = 1e-6, gram_share: float = 1e-6) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs`` (doc_id, text).
 
     A fifth of the documents, by checksum of their ids, is held out from training.
-    ``base_score`` uses word counts alone, ``score`` all kept n-grams; both are log10
+    ``base_score`` uses word counts alone, ``score`` n-grams of up to ``order`` words; both are log10
     probabilities of the text with its end.  A null text is scored as an empty one.
-    The shares of all tokens from which words are numbered and n-grams sent to every
-    task decide on the speed only, not on the scores.
     """
-    context = docs.sparkSession.sparkContext
-    counts = materialize(word_counts(docs), "word-counts")
-    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    size = total + 0.5 * (distinct + 1)
-    # Names of ``order`` numbered words have to fit into 63 bits.
-    often = counts.where(F.col("n") >= max(word_share, 2 ** (-62 / order)) * total)
-    common = np.sort(_fetched(often, name=np.int64)[0].view(np.uint64))
-    model = materialize(train(docs, counts, common, order, size), "gram-values")
-    usual = F.col("n") >= gram_share * total
-    top = _fetched(model.where(usual), name=np.int64, value=float, base=float)
-    by_name = np.argsort(top[0])
-    rarer = model.where(~usual)
-    shared = context.broadcast((common, *(x[by_name] for x in top), *bitmap(rarer.select("name"))))
-
-    def scan(rows: dict) -> dict:
-        common, names, values, bases, bits, power = shared.value
-        found, last = tokens(rows["text"])
-        first = np.append(0, last[:-1])
-        grams = np.stack(gram_names(found, common, order), 1)
-        place = _place(names, grams)
-        sent = place >= 0
-        value, base = np.where(sent, np.append(values, 0.0)[place], 0.0), np.where(sent[:, 0], np.append(bases, 0.0)[place[:, 0]], 0.0)
-        asked = ~sent & (grams != 0) & _marked(grams, bits, power)
-        return {
-            "doc_id": rows["doc_id"], "held_out": [held_out(d) for d in rows["doc_id"]],
-            "n_tokens": last - first, "n_known": np.add.reduceat(sent[:, 0].astype(np.int64), first),
-            "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(value.sum(1), first),
-            "rare": [grams[a:b][asked[a:b]] for a, b in zip(first, last)],
-        }
-
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    scored = map_rows(docs.select("doc_id", "text"), scan, schema).withColumn("row", F.monotonically_increasing_id())
-    scored = materialize(scored, "frequent-scores")
-    rare = scored.select("row", F.explode("rare").alias("name")).join(rarer, "name")
-    rest = rare.groupBy("row").agg(F.sum("value").alias("more"), F.sum("base").alias("more_base"), F.count("base").alias("seen"))
-    known = F.col("n_known") + F.coalesce("seen", F.lit(0))
-    unseen = (F.col("n_tokens") - known) * math.log10(0.5 / size)
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0)) + unseen).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0)) + unseen).alias("score"),
-    )
+    with released_results(docs.sparkSession):
+        blocks = materialize(_blocks(docs), "token-blocks")
+        names = (blocks.agg(F.sum(F.length("words"))).first()[0] or 0) // 8
+        totals: list[DataFrame] = []
+        total = distinct = 0
+        for length in range(order):
+            answers = materialize(training_counts(blocks, totals, int(names * (length * 3 + 1) // PART) + 1), "training-counts")
+            if not length:
+                total, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
+            totals.append(_by_block(answers))
+        size = total + 0.5 * (distinct + 1)
+
+        def score(row: dict, reached: Reached) -> dict:
+            alone, chance = reached.chances(size)
+            known = np.add.reduceat((reached.counts[0] > 0).astype(np.int64), reached.starts)
+            return {
+                "doc_id": row["doc_id"], "held_out": [held_out(d) for d in row["doc_id"]], "n_tokens": reached.ends - reached.starts, "n_known": known,
+                "train_tokens": [total] * len(row["doc_id"]),
+                "base_score": np.add.reduceat(np.log10(alone), reached.starts), "score": np.add.reduceat(np.log10(chance), reached.starts),
+            }
+
+        schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+        scores = map_rows(_with_totals(blocks, totals), _per_block(score, order), schema)
+        return materialize(scores, "document-scores", outlives=True)
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

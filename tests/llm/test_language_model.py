@@ -4,7 +4,8 @@ import math
 import random
 import zlib
 from collections import Counter
-from functools import cache
+
+import pytest
 
 from coursepulse.llm import language_model as lm
 
@@ -27,7 +28,7 @@ def test_base_scores_equal_a_plain_count(spark):
     split = lambda t: [*"".join(c.lower() if "A" <= c <= "Z" else c for c in t or "").split(), None]
     counts = Counter(w for d, t in rows if not held(d) for w in split(t))
     n, v = sum(counts.values()), len(counts)
-    found = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), word_share=0.01, gram_share=0.001).collect()
+    found = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(found) == len(rows)
     expected = {d: (held(d), split(t)) for d, t in rows}
     for r in found:
@@ -40,45 +41,36 @@ def test_base_scores_equal_a_plain_count(spark):
 
 
 def plain_model(rows):
-    """(words, contexts, probability of a word after a context), from plain counts of n-grams that occur twice or more."""
+    """(words, states, probability of a word after a state), from plain counts of all n-grams."""
     split = lambda t: [*t.lower().split(), None]
     texts = [split(t) for d, t in rows if not lm.held_out(d)]
     counts = Counter(tuple(t[i : i + k]) for t in texts for k in (1, 2, 3) for i in range(len(t) - k + 1))
     words = [g[0] for g in counts if len(g) == 1]
     size = sum(map(len, texts)) + 0.5 * (len(words) + 1)
-    after = {}
-    for g, n in counts.items():
-        if len(g) > 1 and n > 1:
-            after.setdefault(g[:-1], {})[g[-1]] = (n - 0.5) / counts[g[:-1]]
-
-    @cache
-    def weight(context):
-        kept = after[context]
-        return (1 - sum(kept.values())) / (1 - sum(chance(w, context[1:]) for w in kept))
 
-    def chance(word, context):
-        if not context:
+    def chance(word, state):
+        if not state:
             return (counts[word,] + 0.5) / size
-        if context not in after:
-            return chance(word, context[1:])
-        return after[context].get(word) or weight(context) * chance(word, context[1:])
+        return (counts[*state, word] + lm.STRENGTH * chance(word, state[1:])) / (counts[state] + lm.STRENGTH)
 
-    return words, list(after), chance
+    return words, [g for g in counts if len(g) < 3 and g[-1] is not None], chance
 
 
-def test_scores_use_every_repeated_ngram_and_sum_to_one(spark):
-    rows = [(d, t.replace("ü", "u")) for d, t in texts(200)]
-    words, contexts, chance = plain_model(rows)
-    assert len(contexts) > 50
-    for context in contexts:
-        assert math.isclose(sum(chance(w, context) for w in [*words, "never seen"]), 1, abs_tol=1e-6)
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for shares in ((0.0, 0.0), (0.03, 0.01)):
-        found = {r.doc_id: r.score for r in lm.score_documents(docs, 3, *shares).collect()}
-        for d, t in rows:
-            read = [*t.lower().split(), None]
-            expected = sum(math.log10(chance(w, tuple(read[max(0, i - 2) : i]))) for i, w in enumerate(read))
-            assert math.isclose(found[d], expected, abs_tol=1e-6)
+@pytest.mark.parametrize("blocks, part", [(1, lm.PART), (7, 500)])
+def test_scores_equal_a_plain_model_that_sums_to_one(spark, monkeypatch, blocks, part):
+    """However many blocks hold the texts and parts merge their n-grams."""
+    monkeypatch.setattr(lm, "PART", part)
+    rows = [(d, t.replace("ü", "u")) for d, t in texts(200)] + [(900, "w1 w8 " * 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(blocks)
+    words, states, chance = plain_model(rows)
+    assert len(states) > 50
+    for state in states[::7]:
+        assert math.isclose(sum(chance(w, state) for w in [*words, "never seen"]), 1, abs_tol=1e-6)
+    found = {r.doc_id: r.score for r in lm.score_documents(docs).collect()}
+    for d, t in rows:
+        read = [*t.lower().split(), None]
+        expected = sum(math.log10(chance(w, tuple(read[max(0, i - 2) : i]))) for i, w in enumerate(read))
+        assert math.isclose(found[d], expected, abs_tol=1e-6)
 
 
 def test_empty_table(spark):
