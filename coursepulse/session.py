@@ -22,8 +22,8 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-#: Folders of the tables that ``materialize`` wrote in this process and nobody released yet.
-_materialized: list[str] = []
+#: Folders of the tables that ``materialize`` wrote in this process and nobody released yet, by block of ``released_results``.
+_materialized: list[list[str]] = [[]]
 
 
 def build_session(
@@ -69,17 +69,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+def materialize(df: DataFrame, label: str = "materialized", outlives: bool = False) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared work folder and read it back.
 
     Used where several branches of a job read the same expensive intermediate
     result (they then scan the table instead of recomputing it) and to cut the
     lineage of iterative jobs (a lost executor re-reads the table instead of
     replaying every round).  Unlike ``checkpoint()``, the write computes its input
-    only once.
+    only once.  A table that ``outlives`` the present block of ``released_results``, as
+    the result of a job does, is left to the block around it.
     """
     path = fresh_dir(df.sparkSession, label)
-    _materialized.append(path)
+    _materialized[-2 if outlives and len(_materialized) > 1 else -1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -91,10 +92,10 @@ def released_results(spark: SparkSession) -> Iterator[None]:
     For jobs that have written their output by then; frames that still read those
     tables can't be used afterwards.
     """
-    first = len(_materialized)
+    _materialized.append([])
     try:
         yield
     finally:
-        while len(_materialized) > first:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_materialized.pop())
+        for name in _materialized.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
