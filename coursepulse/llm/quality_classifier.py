@@ -23,17 +23,24 @@ from coursepulse.llm.corpus import map_rows, read_corpus_table
 from coursepulse.llm.hashing import mix, word_hashes
 
 TRAITS = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
+#: Whether each code point is an upper-case letter; none lies beyond.
+_UPPER = np.array([chr(c).isupper() for c in range(0x1F200)])
 _NOT_LETTERS = re.compile(r"[!-/:-@\[-`{-~]+")
 
 
+def upper_share(text: str) -> float:
+    """Upper-case letters as a share of all characters; 0 for an empty text."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return float(_UPPER[points[points < len(_UPPER)]].sum() / max(1, len(points)))
+
+
 def features(text: str | None) -> np.ndarray:
     """Distinct hashes of the text's words without punctuation, and of its rounded style figures."""
     text = text or ""
     marks, bare = _NOT_LETTERS.findall(text), _NOT_LETTERS.sub(" ", text)
     words = word_hashes(bare)
     found, n = np.unique(words), max(len(words), 1)
-    upper = sum(map(str.isupper, bare[:: max(1, len(bare) // 2000)])) / max(1, min(len(bare), 2000))
-    style = (min(4, round(4 * sum(map(len, marks)) / n)), round(4 * upper), round(4 * len(found) / n), min(6, len(text.split("\n")) // 8))
+    style = (min(4, round(4 * sum(map(len, marks)) / n)), round(4 * upper_share(bare)), round(4 * len(found) / n), min(6, len(text.split("\n")) // 8))
     return np.concatenate([found, mix(np.array([1000 * (k + 1) + v for k, v in enumerate(style)], np.uint64))])
 
 
@@ -69,7 +76,7 @@ class WordModel:
 
 def train(docs: DataFrame, labels: DataFrame, sample: int) -> dict[str, WordModel | None]:
     """A model per trait, from up to ``sample`` labelled documents of each combination of labels."""
-    known = labels.select("doc_id", F.col("quality").cast("int"), F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
+    known = labels.select("doc_id", F.col("quality").cast("int"), F.col("toxic").cast("int"))
     parts = [
         known.where((F.col("quality") == quality) & (F.col("toxic") == toxic)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
         for quality in (0, 1) for toxic in (0, 1)
@@ -77,10 +84,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int) -> dict[str, WordMode
     chosen = reduce(DataFrame.unionByName, parts)
 
     def scan(rows: dict) -> dict:
-        return {**{c: rows[c] for c in ("quality", "toxic")}, "found": [features(t).view(np.int64) for t in rows["text"]]}
+        return {**{c: rows[c] for c in ("quality", "toxic")}, "found": [features(t).tobytes() for t in rows["text"]]}
 
-    rows = map_rows(docs.select("doc_id", "text").join(chosen, "doc_id"), scan, "quality int, toxic int, found array<bigint>").collect()
-    found = [np.array(r.found, np.int64).view(np.uint64) for r in rows]
+    # The chosen ids are bounded by the sample, so the texts stay where they are.
+    rows = map_rows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), scan, "quality int, toxic int, found binary").collect()
+    found = [np.frombuffer(r.found, np.uint64) for r in rows]
     marks = {"low_quality": np.array([r.quality == 0 for r in rows], float), "toxic": np.array([r.toxic == 1 for r in rows], float)}
     return {trait: WordModel(found, m) if 0 < m.sum() < len(m) else None for trait, m in marks.items()}
 
@@ -115,8 +123,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000) ->
 
     A document is kept if both are below one half.  Null texts are judged by their site
     and the style of an empty text; null sources and languages are sites and paths of
-    their own.  Without labels of both kinds a trait's probability is 0.
+    their own.  Without labels of both kinds a trait's probability is 0.  Of several labels of a document the worst ones count.
     """
+    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     models = train(docs, labels, sample)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 

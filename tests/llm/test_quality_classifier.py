@@ -2,7 +2,7 @@
 
 import random
 
-from coursepulse.llm.quality_classifier import classify_quality, site_rates
+from coursepulse.llm.quality_classifier import classify_quality, site_rates, upper_share
 
 
 def corpus(spark):
@@ -39,3 +39,8 @@ def test_without_labels(spark):
     docs, labels = corpus(spark)
     assert classify_quality(docs, labels.limit(0)).where("kept").count() == 1503
     assert classify_quality(docs.limit(0), labels).count() == 0
+
+
+def test_share_of_capitals_covers_the_whole_text():
+    for text in ("", "aB", "É" + "x" * 2999, ("Ab" * 1500 + "c" * 6000) * 3, "🅰 𝐀 ß Ω" * 700):
+        assert upper_share(text) == sum(map(str.isupper, text)) / max(1, len(text))
