@@ -1,15 +1,16 @@
 """URL filters: fixed rules, and a tree of path templates judged by the pages that rules decide.
 
-Paths are cut into segments and generalised: digits become ``#``, and where a
-branching point has about as many different segments as pages, they all become ``*``.
-Sibling branches whose share of blocked pages does not differ from that of all
-siblings are merged.  Going down a host's tree, each template's share is smoothed
+Paths are cut into segments and generalised from a host down: digits become ``#``, and where many
+segments branch off, those whose share of blocked pages doesn't differ from that of all are merged into
+``*``, with everything below them.  Going down, each template's share is smoothed
 toward that of its parent, a host's toward that of all pages.  Pages without a rule get the
 verdict of their template.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,56 +47,58 @@ def _first_rule(rules: tuple, result) -> Column:
     return chosen
 
 
-def _templates(paths: DataFrame, varied: int) -> DataFrame:
-    """Add ``nodes`` to distinct (host, segments): the ids of the templates from the host down."""
-    steps = paths.select("host", "segments", "pages", F.posexplode("segments").alias("depth", "segment"))
-    parent = F.xxhash64("host", F.slice("segments", 1, F.col("depth"))).alias("parent")
-    children = steps.groupBy("host", parent, "depth", "segment").agg(F.sum("pages").alias("pages"))
-    variable = children.groupBy("parent").agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("pages")).where(
-        (F.col("n") >= varied) & (2 * F.col("n") >= F.col("pages"))
-    ).select("parent", F.lit("*").alias("wild"))
-    named = steps.withColumn("parent", parent).join(variable, "parent", "left").groupBy("host", "segments").agg(
-        F.array_sort(F.collect_list(F.struct("depth", F.coalesce("wild", "segment").alias("name")))).alias("names")
-    )
-    whole = F.coalesce(F.transform("names", lambda x: x["name"]), F.expr("array('')"))
-    nodes = F.transform(F.sequence(F.lit(0), F.size("segments")), lambda d: F.xxhash64("host", F.slice("template", F.lit(1), d)))
-    return paths.join(named, ["host", "segments"], "left").withColumn("template", whole).withColumn("nodes", nodes).drop("names")
-
-
-def template_verdicts(paths: DataFrame, varied: int, strength: float) -> DataFrame:
-    """(host, segments, template, blocked_share) for distinct paths with ``pages``, ``judged`` and ``blocked`` counts."""
-    placed = materialize(_templates(paths, varied), "path-templates")
-    total = placed.agg((F.coalesce(F.sum("blocked"), F.lit(0)) + 1) / (F.coalesce(F.sum("judged"), F.lit(0)) + 2)).first()[0]
-    steps = placed.select("judged", "blocked", "nodes", F.posexplode("nodes").alias("depth", "node"))
-    sums = [F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")]
-    nodes = steps.groupBy("node", "depth", F.get("nodes", F.col("depth") - 1).alias("parent")).agg(*sums)
-    around = nodes.where("parent is not null").groupBy("parent").agg(F.sum("judged").alias("all"), F.sum("blocked").alias("bad"))
-    share = F.col("bad") / F.greatest("all", F.lit(1))
-    gap = F.abs(F.col("blocked") - F.col("judged") * share) / F.sqrt(F.col("judged") * share * (1 - share) + 0.25)
-    beside = nodes.join(around, "parent", "left").withColumn("alike", F.coalesce(gap < 2, F.lit(False)))
-    merged = beside.where("alike").groupBy("parent").agg(F.sum("judged").alias("m_judged"), F.sum("blocked").alias("m_blocked"))
-    evidence = beside.join(merged, "parent", "left").select(
-        "node",
-        F.when(F.col("alike"), F.col("m_judged")).otherwise(F.col("judged")).alias("judged"),
-        F.when(F.col("alike"), F.col("m_blocked")).otherwise(F.col("blocked")).alias("blocked"),
-    )
-    chain = placed.select("host", "segments", "template", F.posexplode("nodes").alias("depth", "node")).join(evidence, "node")
-    down = F.array_sort(F.collect_list(F.struct("depth", "judged", "blocked")))
-    smoothed = F.aggregate(
-        down, F.lit(float(total)), lambda above, x: (x["blocked"] + strength * above) / (x["judged"] + strength)
-    )
-    return chain.groupBy("host", "segments").agg(F.first("template").alias("template"), smoothed.alias("blocked_share"))
+def _generalised(branches: DataFrame, varied: int) -> DataFrame:
+    """Add ``name`` to the branches (node, segment, judged, blocked) below each node: the segment, or ``*``.
+
+    Where a node has at least ``varied`` branches, those whose share of blocked pages doesn't differ from that of all of
+    them beyond chance are one variable segment.
+    """
+    crowded = branches.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked")
+    ).where(F.col("n") >= varied)
+    rate = F.col("all_blocked") / F.greatest("all_judged", F.lit(1))
+    gap = F.abs(F.col("blocked") - F.col("judged") * rate) / F.sqrt(F.col("judged") * rate * (1 - rate) + 0.25)
+    return branches.join(crowded, "node", "left").withColumn("name", F.when(gap < 3, "*").otherwise(F.col("segment"))).drop("n", "all_judged", "all_blocked")
+
+
+def path_templates(paths: DataFrame, varied: int, strength: float, levels: int) -> DataFrame:
+    """(host, segments, template, blocked_share) for distinct paths with ``judged`` and ``blocked`` counts.
+
+    The tree is built from the hosts down.  Branches that became one are pooled before the next
+    level is looked at, so pages of one shape share a template whatever stands in its variable segments.
+    """
+    total = paths.agg((F.coalesce(F.sum("blocked"), F.lit(0)) + 1) / (F.coalesce(F.sum("judged"), F.lit(0)) + 2)).first()[0]
+    open_ = paths.select("host", "segments", "judged", "blocked", F.lit(0).cast("long").alias("node"), F.array().cast("array<string>").alias("names"), F.lit(float(total)).alias("share"))
+    finished = []
+    for level in range(levels + 1):
+        segment = F.get("segments", F.lit(level - 1)) if level else F.col("host")
+        here = open_.withColumn("segment", segment)
+        branches = here.groupBy("node", "segment").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"), F.first("share").alias("above"))
+        branches = materialize(_generalised(branches, varied) if level else branches.withColumn("name", F.col("segment")), "url-branches")
+        pooled = branches.groupBy("node", "name").agg(((F.sum("blocked") + strength * F.first("above")) / (F.sum("judged") + strength)).alias("share"))
+        named = branches.select("node", "segment", "name").join(pooled, ["node", "name"])
+        following = here.drop("share").join(named, ["node", "segment"]).select(
+            "host", "segments", "judged", "blocked", F.xxhash64("node", "name").alias("node"), F.concat("names", F.array("name")).alias("names"), "share"
+        )
+        following = materialize(following, "url-paths")
+        ended = (F.size("segments") <= level) | F.lit(level == levels)
+        finished.append(following.where(ended))
+        open_ = following.where(~ended)
+        if open_.isEmpty():
+            break
+    template = F.array_join(F.slice("names", F.lit(2), F.size("names")), "/")
+    return reduce(DataFrame.unionByName, finished).select("host", "segments", template.alias("template"), F.col("share").alias("blocked_share"))
 
 
 def judge_urls(
-    pages: DataFrame, rules: tuple = RULES, threshold: float = 0.7, varied: int = 10, strength: float = 5.0
+    pages: DataFrame, rules: tuple = RULES, threshold: float = 0.7, varied: int = 10, strength: float = 5.0, levels: int = 12
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, template, blocked_share) for each row of ``pages`` (page_id, url).
 
     ``rule`` names the longest fitting rule, or is null where the page's template
     decides: it is blocked from a smoothed share of ``threshold`` on.  ``varied`` is the least
     number of different segments that can become ``*``; ``strength`` is how many
-    pages the parent's share counts for.
+    pages the parent's share counts for.  Paths with more than ``levels`` segments share the template of their first ones.
     """
     segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "#"), "/"), lambda s: s != "")
     split = split_url(pages).withColumns({
@@ -104,13 +107,13 @@ def judge_urls(
         "segments": segments,
     })
     paths = split.groupBy("host", "segments").agg(
-        F.count(F.lit(1)).alias("pages"), F.count("ruled").alias("judged"), F.count_if(F.col("ruled") == "block").alias("blocked")
+        F.count("ruled").alias("judged"), F.count_if(F.col("ruled") == "block").alias("blocked")
     )
-    learned = template_verdicts(materialize(paths, "url-paths"), varied, strength)
+    learned = path_templates(materialize(paths, "url-paths"), varied, strength, levels)
     by_template = F.when(F.col("blocked_share") >= threshold, "block").otherwise("allow")
     return split.join(learned, ["host", "segments"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_template).alias("verdict"),
-        F.array_join("template", "/").alias("template"), "blocked_share",
+        "template", "blocked_share",
     )
 
 
