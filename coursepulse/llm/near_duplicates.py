@@ -1,12 +1,11 @@
 """Near-duplicate documents: a chosen-path join on sets of 5-word windows.
 
-A set follows, in each run, a path of two tokens sampled from it by min-wise hashing;
-two sets share a sampled token with a probability equal to their Jaccard similarity.
-Sets with the same path so far stand in one bucket.  A small bucket of one token is
-compared by brute force; a larger one is split by the second token.  What then stands
-together is compared in full, however large it is, block against block in tasks of
-bounded size.  Runs repeat with other tokens until the target recall is met, which so
-holds for groups of any size.
+All sets start in one bucket.  A bucket that isn't small is split by one or two tokens sampled from its
+members by min-wise hashing, which similar sets share with a probability equal to their
+Jaccard similarity; a set goes into a new bucket for each token.  As there are more tokens than are lost at
+the threshold, a similar pair stays together somewhere however deep the splits go, while sets that only have a common
+passage part ways.  Small buckets are compared by brute force, and so are those whose members are alike, which no
+split would make much smaller.  Runs repeat with other tokens until the target recall is met.
 
 Documents with equal sets are represented by one of them from the start.  Members of a
 bucket that look alike on their tokens are compared on their whole sets, inside the
@@ -18,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +26,17 @@ from pyspark.sql import functions as F
 from coursepulse.llm.corpus import map_rows, read_corpus_table
 from coursepulse.llm.hashing import mix, window_hashes, word_hashes
 from coursepulse.operators.components import connected_components
+from coursepulse.operators.topk import top_k_per_group
 from coursepulse.session import materialize
 
 WINDOW = 5
 TOKENS = 64
-#: Tokens on the path at each split.
-DEPTHS = (1, 2)
 #: Largest bucket that is not split further.
 SMALL = 256
+#: Mean similarity from which the members of a large bucket count as alike, and how many of them are looked at for it.
+ALIKE, PROBES = 0.7, 32
+#: Longest path.
+DEEPEST = 16
 #: Members of a block, on average; larger buckets are compared block against block.
 BLOCK = 512
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,20 +58,34 @@ def sampled_tokens(members: np.ndarray) -> np.ndarray:
 
 
 def runs_needed(threshold: float, recall: float) -> int:
-    """Runs after which a pair at the threshold shares a bucket of two tokens with the wanted probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
+    """Runs after which a pair at the threshold has shared a bucket at any depth with the wanted probability.
+
+    One run loses the pair with the least chance q for which q = (l + l * l) / 2, where l = 1 - threshold * (1 - q)
+    is the chance that a token or what follows it is lost.
+    """
+    lost = 0.0
+    for _ in range(1000):
+        each = 1 - threshold * (1 - lost)
+        lost = (each + each * each) / 2
+    return math.ceil(math.log(1 - recall) / math.log(lost))
 
 
-def path_keys(tokens: np.ndarray, runs: int) -> np.ndarray:
-    """(set, run, depth) bucket keys for rows of sampled tokens."""
-    keys = np.zeros((len(tokens), runs, len(DEPTHS)), np.int64)
-    for run in range(runs):
-        path = np.full(len(tokens), run + 1, np.uint64)
-        for step in range(DEPTHS[-1]):
-            path = mix(path + tokens[:, (run * TOKENS // runs + step) % TOKENS])
-            if step + 1 in DEPTHS:
-                keys[:, run, DEPTHS.index(step + 1)] = path.view(np.int64)
-    return keys
+def split_further(keys: np.ndarray, used: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, key, used): the buckets below ``keys`` that sets with these sampled tokens go into.
+
+    Which tokens split a bucket follows from its key: one, or for every other bucket two.
+    ``used`` marks those on the path, which are not taken again.
+    """
+    found, here = [], np.arange(len(keys))
+    for turn in range(2):
+        place = mix(keys[here] + np.uint64(turn + 1)) % np.uint64(TOKENS)
+        while (taken := (used[here] >> place & np.uint64(1)) > 0).any():
+            place = np.where(taken, (place + np.uint64(1)) % np.uint64(TOKENS), place)
+        used = used.copy()
+        used[here] |= np.uint64(1) << place
+        found.append((here, mix(mix(keys[here] + place) + tokens[here, place.astype(int)]), used[here]))
+        here = here[mix(keys[here]) & np.uint64(1) == 1]
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def set_id(members: np.ndarray) -> int | None:
@@ -140,6 +157,50 @@ def _facing(members: list[dict], low: int, high: int) -> np.ndarray:
     return block[:, None] != block if low != high else ~np.eye(len(members), dtype=bool)
 
 
+def _alike(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """The keys of buckets whose members are alike, judged by a few of them; this decides on the work, not on the result."""
+    def judge(rows: dict) -> dict:
+        kept = []
+        for key, members in zip(rows["key"], rows["members"]):
+            tokens = _tokens(members)
+            same = np.mean(tokens[:, None] == tokens, axis=2)
+            if (same.sum() - len(tokens)) >= ALIKE * len(tokens) * (len(tokens) - 1):
+                kept.append(key)
+        return {"key": kept}
+
+    probes = top_k_per_group(large.select("key", "set_id"), ["key"], [F.xxhash64("set_id"), "set_id"], PROBES)
+    return map_rows(probes.join(sets.select("set_id", "tokens"), "set_id").groupBy("key").agg(F.collect_list("tokens").alias("members")), judge, "key bigint")
+
+
+def chosen_paths(sets: DataFrame, runs: int) -> DataFrame:
+    """(set_id, key, size): the buckets in which each set of ``sets`` (set_id, tokens) is to be compared with others."""
+    def descend(rows: dict) -> dict:
+        paths = [np.array([(run + 1, 0) for run in range(runs)] if p is None else [(x["key"], x["used"]) for x in p], np.int64) for p in rows["paths"]]
+        owner = np.repeat(np.arange(len(paths)), [len(p) for p in paths])
+        flat = np.concatenate([*paths, np.zeros((0, 2), np.int64)])
+        tokens = _tokens(rows["tokens"])[owner]
+        row, key, used = split_further(flat[:, 0].copy().view(np.uint64), flat[:, 1].copy().view(np.uint64), tokens)
+        ids = np.array(rows["set_id"], np.int64)[owner]
+        return {"set_id": ids[row], "key": key.view(np.int64), "used": used.view(np.int64)}
+
+    path = "array<struct<key:bigint,used:bigint>>"
+    waiting, leaves = sets.select("set_id", "tokens", F.lit(None).cast(path).alias("paths")), []
+    for depth in range(1, DEEPEST + 1):
+        steps = materialize(map_rows(waiting, descend, "set_id bigint, key bigint, used bigint"), "paths")
+        sizes = steps.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        buckets = materialize(steps.join(sizes, "key"), "buckets")
+        small = F.lit(depth == DEEPEST) | (F.col("size") <= SMALL)
+        leaves.append(buckets.where(small).select("set_id", "key", "size"))
+        large = buckets.where(~small)
+        if large.isEmpty():
+            break
+        alike = materialize(_alike(large, sets), "alike-buckets")
+        leaves.append(large.join(alike, "key", "left_semi").select("set_id", "key", "size"))
+        large = large.join(alike, "key", "left_anti")
+        waiting = large.groupBy("set_id").agg(F.collect_list(F.struct("key", "used")).alias("paths")).join(sets.select("set_id", "tokens"), "set_id")
+    return reduce(DataFrame.unionByName, leaves)
+
+
 def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """(key, low, high, block, set_id, leaves): sets that look like another one on their tokens.
 
@@ -149,16 +210,7 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     runs = runs_needed(threshold, recall)
     least = (threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)) * TOKENS
 
-    def walk(rows: dict) -> dict:
-        keys = path_keys(_tokens(rows["tokens"]), runs) if rows["set_id"] else np.zeros((0, runs, len(DEPTHS)), np.int64)
-        return {"set_id": np.repeat(rows["set_id"], runs), "path": list(keys.reshape(-1, len(DEPTHS)))}
-
-    paths = map_rows(sets, walk, "set_id bigint, path array<bigint>")
-    steps = materialize(paths.select("set_id", F.monotonically_increasing_id().alias("walk"), F.posexplode("path").alias("depth", "key")), "paths")
-    buckets = steps.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    ends = steps.join(buckets, "key").where((F.col("size") <= SMALL) | (F.col("depth") == len(DEPTHS) - 1))
-    leaf = ends.groupBy("walk").agg(F.min_by(F.struct("key", "size"), "depth").alias("leaf"), F.first("set_id").alias("set_id"))
-    leaves = materialize(leaf.groupBy("set_id").agg(F.collect_list("leaf").alias("leaves")), "leaves")
+    leaves = materialize(chosen_paths(sets, runs).groupBy("set_id").agg(F.collect_list(F.struct("key", "size")).alias("leaves")), "leaves")
 
     def compare(rows: dict) -> dict:
         found = {c: [] for c in ("key", "low", "high", "block", "set_id", "leaves")}

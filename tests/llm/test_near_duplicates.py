@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from coursepulse.llm.near_duplicates import near_duplicate_classes
+from coursepulse.llm.near_duplicates import SMALL, _sets, chosen_paths, near_duplicate_classes, runs_needed
 
 
 def windows(text):
@@ -102,3 +102,21 @@ def test_a_large_group_counts_its_links(large_group):
     links = np.array([r.n_links for r in found])
     assert (links <= similar.sum(1)).all()
     assert links.sum() >= 0.998 * similar.sum()
+
+
+def test_a_common_passage_makes_no_large_bucket_and_loses_no_copy(spark):
+    """3,000 made-up texts, half of each a license that all share; every tenth has a near copy."""
+    rng = random.Random(12)
+    shared = " ".join(f"license{i}" for i in range(60))
+    own = {i: [f"o{i}.{k}" for k in range(60)] for i in range(3000)}
+    rows = [(i, f"{shared} {' '.join(words)}") for i, words in own.items()]
+    rows += [(10_000 + i, f"{shared} {' '.join(edited(rng, own[i], 0.015))}") for i in range(0, 3000, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    buckets = chosen_paths(_sets(docs).dropDuplicates(["set_id"]), runs_needed(0.8, 0.999)).select("key", "size").distinct().collect()
+    assert max(b.size for b in buckets) <= SMALL
+    assert sum(b.size**2 for b in buckets) < 0.5 * len(rows) ** 2
+    texts = {d: windows(t) for d, t in rows}
+    near = {i + 10_000 for i in range(0, 3000, 10) if len(texts[i] & texts[i + 10_000]) >= 0.8 * len(texts[i] | texts[i + 10_000])}
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    caught = {d for d, c in found.items() if c != d}
+    assert len(near) > 200 and caught <= near and len(caught) >= 0.99 * len(near)
