@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.corpus import read_corpus_table
+from coursepulse.llm.corpus import free_name, read_corpus_table
 from coursepulse.llm.decontamination import remove_passages
 from coursepulse.llm.mixing import mix_sources
 from coursepulse.llm.near_duplicates import near_duplicate_classes
@@ -23,18 +23,32 @@ def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number of its own for each row, and the same rows with that number as their doc_id.
+
+    Stages decide by row, so documents that share an id, or have none, are judged one by one.
+    """
+    row = free_name(docs, "row_number")
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    return numbered, numbered.withColumn("doc_id", F.col(row))
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered rows whose number isn't a doc_id of ``rejected``, without their number."""
+    row = numbered.columns[-1]
+    return numbered.join(rejected.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return docs.join(judge_quality(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    numbered, by_row = _keyed(docs)
+    return _without(numbered, judge_quality(by_row).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates, and one row of each doc_id."""
-    copies = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    """Keep one document of each class of near duplicates."""
+    numbered, by_row = _keyed(docs)
+    return _without(numbered, near_duplicate_classes(by_row).where("doc_id <> class_id"))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
