@@ -32,7 +32,7 @@ FOLDS, HELD_OUT = 5, 1
 #: How many occurrences of a state the shorter one's opinion is worth.
 STRENGTH = 5.0
 #: N-grams that a task merges, on average.
-PART = 4_000_000
+PART = 1_000_000
 BLOCK = "block bigint, doc_id array<bigint>, ends binary, words binary, places binary"
 
 
@@ -169,12 +169,13 @@ def training_counts(blocks: DataFrame, shorter: list[DataFrame], parts: int) ->
         return found
 
     asked = map_rows(_with_totals(blocks, shorter), _per_block(ask, len(shorter)), "part bigint, block bigint, names binary, own binary")
-    together = asked.groupBy("part").agg(F.collect_list(F.struct("block", "names", "own")).alias("asking"))
+    # Blocks and parts are large rows, so each task gets few of them.
+    together = asked.repartition(parts, "part").groupBy("part").agg(F.collect_list(F.struct("block", "names", "own")).alias("asking"))
     return map_rows(together, merge, "block bigint, part bigint, totals binary, tokens bigint, distinct bigint")
 
 
-def _by_block(answers: DataFrame) -> DataFrame:
-    return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("totals"))
+def _by_block(answers: DataFrame, blocks: int) -> DataFrame:
+    return answers.repartition(blocks, "block").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("totals"))
 
 
 def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
@@ -186,14 +187,15 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """
     with released_results(docs.sparkSession):
         blocks = materialize(_blocks(docs), "token-blocks")
-        names = (blocks.agg(F.sum(F.length("words"))).first()[0] or 0) // 8
+        names, n_blocks = blocks.agg(F.coalesce(F.sum(F.length("words")), F.lit(0)) / 8, F.greatest(F.count(F.lit(1)), F.lit(1))).first()
+        spread = blocks.repartition(n_blocks, "block")
         totals: list[DataFrame] = []
         total = distinct = 0
         for length in range(order):
-            answers = materialize(training_counts(blocks, totals, int(names * (length * 3 + 1) // PART) + 1), "training-counts")
+            answers = materialize(training_counts(spread if length else blocks, totals, int(names * (length * 3 + 1) // PART) + 1), "training-counts")
             if not length:
                 total, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
-            totals.append(_by_block(answers))
+            totals.append(_by_block(answers, n_blocks))
         size = total + 0.5 * (distinct + 1)
 
         def score(row: dict, reached: Reached) -> dict:
@@ -206,7 +208,7 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
             }
 
         schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-        scores = map_rows(_with_totals(blocks, totals), _per_block(score, order), schema)
+        scores = map_rows(_with_totals(spread, totals), _per_block(score, order), schema)
         return materialize(scores, "document-scores", outlives=True)
 
 
