@@ -124,9 +124,8 @@ def test_keyed_table_upsert(spark, tmp_folder):
     table.merge(spark.createDataFrame([(2, "B"), (3, "c"), (3, "c")], schema))
     table.merge(spark.createDataFrame([(2, "B"), (3, "c")], schema))
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    assert sorted(d for d in os.listdir(f"{tmp_folder}/dim") if d.startswith("version=")) == [
-        "version=000001", "version=000002"
-    ]
+    assert [version for version, _ in table.store.versions.committed()] == [1, 2]
+    assert sum(os.path.isdir(f"{tmp_folder}/dim/{name}") for name in os.listdir(f"{tmp_folder}/dim")) == 2
 
 
 def test_word_list_keeps_entries_as_written(spark, tmp_folder):
