@@ -9,7 +9,7 @@ dominant level or host only adds map-side work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import normalize_level, trim_space, words
@@ -125,6 +125,21 @@ def hourly_host_error_rate(logs: DataFrame) -> DataFrame:
     return counts.withColumn("rate", F.col("errors") / F.col("lines"))
 
 
+def message_pattern(message: Column | str) -> Column:
+    """The message's pieces between white space, joined by single spaces, with ``#`` for each that has a digit."""
+    piece = r"(?<![^ \t\n\r])[^ \t\n\r0-9]*+[0-9][^ \t\n\r]*+"
+    return F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(message, F.lit("")), piece, "#"), r"[ \t\n\r]+", " "))
+
+
+def grouped_errors(logs: DataFrame) -> DataFrame:
+    """(logger, pattern, lines, hosts, first_at, last_at): distinct error lines whose messages differ only in numbers and ids."""
+    errors = with_log_time(logs.where(normalize_level("level").isin(ERROR_LEVELS)).distinct())
+    return errors.groupBy("logger", message_pattern("message").alias("pattern")).agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("host").alias("hosts"),
+        F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"),
+    )
+
+
 def error_words(logs: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent words of ERROR and FATAL messages per logger."""
     errors = logs.where(normalize_level("level").isin(ERROR_LEVELS))
@@ -246,6 +261,10 @@ def error_burst_windows(spark: SparkSession, tables: str) -> DataFrame:
     return error_bursts(Tables(spark, tables).app_logs)
 
 
+def error_groups(spark: SparkSession, tables: str) -> DataFrame:
+    return grouped_errors(Tables(spark, tables).app_logs)
+
+
 def ingest_app_logs(spark: SparkSession, tables: str) -> DataFrame:
     return log_records(Tables(spark, tables).app_logs)
 
@@ -346,3 +365,13 @@ WITH {_PARSED_LOGS_CTE}
 SELECT {_NORM_LEVEL} AS level, ts AS logged_at, host, logger, message
 FROM (SELECT DISTINCT * FROM parsed) WHERE ts IS NOT NULL
 """
+
+ERROR_GROUPS_SQL = rf"""
+WITH {_PARSED_LOGS_CTE},
+e AS (SELECT DISTINCT * FROM parsed WHERE {_UPPER_LEVEL} IN ('ERROR', 'FATAL')),
+p AS (
+  SELECT *, array_to_string([CASE WHEN regexp_matches(x, '[0-9]') THEN '#' ELSE x END
+    FOR x IN regexp_split_to_array(message, '[ \t\n\r]+') IF x <> ''], ' ') AS pattern FROM e)
+SELECT logger, pattern, count(*) AS lines, count(DISTINCT host) AS hosts, min(ts) AS first_at, max(ts) AS last_at
+FROM p GROUP BY logger, pattern
+"""

@@ -2,11 +2,11 @@
 
 import pytest
 
-from coursepulse.plans import activity, catalog, courses, exports, graph, journeys, learners, logs, skew, text, visits
+from coursepulse.plans import accounts, activity, catalog, courses, exports, graph, journeys, learners, logs, royalties, skew, spelling, text, visits
 from coursepulse.streaming import replay
 from oracle import assert_matches_sql
 
-MODULES = [activity, catalog, courses, exports, graph, journeys, learners, logs, skew, text, visits, replay]
+MODULES = [accounts, activity, catalog, courses, exports, graph, journeys, learners, logs, royalties, skew, spelling, text, visits, replay]
 
 
 def _pairs():
