@@ -19,7 +19,7 @@ import zlib
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.corpus import map_rows, read_corpus_table
@@ -33,7 +33,7 @@ FOLDS, HELD_OUT = 5, 1
 STRENGTH = 5.0
 #: N-grams that a task merges, on average.
 PART = 1_000_000
-BLOCK = "block bigint, doc_id array<bigint>, ends binary, words binary, places binary"
+BLOCK = "block int, doc_id array<bigint>, ends binary, words binary, places binary"
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -69,7 +69,16 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 "places": [zlib.compress(pack(places.astype(np.uint32)), 1)]}
 
     columns = BLOCK.split(", ", 1)[1]
-    return map_rows(docs.select("doc_id", "text"), scan, columns).select(F.monotonically_increasing_id().alias("block"), "*")
+    return map_rows(docs.select("doc_id", "text"), scan, columns).select(F.spark_partition_id().alias("split"), F.monotonically_increasing_id().alias("row"), "*")
+
+
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """The blocks, numbered from 0 without gaps, so that each can have a task of its own."""
+    splits = blocks.groupBy("split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("split")) - F.col("n")
+    # Written first, this small table has a known size when the join is planned.
+    shifts = materialize(splits.select("split", (before - F.col("first")).alias("shift")), "block-numbers")
+    return blocks.join(shifts, "split").select((F.col("row") + F.col("shift")).cast("int").alias("block"), *blocks.columns[2:])
 
 
 class Reached:
@@ -168,14 +177,14 @@ def training_counts(blocks: DataFrame, shorter: list[DataFrame], parts: int) ->
             found["distinct"] += [int((total > 0).sum())] + [0] * (len(asking) - 1)
         return found
 
-    asked = map_rows(_with_totals(blocks, shorter), _per_block(ask, len(shorter)), "part bigint, block bigint, names binary, own binary")
-    # Blocks and parts are large rows, so each task gets few of them.
-    together = asked.repartition(parts, "part").groupBy("part").agg(F.collect_list(F.struct("block", "names", "own")).alias("asking"))
-    return map_rows(together, merge, "block bigint, part bigint, totals binary, tokens bigint, distinct bigint")
+    asked = map_rows(_with_totals(blocks, shorter), _per_block(ask, len(shorter)), "part int, block int, names binary, own binary")
+    # Blocks and parts are large rows, so each gets a task of its own.
+    together = asked.repartitionById(parts, F.col("part")).groupBy("part").agg(F.collect_list(F.struct("block", "names", "own")).alias("asking"))
+    return map_rows(together, merge, "block int, part int, totals binary, tokens bigint, distinct bigint")
 
 
 def _by_block(answers: DataFrame, blocks: int) -> DataFrame:
-    return answers.repartition(blocks, "block").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("totals"))
+    return answers.repartitionById(blocks, F.col("block")).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("totals"))
 
 
 def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
@@ -186,9 +195,9 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     probabilities of the text with its end.  A null text is scored as an empty one.
     """
     with released_results(docs.sparkSession):
-        blocks = materialize(_blocks(docs), "token-blocks")
+        blocks = _numbered(materialize(_blocks(docs), "token-blocks"))
         names, n_blocks = blocks.agg(F.coalesce(F.sum(F.length("words")), F.lit(0)) / 8, F.greatest(F.count(F.lit(1)), F.lit(1))).first()
-        spread = blocks.repartition(n_blocks, "block")
+        spread = blocks.repartitionById(n_blocks, F.col("block"))
         totals: list[DataFrame] = []
         total = distinct = 0
         for length in range(order):
