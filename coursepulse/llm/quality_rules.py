@@ -102,7 +102,7 @@ def _grouped(stats: DataFrame, min_group: int) -> DataFrame:
         .when(per_lang >= min_group, F.to_json(F.struct("lang")))
         .otherwise("all")
     )
-    groups = sizes.select(F.col("lang").alias("l"), F.col("source").alias("s"), name.alias("group"))
+    groups = materialize(sizes.select(F.col("lang").alias("l"), F.col("source").alias("s"), name.alias("group")), "quality-groups")
     same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
     return stats.join(groups, same).drop("l", "s")
 
@@ -141,7 +141,8 @@ def robust_estimates(vectors: DataFrame, keep: float = 0.75, steps: int = 4) ->
     d = len(FEATURES)
     start = vectors.groupBy("group").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5) for i in range(d)]).alias("mean"))
     scales = [F.lit(2 * floor if i == j else 0.0) for i, floor in enumerate(FEATURES.values()) for j in range(d)]
-    estimate = start.withColumn("root", F.array(*scales))
+    # Written first, an estimate has a known size when its join is planned: while it is small, vectors stay where they are.
+    estimate = materialize(start.withColumn("root", F.array(*scales)), "estimates")
     for _ in range(steps):
         placed = vectors.join(estimate.select("group", "mean", "root"), "group").withColumn(
             "bin", F.floor(16 * F.log2(1 + _distance(F.col("x"), F.col("mean"), F.col("root"))))
@@ -154,7 +155,7 @@ def robust_estimates(vectors: DataFrame, keep: float = 0.75, steps: int = 4) ->
         total = F.sum("n").over(Window.partitionBy("group"))
         nearest = bins.withColumn("_in", nearer < keep * total).where("_in")
         sums = [c for c in bins.columns if c not in ("group", "bin")]
-        estimate = _estimate(nearest.groupBy("group").agg(*[F.sum(c).alias(c) for c in sums]))
+        estimate = materialize(_estimate(nearest.groupBy("group").agg(*[F.sum(c).alias(c) for c in sums])), "estimates")
     return estimate
 
 
