@@ -85,6 +85,15 @@ def materialize(df: DataFrame, label: str = "materialized", outlives: bool = Fal
     return df.sparkSession.read.parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished jobs deleted now.
+
+    Spark deletes them once the driver's JVM has collected the job's plan, which may take it half
+    an hour.  Jobs with several large steps call this between them to keep disks free.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def released_results(spark: SparkSession) -> Iterator[None]:
     """Delete, at the end of the block, the tables that ``materialize`` wrote inside it.
