@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.corpus import map_rows, read_corpus_table
 from coursepulse.llm.hashing import batch_word_hashes, mix
-from coursepulse.session import materialize, released_results
+from coursepulse.session import materialize, release_shuffles, released_results
 
 END = mix(np.array([1], np.uint64))
 FACTOR = np.uint64(0x5851F42D4C957F2D)
@@ -205,6 +205,7 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
             if not length:
                 total, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
             totals.append(_by_block(answers, n_blocks))
+            release_shuffles(docs.sparkSession)
         size = total + 0.5 * (distinct + 1)
 
         def score(row: dict, reached: Reached) -> dict:
