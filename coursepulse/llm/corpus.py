@@ -28,16 +28,16 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split Arrow batches so that each holds about ``BATCH_BYTES``, or a single row."""
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Split Arrow batches so that each holds about ``size`` bytes, or a single row."""
     for batch in batches:
-        step = max(1, int(batch.num_rows * BATCH_BYTES / max(batch.nbytes, 1)))
+        step = max(1, int(batch.num_rows * size / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
 
 
-def map_rows(df: DataFrame, function: Callable[[dict], dict], schema: str | StructType | None = None) -> DataFrame:
-    """Apply ``function``, from a dict of column lists to another, to Arrow batches of ``df``.
+def map_rows(df: DataFrame, function: Callable[[dict], dict], schema: str | StructType | None = None, size: int = BATCH_BYTES) -> DataFrame:
+    """Apply ``function``, from a dict of column lists to another, to Arrow batches of ``df`` of about ``size`` bytes.
 
     ``schema`` defaults to that of ``df``.  Rows stay in their partitions, so nothing
     is shuffled and a lost task is simply run again.
@@ -46,7 +46,7 @@ def map_rows(df: DataFrame, function: Callable[[dict], dict], schema: str | Stru
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size):
             yield pa.RecordBatch.from_pydict(function(batch.to_pydict()), schema=arrow)
 
     return df.mapInArrow(run, schema)

@@ -33,6 +33,8 @@ FOLDS, HELD_OUT = 5, 1
 STRENGTH = 5.0
 #: N-grams that a task merges, on average.
 PART = 1_000_000
+#: Bytes of text in a block; smaller blocks need less memory, but exchange more n-grams.
+BLOCK_BYTES = 4_000_000
 BLOCK = "block int, doc_id array<bigint>, ends binary, words binary, places binary"
 
 
@@ -69,7 +71,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 "places": [zlib.compress(pack(places.astype(np.uint32)), 1)]}
 
     columns = BLOCK.split(", ", 1)[1]
-    return map_rows(docs.select("doc_id", "text"), scan, columns).select(F.spark_partition_id().alias("split"), F.monotonically_increasing_id().alias("row"), "*")
+    return map_rows(docs.select("doc_id", "text"), scan, columns, BLOCK_BYTES).select(F.spark_partition_id().alias("split"), F.monotonically_increasing_id().alias("row"), "*")
 
 
 def _numbered(blocks: DataFrame) -> DataFrame:
