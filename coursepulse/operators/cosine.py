@@ -1,60 +1,50 @@
-"""The most similar other vectors of each one, exactly, without comparing all pairs.
+"""The most similar other vectors of each one, exactly.
 
-Vectors are sparse, with weights of 0 or more.  A sum over some shared terms is a lower bound of a
-similarity, so each vector's heaviest and rarest terms give a threshold that its k best partners
-reach.  Once the norm of a vector's remaining terms is below that threshold, a partner that shares none of
-the terms before them can't be among the best, and is never looked at.  For the others, the norms of what
-remains on both sides tell whether the pair has to be computed to the end.
+Vectors are sparse, with weights of 0 or more.  They are compared block by block (``operators.products``), and
+each pair of blocks hands on only the best partners of each vector, so what is shuffled and stored grows with
+the vectors, not with their pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.operators.numbering import with_place
+from coursepulse.operators.products import Block, best_of_rows, block_products
 from coursepulse.operators.topk import top_k_per_group
 from coursepulse.session import materialize
 
-#: Allowance for rounding of sums.
-MARGIN = 1e-9
-
 
 def ordered_terms(vectors: DataFrame) -> DataFrame:
-    """(id, term, weight, before): weights scaled to norm 1, and the norm of each term and all after it.
+    """(id, term, weight): weights scaled to norm 1, and terms numbered from the most widely held on.
 
-    Terms come in the order of their share of the vector for each other vector that they lead to.
+    Terms that only one vector holds are part of its norm, but lead to no other and are left out.
     """
-    sizes = vectors.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    spread = vectors.groupBy("term").agg(F.count(F.lit(1)).alias("holders"))
-    scaled = vectors.where("weight > 0").join(sizes, "id").join(spread, "term").select("id", "term", (F.col("weight") / F.col("norm")).alias("weight"), "holders")
-    following = Window.partitionBy("id").orderBy(F.desc(F.col("weight") ** 2 / F.col("holders")), "term").rowsBetween(0, Window.unboundedFollowing)
-    return scaled.select("id", "term", "weight", F.sqrt(F.sum(F.col("weight") ** 2).over(following)).alias("before"))
-
-
-def _partial(terms: DataFrame, every: DataFrame) -> DataFrame:
-    """(id, other, part, covered): sums over the given terms, and how much of the other's squared norm they cover."""
-    others = every.select(F.col("id").alias("other"), "term", F.col("weight").alias("theirs"))
-    shared = terms.join(others, "term").where("id <> other")
-    return shared.groupBy("id", "other").agg(F.sum(F.col("weight") * F.col("theirs")).alias("part"), F.sum(F.col("theirs") ** 2).alias("covered"))
+    held = vectors.where("weight > 0")
+    sizes = held.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    spread = held.groupBy("term").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    numbers = with_place(spread, [F.desc("holders"), "term"], "number").select("term", "number")
+    return held.join(sizes, "id").join(numbers, "term").select("id", F.col("number").alias("term"), (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def _threshold(partial: DataFrame, k: int, name: str) -> DataFrame:
-    """The k-th best partial sum of each id that has so many."""
-    return top_k_per_group(partial.select("id", "other", "part"), ["id"], [F.desc("part"), "other"], k).where(F.col("rank") == k).select("id", F.col("part").alias(name))
+def candidate_pairs(terms: DataFrame, k: int, digits: int = 9) -> DataFrame:
+    """(id, other, similarity): for each pair of blocks, the ``k`` best partners of each id, by ``ordered_terms``."""
 
+    def nearest(left: Block, right: Block, similar: np.ndarray, same: bool) -> pa.Table:
+        if same:
+            np.fill_diagonal(similar, 0)
+        similar = np.round(similar, digits)
+        found = []
+        for ours, theirs, scores in ((left, right, similar), (right, left, similar.T))[: 1 if same else 2]:
+            row, column = best_of_rows(scores, k)
+            found.append(pa.table([ours.items[row], theirs.items[column], scores[row, column]], ["id", "other", "similarity"]))
+        return pa.concat_tables(found)
 
-def candidate_pairs(terms: DataFrame, k: int) -> DataFrame:
-    """(id, other, part, least): the pairs that may be among the k best of ``id``, by ``ordered_terms``.
-
-    ``part`` covers the terms whose ``before`` is at least ``least``.
-    """
-    first = _threshold(_partial(terms.where(F.col("before") ** 2 > 0.5), terms), k, "least")
-    least = terms.select("id").distinct().join(first, "id", "left").select("id", F.coalesce(F.col("least") - MARGIN, F.lit(0.0)).alias("least"))
-    least = materialize(least, "thresholds")
-    partial = materialize(_partial(terms.join(least, "id").where("before >= least").drop("least"), terms), "partial-similarities")
-    best = least.join(_threshold(partial, k, "best"), "id", "left")
-    most = F.col("part") + F.col("least") * F.sqrt(F.greatest(1 - F.col("covered"), F.lit(0.0)))
-    return partial.join(best, "id").where(most >= F.coalesce("best", F.lit(0.0)) - MARGIN).select("id", "other", "part", "least")
+    entries = terms.select(F.col("id").alias("item"), F.col("term").alias("feature"), "weight")
+    return block_products(entries, nearest, "id long, other long, similarity double")
 
 
 def nearest_by_cosine(vectors: DataFrame, k: int, digits: int = 9) -> DataFrame:
@@ -62,11 +52,6 @@ def nearest_by_cosine(vectors: DataFrame, k: int, digits: int = 9) -> DataFrame:
 
     ``vectors`` has one row of (id, term, weight) per id and term.  Similarities are rounded to ``digits``.
     """
-    terms = materialize(ordered_terms(vectors), "ordered-terms")
-    pairs = materialize(candidate_pairs(terms, k), "similar-candidates")
-    others = terms.select(F.col("id").alias("other"), "term", F.col("weight").alias("theirs"))
-    left = pairs.join(terms, "id").where("before < least").join(others, ["other", "term"])
-    more = left.groupBy("id", "other").agg(F.sum(F.col("weight") * F.col("theirs")).alias("more"))
-    whole = pairs.join(more, ["id", "other"], "left").select("id", "other", F.round(F.col("part") + F.coalesce("more", F.lit(0.0)), digits).alias("similarity"))
-    best = top_k_per_group(whole.where("similarity > 0"), ["id"], [F.desc("similarity"), "other"], k)
+    pairs = candidate_pairs(materialize(ordered_terms(vectors), "ordered-terms"), k, digits)
+    best = top_k_per_group(pairs, ["id"], [F.desc("similarity"), "other"], k)
     return best.select("id", F.col("rank").cast("int").alias("rank"), "other", "similarity")

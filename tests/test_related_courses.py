@@ -43,3 +43,9 @@ def test_ties_weightless_and_lonely_vectors(spark):
     vectors = {i: same for i in range(9)} | {20: {"a": 0.0}, 21: {"z": 1.0}, 22: {"b": 1.0, "z": 1.0}, 23: {"y": 3.0}}
     assert {tuple(r) for r in nearest_by_cosine(frame(spark, vectors), 3).collect()} == by_all_pairs(vectors, 3)
     assert nearest_by_cosine(spark.createDataFrame([], SCHEMA), 3).count() == 0
+
+
+def test_alike_vectors_hand_on_their_best_partners_only(spark):
+    """Whatever all vectors share, the pairs that are kept grow with the vectors."""
+    vectors = {i: {"a": 1.0, "b": 2.0, f"own-{i}": 1.0 + i % 3} for i in range(120)}
+    assert candidate_pairs(ordered_terms(frame(spark, vectors)), 5).count() == 120 * 5
