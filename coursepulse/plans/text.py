@@ -130,11 +130,14 @@ def chapter_text_stats(lines: DataFrame, chapters: DataFrame) -> DataFrame:
 
 
 def search_index(lines: DataFrame) -> DataFrame:
-    """(word, course_id, chapter_id, line_no, hits): where each word is spoken."""
-    occurrences = corpus_words(lines.distinct(), ("course_id", "chapter_id", "line_no"))
-    return occurrences.groupBy("word", "course_id", "chapter_id", "line_no").agg(
-        F.count(F.lit(1)).cast("int").alias("hits")
-    )
+    """(word, course_id, chapter_id, line_no, hits): where each word is spoken.
+
+    Rows equal in (chapter_id, line_no) are copies, so a line's words are counted within its row.
+    """
+    spoken = lines.distinct().select("course_id", "chapter_id", "line_no", words("text").alias("spoken"))
+    each = spoken.select("*", F.explode(F.array_distinct("spoken")).alias("word"))
+    hits = F.size("spoken") - F.size(F.array_remove("spoken", F.col("word")))
+    return each.select("word", "course_id", "chapter_id", "line_no", hits.alias("hits"))
 
 
 def write_search_index(lines: DataFrame, path: str, replace: bool = False) -> None:
