@@ -24,8 +24,8 @@ def coview_pairs(views: DataFrame, chapters: DataFrame, min_shared: int = MIN_SH
     """Pairs of courses with at least ``min_shared`` common learners; courses with fewer viewers cannot be in one."""
     watchers = materialize(course_viewers(views, chapters), "course-watchers")
     watched = watchers.groupBy("course_id").count().where(F.col("count") >= min_shared)
-    counts = pair_counts(watchers.join(watched, "course_id", "left_semi"), "user_id", "course_id")
-    return counts.where(F.col("shared") >= min_shared).select(
+    counts = pair_counts(watchers.join(watched, "course_id", "left_semi"), "user_id", "course_id", least=min_shared)
+    return counts.select(
         F.col("course_id_a").alias("course_a"), F.col("course_id_b").alias("course_b"), "shared"
     )
 

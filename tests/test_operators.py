@@ -90,6 +90,14 @@ def test_pair_counts_any_block_size(spark, block):
     assert got == want
 
 
+def test_pairs_are_counted_without_a_shuffle_of_pairs(spark):
+    df = spark.createDataFrame([(u, c) for u in range(5) for c in range(9) if u <= c], "user_id BIGINT, course_id BIGINT")
+    counts = pair_counts(df, "user_id", "course_id", block=2, least=4)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
+    assert {tuple(r) for r in counts.collect()} == {(a, b, min(a + 1, 5)) for a in range(3, 9) for b in range(a + 1, 9)}
+
+
 def test_similar_pairs_are_exact_and_complete(spark):
     rng = random.Random(7)
     base = [f"g{i}" for i in range(60)]
