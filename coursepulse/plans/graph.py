@@ -45,8 +45,8 @@ def coview_components(views: DataFrame, chapters: DataFrame, min_shared: int = M
     watchers = materialize(course_viewers(views, chapters), "course-watchers")
     nodes = watchers.select("course_id").distinct()
     top = most_active_user(views)
-    pairs = pair_counts(watchers.where(F.col("user_id") != top), "user_id", "course_id")
-    edges = pairs.where(F.col("shared") >= min_shared).select(
+    pairs = pair_counts(watchers.where(F.col("user_id") != top), "user_id", "course_id", least=min_shared)
+    edges = pairs.select(
         F.col("course_id_a").alias("src"), F.col("course_id_b").alias("dst")
     )
     return connected_components(nodes, edges, node="course_id")
