@@ -11,7 +11,7 @@ from coursepulse.functions.time import MICROS_PER_MINUTE
 from coursepulse.operators.components import connected_components
 from coursepulse.operators.cooccurrence import pair_counts
 from coursepulse.operators.intervals import events_in_intervals
-from coursepulse.operators.minhash import similar_pairs
+from coursepulse.operators.minhash import minhash_signatures, similar_pairs
 from coursepulse.operators.sessions import sessionize
 from coursepulse.operators.skew import heavy_hitters, key_skew_profile, salted_count
 from coursepulse.operators.topk import top_k_per_group
@@ -116,6 +116,14 @@ def test_similar_pairs_are_exact_and_complete(spark):
         assert got[k] == pytest.approx(want[k])
 
 
+def test_signatures_shuffle_elements_not_hashes(spark):
+    members = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "chapter_id BIGINT, gram STRING")
+    signatures = minhash_signatures(members, "chapter_id", "gram", 8)
+    plan = signatures._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    assert signatures.count() == 16
+
+
 def test_connected_components_match_union_find(spark):
     edges = [(1, 2), (2, 3), (5, 6), (7, 7), (9, 8), (10, 11), (11, 12), (12, 10)]
     nodes = list(range(1, 14))
