@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from coursepulse.sources.files import write_table
 from coursepulse.sources.tables import Tables
 
 ACTIVE_SINCE = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+#: Views that one task compares, on average.
+TASK_VIEWS = 200_000
 
 
 def device_overlaps(views: DataFrame) -> DataFrame:
@@ -20,7 +23,8 @@ def device_overlaps(views: DataFrame) -> DataFrame:
 
     Views are cut at midnight (UTC), so a busy account is many small groups, one a
     day.  Within a day the views of each device are merged into stretches; a running
-    count of open stretches is then the number of devices playing.
+    count of open stretches is then the number of devices playing.  The days are dealt to
+    as many tasks as there are views for, so a task's memory doesn't grow with the table.
     """
     start, end, day = F.col("start"), F.col("end"), F.col("day")
     began = F.unix_micros("viewed_at")
@@ -28,8 +32,9 @@ def device_overlaps(views: DataFrame) -> DataFrame:
         "user_id", "device", began.alias("start"), (began + F.col("seconds_watched").cast("bigint") * MICROS_PER_SECOND).alias("end")
     )
     days = F.sequence(F.floor(start / MICROS_PER_DAY), F.floor((end - 1) / MICROS_PER_DAY))
+    tasks = math.ceil(views.count() / TASK_VIEWS) or 1
     # One shuffle by account and day serves every step up to the daily sums.
-    cut = runs.select("*", F.explode(days).alias("day")).repartition("user_id", "day").select(
+    cut = runs.select("*", F.explode(days).alias("day")).repartition(tasks, "user_id", "day").select(
         "user_id", "day", "device",
         F.greatest(start, day * MICROS_PER_DAY).alias("start"), F.least(end, (day + 1) * MICROS_PER_DAY).alias("end"),
     )

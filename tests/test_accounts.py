@@ -1,9 +1,11 @@
 """Shared accounts and erased learners on small tables worked out by hand."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
+from coursepulse.plans import accounts
 from coursepulse.plans.accounts import device_overlaps, erase_learners, inactive_learners, line_owner
 
 VIEWS = "user_id long, chapter_id long, viewed_at timestamp, seconds_watched int, device string"
@@ -37,6 +39,14 @@ def test_incomplete_views_do_not_count(spark):
     assert overlaps(spark, rows) == set()
 
 
+def test_more_views_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(accounts, "TASK_VIEWS", 2)
+    views = spark.createDataFrame([(u, 1, at(0), 100, device) for u in range(5) for device in ("web", "tv")], VIEWS)
+    found = device_overlaps(views)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, day#\d+L, 5\)", found._jdf.queryExecution().toString())
+    assert {tuple(r) for r in found.collect()} == {(u, at(0), 100.0, 1) for u in range(5)}
+
+
 @pytest.fixture()
 def stored(spark):
     """Learner 1 left in 2017; 2 viewed and 3 visited later; 4 signed up later; -5 never did anything."""
