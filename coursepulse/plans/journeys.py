@@ -44,18 +44,25 @@ def certificates(views: DataFrame, chapters: DataFrame, courses: DataFrame, lear
 
 
 def resume_points(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """The first unwatched chapter of each course that a learner has started but not finished."""
-    positions = chapter_positions(chapters)
-    chapter = F.struct("position", "chapter_id")
-    contents = positions.groupBy("course_id").agg(F.sort_array(F.collect_list(chapter)).alias("contents"))
+    """The first unwatched chapter of each course that a learner has started but not finished.
+
+    The chapters of a course are numbered in order, so the chapter to go on with is the first
+    number that is missing among those watched, and no list of chapters is held per learner.
+    """
+    of_course = Window.partitionBy("course_id")
+    numbered = chapter_positions(chapters).select(
+        "*", F.row_number().over(of_course.orderBy("position", "chapter_id")).alias("number"), F.count(F.lit(1)).over(of_course).alias("size")
+    )
     latest = views.where("user_id IS NOT NULL").groupBy("user_id", "chapter_id").agg(F.max("viewed_at").alias("at"))
-    watched = latest.join(positions, "chapter_id").groupBy("user_id", "course_id").agg(
-        F.collect_list(chapter).alias("watched"), F.max("at").alias("last_viewed_at")
+    watched = latest.join(numbered.drop("position"), "chapter_id").withColumn(
+        "turn", F.row_number().over(Window.partitionBy("user_id", "course_id").orderBy("number"))
+    )
+    skipped = F.min(F.when(F.col("number") > F.col("turn"), F.col("turn")))
+    started = watched.groupBy("user_id", "course_id").agg(
+        F.coalesce(skipped, F.max("turn") + 1).alias("number"), (F.max("size") - F.count(F.lit(1))).alias("chapters_left"), F.max("at").alias("last_viewed_at")
     )
-    left = watched.join(contents, "course_id").withColumn("left", F.array_except("contents", "watched"))
-    return left.where(F.size("left") > 0).select(
-        "user_id", "course_id", F.col("left")[0]["chapter_id"].alias("next_chapter_id"),
-        F.col("left")[0]["position"].alias("next_position"), F.size("left").cast("bigint").alias("chapters_left"), "last_viewed_at",
+    return started.where("chapters_left > 0").join(numbered.drop("size"), ["course_id", "number"]).select(
+        "user_id", "course_id", F.col("chapter_id").alias("next_chapter_id"), F.col("position").alias("next_position"), "chapters_left", "last_viewed_at"
     )
 
 

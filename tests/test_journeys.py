@@ -37,6 +37,14 @@ def test_resume_points(views, chapters):
     assert found == {(1, 1, 11, 2, 2, day(5)), (2, 1, 10, 1, 2, day(4))}
 
 
+def test_resume_points_hold_no_chapter_lists(spark, chapters):
+    """Lists of a course's chapters for every learner would make the job grow with their product."""
+    views = spark.createDataFrame([(4, 10, day(1)), (4, 11, day(2)), (5, 20, day(1))], "user_id long, chapter_id long, viewed_at timestamp")
+    found = resume_points(views, chapters)
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    assert [tuple(r) for r in found.collect()] == [(4, 1, 12, 4, 2, day(2))]
+
+
 def test_skip_rates(views, chapters):
     found = {tuple(r) for r in skip_rates(views, chapters).collect()}
     assert found == {(1, 10, 1, 0, 0.0), (1, 11, 3, 2, 2 / 3)}
