@@ -9,8 +9,8 @@ split would make much smaller.  Runs repeat with other tokens until the target r
 
 Documents with equal sets are represented by one of them from the start.  Members of a
 bucket that look alike on their tokens are compared on their whole sets, inside the
-bucket: each pair of blocks reports a count of links for each member and a spanning
-forest of them, so no list of all pairs is ever written.
+bucket: each pair of blocks reports a count of links for each member and one member
+of each group with all others, so no list of all pairs is ever written.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ TOKENS = 64
 SMALL = 256
 #: Mean similarity from which the members of a large bucket count as alike, and how many of them are looked at for it.
 ALIKE, PROBES = 0.7, 32
-#: Longest path.
-DEEPEST = 16
+#: Longest path, and how many splits are made before buckets are counted again.
+DEEPEST, SPLITS = 16, 2
 #: Members of a block, on average; larger buckets are compared block against block.
 BLOCK = 512
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -138,16 +138,16 @@ def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def spanning_links(linked: np.ndarray) -> list[list[int]]:
-    """For each member of a symmetric matrix of links, the members found from it in a search of its component."""
+    """For each member of a symmetric matrix of links, all others of its component if it is the first of them, else none."""
     found, unseen = [[] for _ in linked], np.ones(len(linked), bool)
     for start in range(len(linked)):
         waiting = [start] if unseen[start] else []
         unseen[start] = False
         while waiting:
-            member = waiting.pop()
-            found[member] = np.flatnonzero(linked[member] & unseen).tolist()
-            unseen[found[member]] = False
-            waiting += found[member]
+            near = np.flatnonzero(linked[waiting.pop()] & unseen).tolist()
+            unseen[near] = False
+            found[start] += near
+            waiting += near
     return found
 
 
@@ -178,14 +178,15 @@ def chosen_paths(sets: DataFrame, runs: int) -> DataFrame:
         paths = [np.array([(run + 1, 0) for run in range(runs)] if p is None else [(x["key"], x["used"]) for x in p], np.int64) for p in rows["paths"]]
         owner = np.repeat(np.arange(len(paths)), [len(p) for p in paths])
         flat = np.concatenate([*paths, np.zeros((0, 2), np.int64)])
-        tokens = _tokens(rows["tokens"])[owner]
-        row, key, used = split_further(flat[:, 0].copy().view(np.uint64), flat[:, 1].copy().view(np.uint64), tokens)
-        ids = np.array(rows["set_id"], np.int64)[owner]
-        return {"set_id": ids[row], "key": key.view(np.int64), "used": used.view(np.int64)}
+        tokens, key, used = _tokens(rows["tokens"]), flat[:, 0].copy().view(np.uint64), flat[:, 1].copy().view(np.uint64)
+        for _ in range(SPLITS):
+            row, key, used = split_further(key, used, tokens[owner])
+            owner = owner[row]
+        return {"set_id": np.array(rows["set_id"], np.int64)[owner], "key": key.view(np.int64), "used": used.view(np.int64)}
 
     path = "array<struct<key:bigint,used:bigint>>"
     waiting, leaves = sets.select("set_id", "tokens", F.lit(None).cast(path).alias("paths")), []
-    for depth in range(1, DEEPEST + 1):
+    for depth in range(SPLITS, DEEPEST + 1, SPLITS):
         steps = materialize(map_rows(waiting, descend, "set_id bigint, key bigint, used bigint"), "paths")
         sizes = steps.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         buckets = materialize(steps.join(sizes, "key"), "buckets")

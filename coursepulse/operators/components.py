@@ -3,7 +3,7 @@
 Each step points neighbours at the smallest node they share, until every component
 is a star around its smallest node.  The number of rounds grows with the logarithm
 of the graph, not with the length of its longest chain, and the loop ends only when
-a round changes no edge.  Edges are written as a table in the shared work folder
+no edge leads on to another.  Edges are written as a table in the shared work folder
 each round, so a lost executor recomputes one round.
 """
 
@@ -33,6 +33,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return others.unionByName(least.withColumnRenamed("least", "dst"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has edges from others only, or a single edge of its own."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("met")).union(edges.select("dst", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg((F.sum("out") + F.max("met")).alias("n")).where("n > 1").isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """(node, component): component is the smallest node id reachable from the node.
 
@@ -41,12 +47,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
     ordered = edges.where("src <> dst").select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     )
-    stars, last = materialize(ordered.distinct(), "component-edges"), None
-    while True:
-        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
-        if state == last:
-            break
-        last = state
+    stars = materialize(ordered.distinct(), "component-edges")
+    while not _are_stars(stars):
         stars = materialize(_small_star(_large_star(stars).distinct()).distinct(), "component-edges")
     found = stars.select(F.col("src").alias(node), F.col("dst").alias("_least"))
     return nodes.select(node).distinct().join(found, node, "left").select(

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from coursepulse.llm.near_duplicates import SMALL, _sets, chosen_paths, near_duplicate_classes, runs_needed
+from coursepulse.llm.near_duplicates import SMALL, _sets, chosen_paths, near_duplicate_classes, runs_needed, spanning_links
 
 
 def windows(text):
@@ -85,6 +85,13 @@ def large_group(spark):
     return similar, sorted(near_duplicate_classes(docs).collect())
 
 
+def test_a_chain_of_links_is_joined_to_its_first_member():
+    linked = np.zeros((5, 5), bool)
+    for a, b in ((0, 3), (3, 1), (1, 4)):
+        linked[a, b] = linked[b, a] = True
+    assert [sorted(x) for x in spanning_links(linked)] == [[1, 3, 4], [], [], [], []]
+
+
 def test_a_large_group_keeps_its_classes(large_group):
     similar, found = large_group
     least = np.arange(len(similar))

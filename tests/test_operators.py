@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.functions.time import MICROS_PER_MINUTE
+from coursepulse.operators import components
 from coursepulse.operators.components import connected_components
 from coursepulse.operators.cooccurrence import pair_counts
 from coursepulse.operators.intervals import events_in_intervals
@@ -15,6 +16,7 @@ from coursepulse.operators.minhash import minhash_signatures, similar_pairs
 from coursepulse.operators.sessions import sessionize
 from coursepulse.operators.skew import heavy_hitters, key_skew_profile, salted_count
 from coursepulse.operators.topk import top_k_per_group
+from coursepulse.session import materialize
 
 T0 = dt.datetime(2017, 3, 1, 10, 0, 0)
 
@@ -124,6 +126,15 @@ def test_signatures_shuffle_elements_not_hashes(spark):
     assert signatures.count() == 16
 
 
+def test_finished_stars_take_no_further_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    edges = spark.createDataFrame([(1, 2), (3, 1), (1, 3), (5, 6), (4, 4)], "src long, dst long")
+    found = connected_components(spark.range(1, 8), edges)
+    assert {r.id: r.component for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7}
+    assert len(written) == 1
+
+
 def test_connected_components_match_union_find(spark):
     edges = [(1, 2), (2, 3), (5, 6), (7, 7), (9, 8), (10, 11), (11, 12), (12, 10)]
     nodes = list(range(1, 14))
